@@ -109,13 +109,13 @@ def total_metres(runs: DataFrame, keys: Keys = ()) -> DataFrame:
 
 
 def with_goal_line(
-    curves: DataFrame, goal_km: Column | float, keys: Keys = (), goal_days: int = 365
+    curves: DataFrame, goal: DataFrame | float, keys: Keys = (), goal_days: int = 365
 ) -> DataFrame:
-    """Curves with year as text plus a straight 'Target' series per key.
+    """Curves with year as text plus a straight 'Target' series.
 
-    The target runs from 0 km on day 0 to the goal on day `goal_days`. With keys,
-    one target pair is added for each key present in `curves`; `goal_km` is then
-    a column of `curves` holding that key's goal.
+    The target runs from 0 km on day 0 to the goal on day `goal_days`. With no
+    keys `goal` is a number; with keys it is a DataFrame of (keys, goal_km)
+    listing the keys that get a target pair.
     """
     body = curves.select(
         *keys,
@@ -123,13 +123,13 @@ def with_goal_line(
         F.col("day_of_year").cast("bigint").alias("day_of_year"),
         F.col("cumulative_distance").cast("double").alias("cumulative_distance"),
     )
-    goal = goal_km if isinstance(goal_km, Column) else F.lit(float(goal_km))
-    owners = curves.select(*keys, goal.alias("_goal")).distinct() if keys else curves.sparkSession.range(1).select(
-        goal.alias("_goal")
-    )
+    if keys:
+        owners = goal.select(*keys, F.col("goal_km").cast("double").alias("_goal"))
+    else:
+        owners = curves.sparkSession.range(1).select(F.lit(float(goal)).alias("_goal"))
     points = F.array(
         F.struct(F.lit(0).cast("bigint").alias("d"), F.lit(0.0).alias("km")),
-        F.struct(F.lit(goal_days).cast("bigint").alias("d"), F.col("_goal").cast("double").alias("km")),
+        F.struct(F.lit(goal_days).cast("bigint").alias("d"), F.col("_goal").alias("km")),
     )
     target = owners.select(*keys, F.inline(points)).select(
         *keys,
