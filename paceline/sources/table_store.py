@@ -1,0 +1,82 @@
+"""A Parquet table with whole-table versions.
+
+Plain Parquet has no transactions, and overwriting a path while reading it
+destroys the data. So every change writes the complete new table to a fresh
+folder; only after that write succeeds is a one-row entry added to the
+version log, and readers always read the folder the newest entry names. A
+failed or interrupted write leaves an unreferenced folder and the current
+version untouched. One writer at a time is supported.
+
+Layout under `root`:
+    _versions/v000001/   one JSON row per published version
+    v000001/             the table data of version 1
+The first version may name an existing folder instead of a copy.
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paceline.sources.tables import read_activities
+
+_LOG_SCHEMA = "version bigint, path string, published_at string, meta string"
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log_path(self, version: int) -> str:
+        return f"{self.root}/_versions/v{version:06d}"
+
+    def log(self) -> DataFrame:
+        """Every published version: version, path, published_at, meta (JSON text)."""
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_versions/*")
+        except AnalysisException as err:
+            if (err.getCondition() or "") != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+
+    def current(self) -> dict | None:
+        """The newest log entry as a dict with meta decoded, or None."""
+        row = self.log().orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None
+        entry = row[0].asDict()
+        entry["meta"] = json.loads(entry["meta"] or "{}")
+        return entry
+
+    def read(self) -> DataFrame:
+        """The current version as an activity table (empty when nothing is published)."""
+        entry = self.current()
+        if entry is None:
+            return read_activities(self.spark, f"{self.root}/_none")
+        return read_activities(self.spark, entry["path"])
+
+    def _append_log(self, version: int, path: str, meta: dict) -> None:
+        stamp = datetime.now(timezone.utc).isoformat()
+        row = [(version, path, stamp, json.dumps(meta, sort_keys=True))]
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(self._log_path(version))
+
+    def register(self, path: str, meta: dict | None = None) -> int:
+        """Publish an existing folder as the next version without copying it."""
+        entry = self.current()
+        version = 1 if entry is None else entry["version"] + 1
+        self._append_log(version, path, meta or {})
+        return version
+
+    def publish(self, table: DataFrame, meta: dict | None = None) -> int:
+        """Write `table` whole as the next version, then make it current."""
+        entry = self.current()
+        version = 1 if entry is None else entry["version"] + 1
+        path = f"{self.root}/v{version:06d}"
+        table.write.mode("errorifexists").parquet(path)
+        self._append_log(version, path, meta or {})
+        return version
