@@ -13,9 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.operators import feed
 from paceline.operators import merge as merge_ops
 from paceline.operators.replay import apply_runs
-from paceline.plans import sync as sync_plans
 from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import job_dir
 from paceline.sources.table_store import TableStore
@@ -98,20 +98,25 @@ def sync_once(
     if run_id is None:
         run_id = runs.agg(F.min("run_id")).first()[0]
     store = _store(spark, data_dir, store_root, "sync")
-    report = sync_plans.run_outcomes(spark, data_dir).where(F.col("run_id") == F.lit(run_id)).first()
+    this_run = F.col("run_id") == F.lit(run_id)
+    pages = read_table(spark, data_dir, "activity_pages").where(this_run)
+    ev = feed.RunEvaluation(pages, runs.where(this_run), persist=True)
+    report = ev.outcomes.first()
     outcome = {"run_id": run_id, "status": report["status"] if report else "unknown_run",
                "records": report["records"] if report else None, "in_window": report["in_window"] if report else None}
-    if outcome["status"] != "ok":
-        log.warning("sync run %s failed: %s", run_id, outcome["status"])
-        return store.read(), outcome
-    batch = sync_plans.run_batches(spark, data_dir).where(F.col("run_id") == F.lit(run_id))
-    final, verdicts = apply_runs(store.read(), batch, "run_id", insert_null_ids=True)
-    if not verdicts.where(~F.col("ok")).isEmpty():
-        outcome["status"] = "repeated_id_in_table"
-        log.warning("sync run %s failed: a repeated id already exists in the table", run_id)
+    try:
+        if outcome["status"] != "ok":
+            log.warning("sync run %s failed: %s", run_id, outcome["status"])
+            return store.read(), outcome
+        final, verdicts = apply_runs(store.read(), ev.batches, "run_id", insert_null_ids=True)
+        if not verdicts.where(~F.col("ok")).isEmpty():
+            outcome["status"] = "repeated_id_in_table"
+            log.warning("sync run %s failed: a repeated id already exists in the table", run_id)
+            return store.read(), outcome
+        store.publish(final, {"sync_run": run_id, "outcome": outcome})
         return store.read(), outcome
-    store.publish(final, {"sync_run": run_id, "outcome": outcome})
-    return store.read(), outcome
+    finally:
+        ev.release()
 
 
 def incremental_sync(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -130,15 +135,17 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
     """
     store = _store(spark, data_dir, store_root, "replay")
     done = (store.current() or {}).get("meta", {}).get("last_run")
-    outcomes = sync_plans.run_outcomes(spark, data_dir)
-    batches = sync_plans.run_batches(spark, data_dir)
+    pages = read_table(spark, data_dir, "activity_pages")
+    runs = read_table(spark, data_dir, "sync_runs")
     if done is not None:
-        outcomes = outcomes.where(F.col("run_id") > F.lit(done))
-        batches = batches.where(F.col("run_id") > F.lit(done))
-    last = outcomes.agg(F.max("run_id")).first()[0]
+        pages = pages.where(F.col("run_id") > F.lit(done))
+        runs = runs.where(F.col("run_id") > F.lit(done))
+    last = runs.agg(F.max("run_id")).first()[0]
     if last is None:
         return store.read()
-    final, verdicts = apply_runs(store.read(), batches, "run_id", insert_null_ids=True)
+    ev = feed.RunEvaluation(pages, runs, persist=True)
+    outcomes = ev.outcomes
+    final, verdicts = apply_runs(store.read(), ev.batches, "run_id", insert_null_ids=True)
     recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
         "run_id", "athlete_id",
         F.when((F.col("status") == "ok") & (F.col("ok") == F.lit(False)), F.lit("repeated_id_in_table"))
@@ -147,4 +154,5 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
     )
     recorded.write.mode("errorifexists").parquet(f"{store.root}/outcomes/after_{last}")
     store.publish(final, {"last_run": last})
+    ev.release()
     return store.read()

@@ -36,6 +36,21 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["run_id", "page_no", "fetched_at"])
 
 
+def page_summary(pages: DataFrame) -> DataFrame:
+    """One row per (run_id, page_no): `copies` distinct landings and one landed body.
+
+    A page number landed more than once with different content is a
+    conflict; identical copies count once. The feed walk needs only one body
+    per page number, so deduplicating and counting happen in one
+    aggregation (a partial aggregate before the shuffle drops the copies).
+    """
+    one = F.first(F.struct("http_status", "body")).alias("_p")
+    copies = F.count_distinct("fetched_at", "http_status", F.xxhash64("body")).alias("copies")
+    return pages.groupBy("run_id", "page_no").agg(copies, one).select(
+        "run_id", "page_no", "copies", F.col("_p.http_status").alias("http_status"), F.col("_p.body").alias("body")
+    )
+
+
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Pages plus `elements` (array of element texts, null unless a status-200 JSON array)."""
     body = F.trim(F.col("body"))
