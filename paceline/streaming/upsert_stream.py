@@ -24,7 +24,7 @@ the stream's checkpoint sits beside them.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.operators.replay import apply_runs
@@ -86,14 +86,22 @@ class StagedUpsert:
         """Hook for jobs that keep results derived from the table current."""
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """run_id, reason and the rows that were not applied (latest epoch's view per run)."""
+        """run_id, reason and the rows that were not applied.
+
+        A rebuild re-evaluates earlier runs, so each run is reported as the
+        latest epoch that evaluated it saw it (repeated rows stay repeated).
+        """
         schema = "run_id bigint, reason string, " + ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in STAGED_SCHEMA.fields if f.name in ACTIVITY_COLUMNS
-        )
+        ) + ", epoch bigint"
         try:
-            return spark.read.schema(schema).parquet(f"{self.root}/quarantine/*").dropDuplicates()
+            rows = spark.read.schema(schema).option("basePath", f"{self.root}/quarantine").parquet(
+                f"{self.root}/quarantine/epoch=*"
+            )
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).drop("epoch")
+        latest = F.max("epoch").over(Window.partitionBy("run_id"))
+        return rows.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest")).drop("epoch", "_latest")
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
