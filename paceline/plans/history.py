@@ -61,7 +61,12 @@ def year_end_forecast(spark: SparkSession, data_dir: str, prior_years: float = 1
 
 
 def year_end_forecast_error(spark: SparkSession, data_dir: str, prior_years: float = 10.0) -> DataFrame:
-    """Held-out check of the forecast: train on the years before the last complete one, test on it."""
+    """Held-out check of the forecast: train on the years before the last complete one, test on it.
+
+    One row: the forecast's mean absolute error in km over the test year's
+    athletes, the same for a fixed-ratio projection (to-day km * 365 / day),
+    and the number of athlete-years scored.
+    """
     day, year = _last_day(HALF_YEAR)
     progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY)
     naive = 365.0 / day
