@@ -106,3 +106,29 @@ def apply_runs(
     if insert_null_ids:
         final = final.unionByName(good.where(F.col("id").isNull()).select(*ACTIVITY_COLUMNS))
     return final.select(*ACTIVITY_COLUMNS), verdicts
+
+
+def merge_into_store(
+    store, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True, meta: dict | None = None
+) -> tuple[DataFrame, bool]:
+    """Apply `batches` to the current version of a TableStore and publish the result.
+
+    Returns (verdicts, published). Nothing is published when no run applies.
+    On a bucketed version only the buckets holding batch ids are read and
+    rewritten (all copies of an id share a bucket, so the merge of those
+    buckets is the merge of the table); an unbucketed version (a registered
+    source) is merged whole once and published bucketed.
+    """
+    if store.is_bucketed():
+        buckets = store.buckets_of(batches)
+        changed, verdicts = apply_runs(store.read(buckets), batches, run_col, insert_null_ids)
+        if verdicts.where("ok").isEmpty():
+            return verdicts, False
+        store.publish_buckets(changed, buckets, meta)
+        return verdicts, True
+    current = store.read()
+    final, verdicts = apply_runs(current, batches, run_col, insert_null_ids)
+    if verdicts.where("ok").isEmpty():
+        return verdicts, False
+    store.publish_full(final, meta, stats_from=current.select(store.key))
+    return verdicts, True

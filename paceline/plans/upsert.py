@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators import feed
 from paceline.operators import merge as merge_ops
-from paceline.operators.replay import apply_runs
+from paceline.operators.replay import merge_into_store
 from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import job_dir
 from paceline.sources.table_store import TableStore
@@ -30,10 +30,11 @@ def activity_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_run(spark: SparkSession, data_dir: str, run_id: int | None) -> tuple[int | None, DataFrame]:
+    """The staged run `run_id` (default the smallest): run_id plus the activity columns."""
     staged = read_table(spark, data_dir, "staged_activities")
     if run_id is None:
         run_id = staged.agg(F.min("run_id")).first()[0]
-    return run_id, staged.where(F.col("run_id") == F.lit(run_id)).select(*ACTIVITY_COLUMNS)
+    return run_id, staged.where(F.col("run_id") == F.lit(run_id)).select("run_id", *ACTIVITY_COLUMNS)
 
 
 def merge_row_actions(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -43,6 +44,7 @@ def merge_row_actions(spark: SparkSession, data_dir: str, run_id: int | None = N
     """
     target = read_table(spark, data_dir, "activities")
     _, batch = _staged_run(spark, data_dir, run_id)
+    batch = batch.drop("run_id")
     actions = merge_ops.merge_actions(target, batch)
     if merge_ops.has_conflict(target, batch):
         return actions.limit(0)
@@ -61,14 +63,10 @@ def upsert_activities(
 ) -> DataFrame:
     """Merge staged run `run_id` (default the smallest) into the table; return the current table."""
     store = _store(spark, data_dir, store_root, "upsert")
-    target = store.read()
     run_id, batch = _staged_run(spark, data_dir, run_id)
-    try:
-        merged = merge_ops.merge(target, batch)
-    except merge_ops.MergeConflict:
+    _, published = merge_into_store(store, batch, "run_id", insert_null_ids=True, meta={"staged_run": run_id})
+    if not published:
         log.warning("staged run %s not applied: a repeated id already exists in the table", run_id)
-        return store.read()
-    store.publish(merged, {"staged_run": run_id})
     return store.read()
 
 
@@ -76,7 +74,7 @@ def activity_change_log(spark: SparkSession, data_dir: str, run_id: int | None =
     """Which columns each matched row would change if staged run `run_id` were merged."""
     target = read_table(spark, data_dir, "activities")
     _, batch = _staged_run(spark, data_dir, run_id)
-    return merge_ops.change_log(target, batch)
+    return merge_ops.change_log(target, batch.drop("run_id"))
 
 
 def latest_staged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +106,12 @@ def sync_once(
         if outcome["status"] != "ok":
             log.warning("sync run %s failed: %s", run_id, outcome["status"])
             return store.read(), outcome
-        final, verdicts = apply_runs(store.read(), ev.batches, "run_id", insert_null_ids=True)
-        if not verdicts.where(~F.col("ok")).isEmpty():
+        batch = ev.batches.drop("page_no", "position")
+        meta = {"sync_run": run_id, "outcome": outcome}
+        verdicts, published = merge_into_store(store, batch, "run_id", insert_null_ids=True, meta=meta)
+        if not published and not batch.isEmpty():
             outcome["status"] = "repeated_id_in_table"
             log.warning("sync run %s failed: a repeated id already exists in the table", run_id)
-            return store.read(), outcome
-        store.publish(final, {"sync_run": run_id, "outcome": outcome})
         return store.read(), outcome
     finally:
         ev.release()
@@ -145,7 +143,8 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
         return store.read()
     ev = feed.RunEvaluation(pages, runs, persist=True)
     outcomes = ev.outcomes
-    final, verdicts = apply_runs(store.read(), ev.batches, "run_id", insert_null_ids=True)
+    batches = ev.batches.drop("page_no", "position")
+    verdicts, published = merge_into_store(store, batches, "run_id", insert_null_ids=True, meta={"last_run": last})
     recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
         "run_id", "athlete_id",
         F.when((F.col("status") == "ok") & (F.col("ok") == F.lit(False)), F.lit("repeated_id_in_table"))
@@ -153,6 +152,7 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
         "records", "in_window",
     )
     recorded.write.mode("errorifexists").parquet(f"{store.root}/outcomes/after_{last}")
-    store.publish(final, {"last_run": last})
+    if not published:
+        store.mark({"last_run": last})
     ev.release()
     return store.read()

@@ -1,42 +1,78 @@
-"""A Parquet table with whole-table versions.
+"""A Parquet table with atomic versions that rewrite only what changed.
 
 Plain Parquet has no transactions, and overwriting a path while reading it
-destroys the data. So every change writes the complete new table to a fresh
-folder; only after that write succeeds is a one-row entry added to the
-version log, and readers always read the folder the newest entry names. A
-failed or interrupted write leaves an unreferenced folder and the current
-version untouched. One writer at a time is supported.
+destroys the data. So a change never touches existing files: it writes new
+folders, and only after that write succeeds is a one-row entry added to the
+version log naming every folder of the new version. Readers read the folders
+the newest entry names. A failed or interrupted write leaves unreferenced
+folders and the current version untouched. One writer at a time is supported.
+
+Rows are laid out in id-range buckets, `id div width`: all copies of an
+id share a bucket, so a keyed merge only has to read and rewrite the buckets
+its batch ids fall in; every other bucket's folder is carried over into the
+new version unchanged. Rows with a null id never match anything; they are
+appended as a new folder, and the null folders are compacted into one when
+they grow numerous. The width is chosen when the table is created so that a
+bucket holds about `rows_per_bucket` rows; ids that arrive later outside the
+original range simply form new buckets.
 
 Layout under `root`:
-    _versions/v000001/   one JSON row per published version
-    v000001/             the table data of version 1
-The first version may name an existing folder instead of a copy.
+    _versions/v000001/          one JSON row per published version
+    v000001/id_bucket=<b>/      data folders written by version 1
+    v000001/id_bucket=__HIVE_DEFAULT_PARTITION__/   null-id rows
+Tables without a key (derived results) are written whole, one folder per version.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paceline.sources.tables import read_activities
+from paceline.schema import ACTIVITY_SCHEMA
 
-_LOG_SCHEMA = "version bigint, path string, published_at string, meta string"
+BUCKET = "id_bucket"
+_NULL_FOLDER = f"{BUCKET}=__HIVE_DEFAULT_PARTITION__"
+_LOG_SCHEMA = "version bigint, published_at string, meta string, width bigint, paths array<string>"
+
+# About 4M rows (a few hundred MB of Parquet) per bucket folder.
+DEFAULT_ROWS_PER_BUCKET = 1 << 22
+# Null-id folders kept before they are merged into one.
+COMPACT_NULL_FOLDERS = 32
+
+
+def bucket_of_path(path: str) -> int | None:
+    """The bucket number a data folder holds, None for a null-id or unbucketed folder."""
+    leaf = path.rstrip("/").rsplit("/", 1)[-1]
+    if not leaf.startswith(f"{BUCKET}=") or leaf == _NULL_FOLDER:
+        return None
+    return int(leaf.split("=", 1)[1])
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType = ACTIVITY_SCHEMA,
+        key: str | None = "id",
+        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.rows_per_bucket = rows_per_bucket
 
-    def _log_path(self, version: int) -> str:
-        return f"{self.root}/_versions/v{version:06d}"
+    # -- the version log -------------------------------------------------
 
     def log(self) -> DataFrame:
-        """Every published version: version, path, published_at, meta (JSON text)."""
+        """Every published version: version, published_at, meta (JSON text), width, paths."""
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_versions/*")
         except AnalysisException as err:
@@ -45,38 +81,125 @@ class TableStore:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def current(self) -> dict | None:
-        """The newest log entry as a dict with meta decoded, or None."""
-        row = self.log().orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
+        """The newest log entry (meta decoded), or None before the first version."""
+        rows = self.log().orderBy(F.col("version").desc()).limit(1).collect()
+        if not rows:
             return None
-        entry = row[0].asDict()
+        entry = rows[0].asDict()
         entry["meta"] = json.loads(entry["meta"] or "{}")
+        entry["paths"] = list(entry["paths"] or [])
         return entry
 
-    def read(self) -> DataFrame:
-        """The current version as an activity table (empty when nothing is published)."""
+    def _append_log(self, version: int, width: int | None, paths: list[str], meta: dict) -> None:
+        stamp = datetime.now(timezone.utc).isoformat()
+        row = [(version, stamp, json.dumps(meta, sort_keys=True), width, paths)]
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_versions/v{version:06d}"
+        )
+
+    # -- reading ------------------------------------------------------------
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current version, or only the given id buckets of it (no null-id rows then)."""
         entry = self.current()
         if entry is None:
-            return read_activities(self.spark, f"{self.root}/_none")
-        return read_activities(self.spark, entry["path"])
+            return self.spark.createDataFrame([], self.schema)
+        paths = entry["paths"]
+        if buckets is not None:
+            wanted = set(buckets)
+            paths = [p for p in paths if bucket_of_path(p) in wanted]
+        return self._read_paths(paths)
+
+    def bucket(self, width: int) -> Column:
+        """Exact integer bucket number of the key (null for a null key)."""
+        return F.expr(f"`{self.key}` div {int(width)}").cast("bigint")
+
+    def width(self) -> int | None:
+        entry = self.current()
+        return None if entry is None else entry["width"]
 
-    def _append_log(self, version: int, path: str, meta: dict) -> None:
-        stamp = datetime.now(timezone.utc).isoformat()
-        row = [(version, path, stamp, json.dumps(meta, sort_keys=True))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(self._log_path(version))
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """Distinct buckets of the non-null keys of `rows` (at most one per bucket of the table)."""
+        width = self.width()
+        found = rows.where(F.col(self.key).isNotNull()).select(self.bucket(width).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in found)
 
-    def register(self, path: str, meta: dict | None = None) -> int:
-        """Publish an existing folder as the next version without copying it."""
+    # -- writing ------------------------------------------------------------
+
+    def _next_version(self) -> tuple[int, dict | None]:
         entry = self.current()
-        version = 1 if entry is None else entry["version"] + 1
-        self._append_log(version, path, meta or {})
+        return (1 if entry is None else entry["version"] + 1), entry
+
+    def _write(self, rows: DataFrame, folder: str, width: int | None) -> list[str]:
+        """Write `rows` under `folder`; return the data folders written."""
+        if self.key is None:
+            rows.write.mode("errorifexists").parquet(folder)
+            return [folder]
+        rows.withColumn(BUCKET, self.bucket(width)).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        # The bucket folders written, from partition discovery on the new folder (file metadata only).
+        try:
+            present = [r[BUCKET] for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()]
+        except AnalysisException:
+            present = []
+        return [f"{folder}/{BUCKET}=" + ("__HIVE_DEFAULT_PARTITION__" if b is None else str(b)) for b in present]
+
+    def register(self, path: str, meta: dict | None = None) -> int:
+        """Publish an existing, unbucketed folder as the next version without copying it."""
+        version, _ = self._next_version()
+        self._append_log(version, None, [path], meta or {})
         return version
 
-    def publish(self, table: DataFrame, meta: dict | None = None) -> int:
-        """Write `table` whole as the next version, then make it current."""
+    def is_bucketed(self) -> bool:
         entry = self.current()
-        version = 1 if entry is None else entry["version"] + 1
-        path = f"{self.root}/v{version:06d}"
-        table.write.mode("errorifexists").parquet(path)
-        self._append_log(version, path, meta or {})
+        return entry is not None and entry["width"] is not None
+
+    def mark(self, meta: dict) -> int:
+        """Publish the current data again with new metadata (progress without a change)."""
+        version, entry = self._next_version()
+        self._append_log(version, entry["width"] if entry else None, entry["paths"] if entry else [], meta)
+        return version
+
+    def publish_full(self, table: DataFrame, meta: dict | None = None, stats_from: DataFrame | None = None) -> int:
+        """Write `table` whole as the next version, then make it current.
+
+        The bucket width comes from the key range and row count of
+        `stats_from` (default `table`); pass a cheaper frame of the same keys,
+        such as the previous version, to avoid evaluating `table` twice.
+        """
+        version, _ = self._next_version()
+        width = None
+        if self.key is not None:
+            source = table if stats_from is None else stats_from
+            stats = source.agg(F.count(F.lit(1)).alias("n"), F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
+            buckets = max(1, math.ceil(stats["n"] / self.rows_per_bucket))
+            span = 1 if stats["lo"] is None else stats["hi"] - stats["lo"] + 1
+            width = max(1, math.ceil(span / buckets))
+        paths = self._write(table, f"{self.root}/v{version:06d}", width)
+        self._append_log(version, width, paths, meta or {})
+        return version
+
+    def publish_buckets(self, changed: DataFrame, buckets: list[int], meta: dict | None = None) -> int:
+        """Publish a version in which `buckets` are replaced.
+
+        `changed` holds the complete new content of those buckets plus any new
+        null-id rows; every other bucket folder is carried over unchanged.
+        """
+        version, entry = self._next_version()
+        if entry is None or self.key is None:
+            raise ValueError("publish_buckets needs an existing keyed version")
+        replaced = set(buckets)
+        old = entry["paths"]
+        nulls = [p for p in old if p.rstrip("/").endswith(_NULL_FOLDER)]
+        keep = [p for p in old if bucket_of_path(p) not in replaced and p not in nulls]
+        if len(nulls) >= COMPACT_NULL_FOLDERS:
+            changed = changed.unionByName(self._read_paths(nulls))
+        else:
+            keep += nulls
+        paths = keep + self._write(changed, f"{self.root}/v{version:06d}", entry["width"])
+        self._append_log(version, entry["width"], paths, meta or {})
         return version

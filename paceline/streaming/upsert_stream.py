@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.operators.replay import apply_runs
+from paceline.operators.replay import apply_runs, merge_into_store
 from paceline.schema import ACTIVITY_COLUMNS, STAGED_SCHEMA
 from paceline.sources.table_store import TableStore
 from paceline.sources.tables import read_activities
@@ -67,23 +67,38 @@ class StagedUpsert:
         if span[0] is None:
             return
         applied = meta.get("last_run")
+        last = span[1] if applied is None else max(applied, span[1])
+        new_meta = {"epoch": epoch, "last_run": last}
         if applied is None or span[0] > applied:
-            base, runs = store.read(), batch
+            runs = batch
+            keyed = runs.where(F.col("id").isNotNull())
+            previous = store.read(store.buckets_of(keyed)) if store.is_bucketed() else store.read()
+            verdicts, published = merge_into_store(store, keyed, "run_id", insert_null_ids=False, meta=new_meta)
+            if not published:
+                store.mark(new_meta)
         else:
-            base, runs = read_activities(spark, self.base_table), self.staged_log(spark)
+            # A run older than one already applied: rebuild from the base table and every staged run.
+            base = read_activities(spark, self.base_table)
+            runs = self.staged_log(spark)
+            previous = store.read()
+            final, verdicts = apply_runs(base, runs.where(F.col("id").isNotNull()), "run_id", insert_null_ids=False)
+            store.publish_full(final, new_meta, stats_from=base.select("id"))
         nulls = runs.where(F.col("id").isNull()).select("run_id", F.lit("null_id").alias("reason"), *ACTIVITY_COLUMNS)
-        final, verdicts = apply_runs(base, runs.where(F.col("id").isNotNull()), "run_id", insert_null_ids=False)
         rejected = (
             runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
             .select("run_id", "reason", *ACTIVITY_COLUMNS)
         )
         self._write_epoch(nulls.unionByName(rejected), "quarantine", epoch)
-        last = span[1] if applied is None else max(applied, span[1])
-        store.publish(final, {"epoch": epoch, "last_run": last})
-        self.after_publish(spark, epoch, base, runs, store)
+        self.after_publish(spark, epoch, previous, runs, store)
 
-    def after_publish(self, spark: SparkSession, epoch: int, base: DataFrame, runs: DataFrame, store: TableStore) -> None:
-        """Hook for jobs that keep results derived from the table current."""
+    def after_publish(
+        self, spark: SparkSession, epoch: int, previous: DataFrame, runs: DataFrame, store: TableStore
+    ) -> None:
+        """Hook for jobs that keep results derived from the table current.
+
+        `previous` holds (at least) the rows of the version before this batch
+        that share buckets with the batch's ids; `runs` are the staged rows applied.
+        """
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """run_id, reason and the rows that were not applied.

@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.operators import rollups
 from paceline.operators.filters import local_date_between, of_type
@@ -25,6 +26,13 @@ from paceline.sources.table_store import TableStore
 from paceline.streaming.upsert_stream import StagedUpsert
 
 WEEKLY_SCHEMA = "athlete_id bigint, week date, weekly_distance double"
+_WEEKLY_STRUCT = T.StructType(
+    [
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("week", T.DateType()),
+        T.StructField("weekly_distance", T.DoubleType()),
+    ]
+)
 
 
 def weekly_by_athlete(table: DataFrame, athletes: DataFrame, period: tuple[date, date] = HALF_YEAR) -> DataFrame:
@@ -38,32 +46,33 @@ class WeeklyRefresh(StagedUpsert):
         self.athletes_path = athletes_path
 
     def weekly_store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, f"{self.root}/weekly")
+        return TableStore(spark, f"{self.root}/weekly", schema=_WEEKLY_STRUCT, key=None)
 
     def _athletes(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ATHLETE_SCHEMA).parquet(self.athletes_path)
 
     def weekly(self, spark: SparkSession) -> DataFrame:
-        entry = self.weekly_store(spark).current()
-        if entry is None:
+        store = self.weekly_store(spark)
+        if store.current() is None:
             return weekly_by_athlete(self.store(spark).read(), self._athletes(spark))
-        return spark.read.schema(WEEKLY_SCHEMA).parquet(entry["path"])
+        return store.read()
 
-    def after_publish(self, spark: SparkSession, epoch: int, base: DataFrame, runs: DataFrame, store: TableStore) -> None:
+    def after_publish(
+        self, spark: SparkSession, epoch: int, previous: DataFrame, runs: DataFrame, store: TableStore
+    ) -> None:
         weekly_store = self.weekly_store(spark)
         table = store.read()
         athletes = self._athletes(spark)
-        previous = weekly_store.current()
-        if previous is None:
+        if weekly_store.current() is None:
             result = weekly_by_athlete(table, athletes)
         else:
             ids = runs.where(F.col("id").isNotNull()).select("id").distinct()
             touched = (
                 runs.select("athlete_id")
-                .unionByName(base.join(ids, "id", "left_semi").select("athlete_id"))
+                .unionByName(previous.join(ids, "id", "left_semi").select("athlete_id"))
                 .distinct()
             )
-            old = spark.read.schema(WEEKLY_SCHEMA).parquet(previous["path"])
+            old = weekly_store.read()
             fresh = weekly_by_athlete(table.join(touched, "athlete_id", "left_semi"), athletes)
             result = old.join(touched, "athlete_id", "left_anti").unionByName(fresh)
-        weekly_store.publish(result, {"epoch": epoch})
+        weekly_store.publish_full(result, {"epoch": epoch})

@@ -1,0 +1,55 @@
+"""The versioned table store: partial bucket rewrites equal whole-table merges."""
+
+from pyspark.sql import functions as F
+
+from paceline.operators.replay import merge_into_store
+from paceline.sources import table_store
+from paceline.sources.table_store import TableStore, bucket_of_path
+from paceline.sources.tables import read_table, table_path
+from tests import bruteforce as bf
+from tests.compare import assert_same_rows
+
+
+def test_runs_one_by_one_through_buckets(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "COMPACT_NULL_FOLDERS", 3)
+    data_dir = f"{data_root}/odd"
+    store = TableStore(spark, str(tmp_path / "t"), rows_per_bucket=2000)
+    store.register(table_path(data_dir, "activities"))
+    staged = read_table(spark, data_dir, "staged_activities")
+    runs = sorted(r["run_id"] for r in staged.select("run_id").distinct().collect())[:12]
+    table = bf.table_rows(data_dir)
+    by_run = {}
+    for r in bf.load(data_dir, "staged_activities"):
+        by_run.setdefault(r["run_id"], []).append(tuple(r[c] for c in bf.COLS))
+    for run in runs:
+        batch = staged.where(F.col("run_id") == run)
+        before = set(store.current()["paths"])
+        bucketed = store.is_bucketed()
+        touched = set(store.buckets_of(batch)) if bucketed else None
+        _, published = merge_into_store(store, batch, "run_id", insert_null_ids=True, meta={"run": run})
+        table, applied = bf.merge(table, by_run[run])
+        assert published == applied or not by_run[run]
+        new = {bucket_of_path(p) for p in set(store.current()["paths"]) - before} - {None}
+        if bucketed and published:
+            # After the first (whole) version, a run rewrites exactly the buckets its ids fall in.
+            assert new == touched
+    assert_same_rows(store.read().collect(), table)
+    buckets = [bucket_of_path(p) for p in store.current()["paths"] if bucket_of_path(p) is not None]
+    assert len(buckets) == len(set(buckets)) > 1
+
+
+def test_failed_merge_publishes_nothing(spark, tmp_path):
+    from tests.tables import activity, write_activities
+
+    folder = str(tmp_path / "data")
+    write_activities(spark, folder, [activity(1, "2025-01-01T00:00:00Z", 100)])
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.register(table_path(folder, "activities"))
+    # A batch that repeats an id already in the table (made-up rows).
+    batch = spark.createDataFrame(
+        [(7, *r) for r in [activity(1, "2025-01-02T00:00:00Z", 111), activity(1, "2025-01-02T00:00:00Z", 112)]],
+        "run_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in store.schema.fields),
+    )
+    verdicts, published = merge_into_store(store, batch, "run_id")
+    assert not published and store.current()["version"] == 1
+    assert [tuple(r) for r in verdicts.collect()] == [(7, False, "repeated_id_in_table")]
