@@ -8,13 +8,17 @@ weight of `prior_years` pseudo-years, so one odd year does not dominate:
 
     ratio_a = (k_a * r_a + prior_years * R) / (k_a + prior_years)
 
-The forecast of a year is to_day * ratio_a. Everything is sums per athlete
-and one global sum, so it costs two small aggregations after the daily
-rollup. `forecast_error` scores the same model on a held-out year.
+The forecast of a year is to_day * ratio_a. The shrinkage strength is not
+fixed: `choose_prior` scores each candidate (including "global ratio only")
+on the last complete year before the target, trained on the years before
+that, and the best one is used. Everything is sums per athlete and one
+global sum, so each step is a small aggregation after the daily rollup.
+`forecast_error` scores the whole procedure on a held-out year.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +28,9 @@ from paceline.operators.rollups import daily_metres, km
 
 Keys = Sequence[str]
 
+# Candidate shrinkage strengths in pseudo-years; infinity means the global ratio only.
+PRIOR_CHOICES = (1.0, 4.0, 16.0, 64.0, math.inf)
+
 
 def year_progress(runs: DataFrame, zone: Column | str, cutoff_day: int, keys: Keys = ()) -> DataFrame:
     """keys, year, to_day, total: km up to `cutoff_day` and over the whole year."""
@@ -34,6 +41,41 @@ def year_progress(runs: DataFrame, zone: Column | str, cutoff_day: int, keys: Ke
     )
 
 
+def _shrunk(k, own, overall, prior_years: float):
+    if math.isinf(prior_years):
+        return overall
+    return (k * own + F.lit(prior_years) * overall) / (k + F.lit(prior_years))
+
+
+def choose_prior(
+    progress: DataFrame, first_year: int, valid_year: int, keys: Keys, choices: Sequence[float] = PRIOR_CHOICES
+) -> float:
+    """The shrinkage strength with the smallest mean absolute error on `valid_year`.
+
+    Ratios are learned from [first_year, valid_year - 1]; one aggregation
+    scores every candidate. With no training or validation data, the global
+    ratio alone is used.
+    """
+    train = progress.where(F.col("year").between(first_year, valid_year - 1) & (F.col("to_day") > 0))
+    overall = train.agg((F.sum("total") / F.sum("to_day")).alias("_all")).withColumn("_j", F.lit(1))
+    own = train.groupBy(*keys).agg(
+        (F.sum("total") / F.sum("to_day")).alias("_own"), F.count(F.lit(1)).alias("_k")
+    )
+    valid = (
+        progress.where((F.col("year") == valid_year) & (F.col("to_day") > 0))
+        .withColumn("_j", F.lit(1))
+        .join(F.broadcast(overall), "_j")
+        .join(own, list(keys), "left")
+    )
+    errors = []
+    for i, m in enumerate(choices):
+        ratio = F.coalesce(_shrunk(F.col("_k"), F.col("_own"), F.col("_all"), m), F.col("_all"))
+        errors.append(F.avg(F.abs(F.col("to_day") * ratio - F.col("total"))).alias(f"e{i}"))
+    row = valid.agg(*errors).first()
+    scored = [(row[f"e{i}"], m) for i, m in enumerate(choices) if row[f"e{i}"] is not None]
+    return min(scored)[1] if scored else math.inf
+
+
 def growth_ratios(progress: DataFrame, years: tuple[int, int], keys: Keys, prior_years: float = 10.0) -> DataFrame:
     """keys, growth_ratio, history_years, plus a keyless row (all key columns null) holding R.
 
@@ -44,9 +86,7 @@ def growth_ratios(progress: DataFrame, years: tuple[int, int], keys: Keys, prior
     own = train.groupBy(*keys).agg(
         (F.sum("total") / F.sum("to_day")).alias("_own"), F.count(F.lit(1)).alias("history_years")
     ).withColumn("_j", F.lit(1))
-    shrunk = (F.col("history_years") * F.col("_own") + F.lit(prior_years) * F.col("_all")) / (
-        F.col("history_years") + F.lit(prior_years)
-    )
+    shrunk = _shrunk(F.col("history_years"), F.col("_own"), F.col("_all"), prior_years)
     # `overall` is one row, so broadcasting it is bounded.
     return own.join(F.broadcast(overall), "_j").select(*keys, shrunk.alias("growth_ratio"), "history_years", "_all")
 
@@ -75,9 +115,15 @@ def forecast(
 
 def forecast_error(
     progress: DataFrame, train_years: tuple[int, int], test_year: int, keys: Keys, naive_ratio: float,
-    prior_years: float = 10.0,
+    prior_years: float | None = None,
 ) -> DataFrame:
-    """One row: mean absolute error of the model and of a fixed-ratio baseline on `test_year`."""
+    """One row: mean absolute error of the model and of a fixed-ratio baseline on `test_year`.
+
+    Without `prior_years` the strength is chosen as in production, but only
+    from the training years (validated on the last of them).
+    """
+    if prior_years is None:
+        prior_years = choose_prior(progress, train_years[0], train_years[1], keys)
     test = progress.where((F.col("year") == test_year) & (F.col("to_day") > 0))
     everyone = test.select(*keys)
     pred = forecast(progress, everyone, train_years, test_year, keys, prior_years)

@@ -47,20 +47,23 @@ def ytd_distance_percentiles(spark: SparkSession, data_dir: str, percentiles=(0.
     return trends.total_percentiles(totals, "distance_km", percentiles)
 
 
-def year_end_forecast(spark: SparkSession, data_dir: str, prior_years: float = 10.0) -> DataFrame:
+def year_end_forecast(spark: SparkSession, data_dir: str, prior_years: float | None = None) -> DataFrame:
     """Forecast each athlete's total for the current year from past years' growth.
 
     Past complete local years of the history train the growth ratio; the
     current year's km up to the last day of the half-year is projected with it.
+    The shrinkage strength is chosen on the last complete year unless given.
     """
     day, year = _last_day(HALF_YEAR)
     progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY)
     everyone = athlete_goals(activities(spark, data_dir), athletes(spark, data_dir))
     train = (HISTORY[0].year, year - 1)
+    if prior_years is None:
+        prior_years = forecast.choose_prior(progress, train[0], train[1], KEY)
     return forecast.forecast(progress, everyone, train, year, KEY, prior_years)
 
 
-def year_end_forecast_error(spark: SparkSession, data_dir: str, prior_years: float = 10.0) -> DataFrame:
+def year_end_forecast_error(spark: SparkSession, data_dir: str, prior_years: float | None = None) -> DataFrame:
     """Held-out check of the forecast: train on the years before the last complete one, test on it.
 
     One row: the forecast's mean absolute error in km over the test year's
