@@ -7,9 +7,9 @@ set-based pass, which gives the same rows:
 1. A run can fail only through a non-null id it holds twice that already
    exists when the run is applied: in the starting table, or inserted by an
    earlier successful run. Ids never disappear, so this is decided from the
-   starting table's ids and the earlier runs that hold the same id. The
-   runs whose outcome depends on other such runs are resolved in rounds over
-   that small set; each round settles at least the earliest open run.
+   starting table's ids and, per id, the first successful run holding it.
+   Runs whose outcome depends on other such runs are resolved in rounds;
+   each round settles at least the earliest open run.
 2. For each id held by successful runs, the last such run supplies the final
    values. An id already in the table keeps its number of copies and takes
    those values. A new id is inserted by the first successful run holding it,
@@ -37,7 +37,16 @@ REPEATED_ID = "repeated_id_in_table"
 
 
 def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id", max_rounds: int = 1000) -> DataFrame:
-    """run, ok, reason for every run present in `batches`."""
+    """run, ok, reason for every run present in `batches`.
+
+    A run k that holds a non-null id x more than once fails when x is in the
+    table already, or when some successful run before k holds x. Runs without
+    repeated ids always succeed, so only runs with repeats are decided, in
+    rounds: per id, the first successful and the first undecided run holding
+    it are aggregated, and each open run becomes failed, ok, or stays open.
+    The earliest open run always settles, so the rounds end. Every step is an
+    aggregation per id or per run; no pairs of runs are formed.
+    """
     work_root(batches.sparkSession)  # checkpoints of the rounds go to the shared folder
     runs = batches.select(F.col(run_col).alias("run")).distinct()
     per = batches.where(F.col("id").isNotNull()).groupBy(F.col(run_col).alias("run"), "id").agg(
@@ -48,28 +57,38 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
         return runs.select("run", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("reason"))
     ids_x = rep.select("x").distinct()
     occ = per.join(ids_x, per["id"] == ids_x["x"]).select(F.col("run").alias("j"), "x")
-    in_table = rep.join(target_ids(target).withColumnRenamed("id", "x"), "x", "left_semi").select("k").distinct()
-    earlier = rep.join(occ, "x").where(F.col("j") < F.col("k")).select("k", "j")
+    in_table = ids_x.join(target_ids(target).withColumnRenamed("id", "x"), "x", "left_semi").select(
+        "x", F.lit(True).alias("_in_table")
+    )
     cand = rep.select("k").distinct()
     status = (
         runs.join(cand.withColumn("_c", F.lit(True)), runs["run"] == cand["k"], "left")
-        .join(in_table.withColumn("_t", F.lit(True)).withColumnRenamed("k", "k2"), F.col("run") == F.col("k2"), "left")
-        .select(
-            "run",
-            F.when(F.col("_c").isNull(), F.lit(OK)).when(F.col("_t"), F.lit(FAILED)).otherwise(F.lit(PENDING)).alias("s"),
-        )
+        .select("run", F.when(F.col("_c").isNull(), F.lit(OK)).otherwise(F.lit(PENDING)).alias("s"))
         .checkpoint()
     )
     for _ in range(max_rounds):
+        firsts = (
+            occ.join(status.select(F.col("run").alias("j"), "s"), "j")
+            .groupBy("x")
+            .agg(
+                F.min(F.when(F.col("s") == OK, F.col("j"))).alias("_first_ok"),
+                F.min(F.when(F.col("s") == PENDING, F.col("j"))).alias("_first_open"),
+            )
+            .join(in_table, "x", "left")
+        )
+        signals = rep.join(firsts, "x", "left").groupBy("k").agg(
+            F.max(F.coalesce(F.col("_in_table"), F.lit(False)) | (F.col("_first_ok") < F.col("k"))).alias("_fail"),
+            F.max(F.col("_first_open") < F.col("k")).alias("_wait"),
+        )
+        nxt = (
+            F.when(F.col("s") != PENDING, F.col("s"))
+            .when(F.coalesce(F.col("_fail"), F.lit(False)), F.lit(FAILED))
+            .when(F.coalesce(F.col("_wait"), F.lit(False)), F.lit(PENDING))
+            .otherwise(F.lit(OK))
+        )
+        status = status.join(signals, status["run"] == signals["k"], "left").select("run", nxt.alias("s")).checkpoint()
         if status.where(F.col("s") == PENDING).isEmpty():
             break
-        seen = earlier.join(status.select(F.col("run").alias("j"), F.col("s").alias("sj")), "j").groupBy("k").agg(
-            F.max(F.col("sj") == OK).alias("any_ok"), F.max(F.col("sj") == PENDING).alias("any_pending")
-        )
-        nxt = F.when(F.col("s") != PENDING, F.col("s")).when(F.coalesce("any_ok", F.lit(False)), F.lit(FAILED)).when(
-            F.coalesce("any_pending", F.lit(False)), F.lit(PENDING)
-        ).otherwise(F.lit(OK))
-        status = status.join(seen, status["run"] == seen["k"], "left").select("run", nxt.alias("s")).checkpoint()
     return status.select(
         "run", (F.col("s") == OK).alias("ok"), F.when(F.col("s") == FAILED, F.lit(REPEATED_ID)).alias("reason")
     )
