@@ -68,6 +68,7 @@ class TableStore:
         self.schema = schema
         self.key = key
         self.rows_per_bucket = rows_per_bucket
+        self._known = 0
 
     # -- the version log -------------------------------------------------
 
@@ -80,11 +81,45 @@ class TableStore:
                 raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
+    def _exists(self, version: int) -> bool:
+        try:
+            self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_versions/v{version:06d}")
+            return True
+        except AnalysisException as err:
+            if (err.getCondition() or "") != "PATH_NOT_FOUND":
+                raise
+            return False
+
+    def latest_version(self) -> int:
+        """The newest published version number (0 before the first).
+
+        Versions are numbered 1, 2, ... without gaps, so the newest is found by
+        probing for entries (doubling, then bisecting) from the last one seen;
+        the cost grows with the logarithm of the number of versions, not with it.
+        """
+        lo = self._known
+        if lo and not self._exists(lo):
+            lo = 0
+        step = 1
+        while self._exists(lo + step):
+            lo += step
+            step *= 2
+        hi = lo + step  # known missing
+        while hi - lo > 1:
+            mid = (lo + hi) // 2
+            if self._exists(mid):
+                lo = mid
+            else:
+                hi = mid
+        self._known = lo
+        return lo
+
     def current(self) -> dict | None:
         """The newest log entry (meta decoded), or None before the first version."""
-        rows = self.log().orderBy(F.col("version").desc()).limit(1).collect()
-        if not rows:
+        version = self.latest_version()
+        if version == 0:
             return None
+        rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_versions/v{version:06d}").collect()
         entry = rows[0].asDict()
         entry["meta"] = json.loads(entry["meta"] or "{}")
         entry["paths"] = list(entry["paths"] or [])
