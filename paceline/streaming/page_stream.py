@@ -10,6 +10,11 @@ A run that fails for good is quarantined with its reason. If a late page
 turns an emitted run into a failure (a conflicting copy of one of its
 pages), the run is retracted. Emitted and retracted runs are remembered in
 the job root, so a restart from the checkpoint emits no run twice.
+
+The page log is partitioned by run bucket (`run_id div RUN_BUCKET_WIDTH`).
+Run ids are issued in sequence, so the runs a micro-batch touches fall in a
+few recent buckets, and re-reading their feeds reads only those partitions
+instead of the whole log.
 """
 
 from __future__ import annotations
@@ -28,7 +33,14 @@ EMITTED_SCHEMA = (
     "activity_type string, athlete_id bigint"
 )
 _RUNS_SCHEMA = "run_id bigint, reason string, epoch bigint"
-_LOGGED_PAGES = T.StructType(list(PAGE_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
+RUN_BUCKET_WIDTH = 1000
+_LOGGED_PAGES = T.StructType(
+    list(PAGE_SCHEMA.fields) + [T.StructField("epoch", T.LongType()), T.StructField("run_bucket", T.LongType())]
+)
+
+
+def _run_bucket():
+    return F.expr(f"run_id div {RUN_BUCKET_WIDTH}").cast("bigint")
 
 
 class PageIngest:
@@ -52,9 +64,16 @@ class PageIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        self._write(batch.select(*PAGE_SCHEMA.fieldNames()), "pages", epoch)
+        logged = batch.select(*PAGE_SCHEMA.fieldNames()).withColumn("run_bucket", _run_bucket())
+        logged.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{self.root}/pages/epoch={epoch}")
         touched = batch.select("run_id").distinct()
-        pages = self._read(spark, "pages", _LOGGED_PAGES).join(touched, "run_id", "left_semi")
+        buckets = [r[0] for r in touched.select(_run_bucket()).distinct().collect()]
+        pages = (
+            self._read(spark, "pages", _LOGGED_PAGES)
+            .where(F.col("run_bucket").isin(buckets))
+            .drop("run_bucket")
+            .join(touched, "run_id", "left_semi")
+        )
         runs = spark.read.schema(SYNC_RUN_SCHEMA).parquet(self.sync_runs_path).join(touched, "run_id", "left_semi")
         outcomes, batches = feed.evaluate_runs(pages, runs)
         decided = self._read(spark, "decided", _RUNS_SCHEMA, before_epoch=epoch)
