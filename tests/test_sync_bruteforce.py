@@ -30,6 +30,22 @@ def test_ingest_json_pages(spark, data_dir):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.1"])
+def test_quarantine_finds_bad_values_at_larger_scale(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want = []
+    for rec in bf.records(bf.load(data_dir, "activity_pages")):
+        _, bad = bf.typed(rec)
+        want += [(rec["run_id"], rec["page_no"], rec["position"], f, rec[f]) for f in bad]
+    assert want, "the larger tables hold unconvertible values"
+    got = sync.quarantine_bad_records(spark, data_dir).collect()
+    assert_same_rows(got, want)
+    status, _ = bf.sync_batches(data_dir)
+    got_status = {r["run_id"]: r["status"] for r in sync.sync_run_report(spark, data_dir).collect()}
+    assert got_status == status
+    assert "bad_record" in status.values()
+
+
 def test_quarantine_bad_records(spark, data_dir):
     want = []
     for rec in bf.records(bf.load(data_dir, "activity_pages")):
