@@ -1,11 +1,14 @@
 """Exact decimal ratios and the two number-text conventions of the reports.
 
 Report figures are ratios N / D of an exact decimal numerator (built from a
-metre sum) and a whole-number divisor. Folding every constant factor of a
-formula into N and D keeps the arithmetic exact until the one final division,
-which Spark carries out at 20 decimal places; that is far finer than the
-distance between any such ratio and a rounding tie at two decimals, so the
-rounding decides exactly as it would on the true value.
+metre sum, 9 decimals) and a whole-number divisor. Folding every constant
+factor of a formula into N and D keeps the arithmetic exact until the one
+final division, which Spark carries out at 17 decimal places. A ratio that is
+not exactly a two-decimal tie lies at least 1 / (200 * D * 10^9) from one;
+for every divisor used here (D < 10^6) that exceeds the division's rounding
+error, so rounding the quotient decides exactly as rounding the true value.
+The numerator keeps 21 integer digits, room for any realistic metre total
+times the largest multiplier.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numerator: 18 integer digits and the 9 decimals of the distance columns.
-_NUM = "decimal(27,9)"
+# Numerator: 21 integer digits and the 9 decimals of the distance columns.
+_NUM = "decimal(30,9)"
 _DEN = "decimal(10,0)"
 
 
@@ -23,7 +26,7 @@ def _lit_or(c: Column | int | float) -> Column:
 
 
 def exact_ratio(numerator: Column, multiplier: int = 1, divisor: Column | int = 1) -> Column:
-    """numerator * multiplier / divisor as decimal(38,20); null on a zero divisor."""
+    """numerator * multiplier / divisor as decimal(38,17); null on a zero divisor."""
     n = numerator.cast(_NUM)
     if multiplier != 1:
         n = (n * F.lit(multiplier).cast("decimal(4,0)")).cast(_NUM)
