@@ -41,32 +41,59 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
 
     A run k that holds a non-null id x more than once fails when x is in the
     table already, or when some successful run before k holds x. Runs without
-    repeated ids always succeed, so only runs with repeats are decided, in
-    rounds: per id, the first successful and the first undecided run holding
-    it are aggregated, and each open run becomes failed, ok, or stays open.
-    The earliest open run always settles, so the rounds end. Every step is an
-    aggregation per id or per run; no pairs of runs are formed.
+    repeated ids always succeed. A run whose repeated ids first occur in the
+    run itself depends only on the table and is decided at once. Any other is
+    decided in rounds: per id, the first successful and the first undecided
+    run holding it are aggregated, and each open run becomes failed, ok, or
+    stays open. The earliest open run always settles, so the rounds end.
+    Every step is an aggregation per id or per run; no pairs of runs are
+    formed.
     """
-    work_root(batches.sparkSession)  # checkpoints of the rounds go to the shared folder
+    spark = batches.sparkSession
+    work_root(spark)  # long chains of rounds are checkpointed to the shared folder
     runs = batches.select(F.col(run_col).alias("run")).distinct()
     per = batches.where(F.col("id").isNotNull()).groupBy(F.col(run_col).alias("run"), "id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    rep = per.where(F.col("n") > 1).select(F.col("run").alias("k"), F.col("id").alias("x"))
+    # The runs with repeats, the ids they repeat and where those ids occur are few;
+    # they are kept (recomputable from their inputs) so every later step is small.
+    rep = per.where(F.col("n") > 1).select(F.col("run").alias("k"), F.col("id").alias("x")).persist()
     if rep.isEmpty():
+        rep.unpersist()
         return runs.select("run", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("reason"))
     ids_x = rep.select("x").distinct()
-    occ = per.join(ids_x, per["id"] == ids_x["x"]).select(F.col("run").alias("j"), "x")
-    in_table = ids_x.join(target_ids(target).withColumnRenamed("id", "x"), "x", "left_semi").select(
-        "x", F.lit(True).alias("_in_table")
+    occ = per.join(ids_x, per["id"] == ids_x["x"]).select(F.col("run").alias("j"), "x").persist()
+    in_table = (
+        ids_x.join(target_ids(target).withColumnRenamed("id", "x"), "x", "left_semi")
+        .select("x", F.lit(True).alias("_in_table"))
+        .persist()
+    )
+    first = occ.groupBy("x").agg(F.min("j").alias("_first"))
+    direct = (
+        rep.join(first, "x")
+        .join(in_table, "x", "left")
+        .groupBy("k")
+        .agg(
+            F.max(F.coalesce(F.col("_in_table"), F.lit(False))).alias("_fail"),
+            F.max(F.col("_first") < F.col("k")).alias("_depends"),
+        )
     )
-    cand = rep.select("k").distinct()
     status = (
-        runs.join(cand.withColumn("_c", F.lit(True)), runs["run"] == cand["k"], "left")
-        .select("run", F.when(F.col("_c").isNull(), F.lit(OK)).otherwise(F.lit(PENDING)).alias("s"))
-        .checkpoint()
+        runs.join(direct, runs["run"] == direct["k"], "left")
+        .select(
+            "run",
+            F.when(F.col("k").isNull(), F.lit(OK))
+            .when(F.col("_fail"), F.lit(FAILED))
+            .when(F.col("_depends"), F.lit(PENDING))
+            .otherwise(F.lit(OK))
+            .alias("s"),
+        )
+        .persist()
     )
-    for _ in range(max_rounds):
+    kept = [rep, occ, in_table, status]
+    for round_no in range(1, max_rounds + 1):
+        if status.where(F.col("s") == PENDING).isEmpty():
+            break
         firsts = (
             occ.join(status.select(F.col("run").alias("j"), "s"), "j")
             .groupBy("x")
@@ -86,12 +113,15 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
             .when(F.coalesce(F.col("_wait"), F.lit(False)), F.lit(PENDING))
             .otherwise(F.lit(OK))
         )
-        status = status.join(signals, status["run"] == signals["k"], "left").select("run", nxt.alias("s")).checkpoint()
-        if status.where(F.col("s") == PENDING).isEmpty():
-            break
-    return status.select(
+        status = status.join(signals, status["run"] == signals["k"], "left").select("run", nxt.alias("s"))
+        status = status.checkpoint() if round_no % 8 == 0 else status.persist()
+        kept.append(status)
+    verdicts = status.select(
         "run", (F.col("s") == OK).alias("ok"), F.when(F.col("s") == FAILED, F.lit(REPEATED_ID)).alias("reason")
-    )
+    ).checkpoint()
+    for df in kept:
+        df.unpersist()
+    return verdicts
 
 
 def apply_runs(

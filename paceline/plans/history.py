@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators import forecast, trends
+from paceline.session import work_root
 from paceline.operators.profiles import athlete_goals
 from paceline.plans.athletes import half_year_totals, local_runs
 from paceline.plans.common import activities, athletes, runs
@@ -59,6 +60,9 @@ def year_end_forecast(spark: SparkSession, data_dir: str, prior_years: float | N
     everyone = athlete_goals(activities(spark, data_dir), athletes(spark, data_dir))
     train = (HISTORY[0].year, year - 1)
     if prior_years is None:
+        work_root(spark)
+        # One row per athlete and year: small next to the activities, and used twice.
+        progress = progress.checkpoint()
         prior_years = forecast.choose_prior(progress, train[0], train[1], KEY)
     return forecast.forecast(progress, everyone, train, year, KEY, prior_years)
 
@@ -71,6 +75,7 @@ def year_end_forecast_error(spark: SparkSession, data_dir: str, prior_years: flo
     and the number of athlete-years scored.
     """
     day, year = _last_day(HALF_YEAR)
-    progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY)
+    work_root(spark)
+    progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY).checkpoint()
     naive = 365.0 / day
     return forecast.forecast_error(progress, (HISTORY[0].year, year - 2), year - 1, KEY, naive, prior_years)

@@ -69,6 +69,7 @@ class TableStore:
         self.key = key
         self.rows_per_bucket = rows_per_bucket
         self._known = 0
+        self._entry: dict | None = None  # the newest entry this object read or wrote
 
     # -- the version log -------------------------------------------------
 
@@ -119,11 +120,14 @@ class TableStore:
         version = self.latest_version()
         if version == 0:
             return None
+        if self._entry is not None and self._entry["version"] == version:
+            return dict(self._entry)
         rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_versions/v{version:06d}").collect()
         entry = rows[0].asDict()
         entry["meta"] = json.loads(entry["meta"] or "{}")
         entry["paths"] = list(entry["paths"] or [])
-        return entry
+        self._entry = entry
+        return dict(entry)
 
     def _append_log(self, version: int, width: int | None, paths: list[str], meta: dict) -> None:
         stamp = datetime.now(timezone.utc).isoformat()
@@ -131,6 +135,8 @@ class TableStore:
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_versions/v{version:06d}"
         )
+        self._known = version
+        self._entry = {"version": version, "published_at": stamp, "meta": meta, "width": width, "paths": list(paths)}
 
     # -- reading ------------------------------------------------------------
 

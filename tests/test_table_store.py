@@ -53,3 +53,13 @@ def test_failed_merge_publishes_nothing(spark, tmp_path):
     verdicts, published = merge_into_store(store, batch, "run_id")
     assert not published and store.current()["version"] == 1
     assert [tuple(r) for r in verdicts.collect()] == [(7, False, "repeated_id_in_table")]
+
+
+def test_missing_activity_table_is_created_typed_and_empty(spark, tmp_path):
+    from paceline.schema import ACTIVITY_SCHEMA
+    from paceline.sources.tables import ensure_activity_table
+
+    path = str(tmp_path / "new" / "activities.parquet")
+    df = ensure_activity_table(spark, path)
+    assert df.count() == 0 and [f.name for f in df.schema] == [f.name for f in ACTIVITY_SCHEMA]
+    assert spark.read.parquet(path).schema.simpleString() == df.schema.simpleString()
