@@ -158,7 +158,8 @@ def apply_runs(
 
 
 def merge_into_store(
-    store, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True, meta: dict | None = None
+    store, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True, meta: dict | None = None,
+    buckets: list[int] | None = None,
 ) -> tuple[DataFrame, bool]:
     """Apply `batches` to the current version of a TableStore and publish the result.
 
@@ -166,10 +167,12 @@ def merge_into_store(
     On a bucketed version only the buckets holding batch ids are read and
     rewritten (all copies of an id share a bucket, so the merge of those
     buckets is the merge of the table); an unbucketed version (a registered
-    source) is merged whole once and published bucketed.
+    source) is merged whole once and published bucketed. `buckets` may pass
+    the batch's buckets when the caller has them already.
     """
     if store.is_bucketed():
-        buckets = store.buckets_of(batches)
+        if buckets is None:
+            buckets = store.buckets_of(batches)
         changed, verdicts = apply_runs(store.read(buckets), batches, run_col, insert_null_ids)
         if verdicts.where("ok").isEmpty():
             return verdicts, False

@@ -36,6 +36,9 @@ from paceline.sources.tables import read_activities
 class StagedUpsert:
     """foreachBatch handler applying staged runs to a TableStore."""
 
+    # Whether after_publish needs the previous version's rows of the touched buckets.
+    needs_previous = False
+
     def __init__(self, root: str, base_table: str):
         self.root = root.rstrip("/")
         self.base_table = base_table
@@ -72,8 +75,13 @@ class StagedUpsert:
         if applied is None or span[0] > applied:
             runs = batch
             keyed = runs.where(F.col("id").isNotNull())
-            previous = store.read(store.buckets_of(keyed)) if store.is_bucketed() else store.read()
-            verdicts, published = merge_into_store(store, keyed, "run_id", insert_null_ids=False, meta=new_meta)
+            buckets = store.buckets_of(keyed) if store.is_bucketed() else None
+            previous = None
+            if self.needs_previous:
+                previous = store.read(buckets) if buckets is not None else store.read()
+            verdicts, published = merge_into_store(
+                store, keyed, "run_id", insert_null_ids=False, meta=new_meta, buckets=buckets
+            )
             if not published:
                 store.mark(new_meta)
         else:

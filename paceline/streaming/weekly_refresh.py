@@ -41,6 +41,8 @@ def weekly_by_athlete(table: DataFrame, athletes: DataFrame, period: tuple[date,
 
 
 class WeeklyRefresh(StagedUpsert):
+    needs_previous = True
+
     def __init__(self, root: str, base_table: str, athletes_path: str):
         super().__init__(root, base_table)
         self.athletes_path = athletes_path
