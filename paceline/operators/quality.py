@@ -29,7 +29,7 @@ def validate(activities: DataFrame, as_of: date, history_start: date = date(2020
     t = F.col("activity_type")
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0))
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0))
 
     per_row = activities.agg(
         count_if(F.col("id").isNull()).alias("null_id"),

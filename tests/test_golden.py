@@ -195,3 +195,15 @@ def test_own_zone_and_goal(spark, tmp_path):
     assert goals == {1: 10.0, 2: 2000.0, 3: 2000.0, 4: 3000.0}
     track = {r["athlete_id"]: r["on_track"] for r in athletes.goal_on_track_by_athlete(spark, folder).collect()}
     assert track == {1: True, 2: None, 3: False, 4: None}
+
+
+def test_audits_on_an_empty_table(spark, tmp_path):
+    from paceline.plans import quality
+
+    folder = str(tmp_path)
+    write_activities(spark, folder, [])
+    write_athletes(spark, folder, [])
+    counts = dict(quality.validate_activity_table(spark, folder).collect())
+    assert len(counts) == 10 and set(counts.values()) == {0}
+    assert quality.duplicate_activity_ids(spark, folder).collect() == []
+    assert athletes.period_total_by_athlete(spark, folder).collect() == []
