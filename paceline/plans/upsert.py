@@ -1,8 +1,9 @@
 """Keyed upserts into the activity table: single batches, syncs and replays.
 
-Jobs that change the table publish a new whole-table version through a
-TableStore under the shared work folder (or `store_root`); the input table
-is registered as the first version and never modified. A failed check leaves
+Jobs that change the table publish a new table version through a TableStore
+under the shared work folder (or `store_root`): the id buckets the batch
+touches are rewritten, the others carried over. The input table is
+registered as the first version and never modified. A failed check leaves
 the current version as it was.
 """
 
