@@ -2,7 +2,7 @@
 with pages as (select distinct run_id, page_no, fetched_at, http_status, body from activity_pages),
 arrays as (
   select run_id, page_no, body from pages
-  where http_status = 200 and json_valid(body) and json_type(body) = 'ARRAY'),
+  where http_status = 200 and coalesce(case when json_valid(body) then json_type(body) = 'ARRAY' end, false)),
 els as (
   select run_id, page_no, cast(i - 1 as integer) as position, json_extract(body, '$[' || (i - 1) || ']') as el
   from arrays, range(1, cast(json_array_length(body) as bigint) + 1) t(i))
