@@ -45,6 +45,7 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
+        _use_for_checkpoints(spark, root)
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
@@ -55,6 +56,15 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def _use_for_checkpoints(spark: SparkSession, root: str) -> None:
+    """Make `root` the context's checkpoint folder when the setting arrived after start-up."""
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one job run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
