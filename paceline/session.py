@@ -59,10 +59,11 @@ def work_root(spark: SparkSession) -> str:
 def _use_for_checkpoints(spark: SparkSession, root: str) -> None:
     """Make `root` the context's checkpoint folder when the setting arrived after start-up."""
     try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
+        context = spark.sparkContext
     except Exception:
-        pass
+        return  # a Spark Connect session has no SparkContext; its server owns the setting
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
