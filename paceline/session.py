@@ -32,13 +32,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pacel
     return spark
 
 
+# Runtime key remembering the folder a local session without a checkpoint folder was given.
+_LOCAL_ROOT_KEY = "paceline.localWorkRoot"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Read from `spark.checkpoint.dir`; a local session without it gets a new
-    folder, which is then also set as the checkpoint folder.
+    folder, which is then also used as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_ROOT_KEY, None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
@@ -51,8 +55,8 @@ def work_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="paceline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(_LOCAL_ROOT_KEY, root)
+    _use_for_checkpoints(spark, root)
     return root
 
 
