@@ -6,13 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paceline.llm import language_id, quality_crf, samples, toxicity_cnn
+from paceline.llm import language_id, packing, quality_crf, samples, sharding, simhash_dedup, topk_search, toxicity_cnn
 
 #: Most labelled documents of each class, and characters of each, that classifiers are trained on.
 TRAINING_DOCUMENTS = 1500
 TRAINING_CHARS = 8000
 QUALITY_THRESHOLD = 0.3
 
+#: Words of a shingle, and most differing bits of linked fingerprints.
+SHINGLE_WORDS = 3
+MAX_DISTANCE = 3
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -62,3 +66,39 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred (`und` without letters), score."""
     scored = language_id.identify_language(table(spark, data_dir, "documents"), language_model(spark, data_dir))
     return scored.select("doc_id", (samples.fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among all documents: doc_id, fingerprint, component_id (the smallest id of the group)."""
+    return simhash_dedup.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DISTANCE)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth: query_id, rank, vec_id, score.
+
+    Components are compared in steps of 1/256, so scores are exact integers.
+    Vectors with a null or non-finite component take no part.
+    """
+    rows = table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = rows.where(finite).select("vec_id", F.transform("vector", lambda x: F.floor(256 * x)).alias("vector"))
+    found = topk_search.top_k(steps, F.col("vec_id") % 50 == 0, 5, "vec_id", "vector")
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal size: doc_id, size, text_crc32, law, shard, slot, grown_shard."""
+    rows = sharding.shard_documents(table(spark, data_dir, "documents"), shards=16)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Documents packed into sequences of up to 4096 tokens: one row per piece, with a checksum of its token ids."""
+    pieces = packing.pack_documents(documents, vocabulary_file("word_bpe_49k.json"), end_id=2)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset", "context", "step")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as full token sequences; see `packed_pieces`."""
+    return packed_pieces(table(spark, data_dir, "documents"))
