@@ -9,7 +9,6 @@ Piece probabilities are fitted by expectation-maximisation on word counts.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -181,30 +180,24 @@ def count_words(documents: DataFrame, may_learn: Column, per_language: int, most
     return shares.select("word", "lang", F.col("n").alias("count")).toArrow()
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The language of every whole text: (id, lang_pred, score), one row per input row.
+def with_language(documents: DataFrame, model: LanguageModel, text_column: str = "text", column: str = "language") -> DataFrame:
+    """Add the language of every whole text as a struct (name, score); rows and other columns stay as they are.
 
     A null text, or one without a letter, is `und` with score 0, as is every
     text if the model knows no language. Otherwise the score is the
-    probability of the predicted language, all being equally likely
-    beforehand; ties go to the first by name. Repeated rows are scored alike;
-    other columns are ignored.
+    probability of the language, all being equally likely beforehand; ties go
+    to the first by name. Repeated rows are scored alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("name string, score double")
+    def identify(texts: pa.Array, letter: pa.Array) -> pa.Array:
         names = np.array([*shared.value.languages, "und"], object)
-        for batch in batches:
-            for at in range(0, len(batch), 2500):
-                part = batch.slice(at, 2500)
-                known = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-                if shared.value.languages:
-                    best, score = language_of(shared.value, part.column(1))
-                else:
-                    best, score, known = np.zeros(len(part), int), np.zeros(len(part)), np.zeros(len(part), bool)
-                answers = [part.column(0), pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0))]
-                yield pa.RecordBatch.from_arrays(answers, [id_column, "lang_pred", "score"])
+        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        for at in range(0, len(texts) if shared.value.languages else 0, 2500):
+            best[at : at + 2500], scores[at : at + 2500] = language_of(shared.value, texts.slice(at, 2500))
+        known = letter.to_numpy(zero_copy_only=False).astype(bool) & (best >= 0)
+        return pa.StructArray.from_arrays([pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, scores, 0.0))], ["name", "score"])
 
     letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    rows = documents.select(id_column, text_column, letter.alias("letter"))
-    return rows.mapInArrow(identify, f"`{id_column}` {rows.dtypes[0][1]}, lang_pred string, score double")
+    return documents.withColumn(column, identify(text_column, letter))

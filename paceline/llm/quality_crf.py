@@ -11,12 +11,11 @@ Training lines carry the label of their document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from paceline.llm.words import ALNUM, hash_words, text_bytes
 
@@ -193,19 +192,16 @@ def quality_of(model: LineField, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-(a * _logit(_quality(model, *line_features(texts))) + b)))
 
 
-def score_quality(documents: DataFrame, model: LineField, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score every whole text: (id, score), one row per input row.
+def with_quality(documents: DataFrame, model: LineField, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """Add the quality, 0 to 1, of every whole text as `score_column`; rows and other columns stay as they are.
 
-    A null text counts as empty, an empty text is one empty line and gets a
-    score like any other. Repeated rows are scored alike; other columns are
-    ignored.
+    A null text counts as empty; an empty text is one empty line and gets a
+    score like any other. Repeated rows are scored alike.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(quality_of(model, part.column(1)))], [id_column, "score"])
+    @F.arrow_udf("double")
+    def quality(texts: pa.Array) -> pa.Array:
+        parts = [quality_of(model, texts.slice(at, 1000)) for at in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    rows = documents.select(id_column, text_column)
-    return rows.mapInArrow(score, f"`{id_column}` {rows.dtypes[0][1]}, score double")
+    return documents.withColumn(score_column, quality(text_column))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paceline.llm import language_id, packing, quality_crf, samples, sharding, simhash_dedup, topk_search, toxicity_cnn
+from paceline.llm import (
+    language_id, license_scan, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn,
+)
 
 #: Most labelled documents of each class, and characters of each, that classifiers are trained on.
 TRAINING_DOCUMENTS = 1500
@@ -40,7 +42,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality_crf.LineField:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, predicted (1: good)."""
-    scored = quality_crf.score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = quality_crf.with_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", (samples.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
@@ -49,7 +51,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted (1: toxic)."""
     documents, labels = table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
     net = toxicity_cnn.train(samples.labelled_sample(documents, labels, "toxic", TRAINING_DOCUMENTS, TRAINING_CHARS))
-    scored = toxicity_cnn.score_toxicity(documents, net)
+    scored = toxicity_cnn.with_toxicity(documents, net)
     return scored.select("doc_id", (samples.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -64,8 +66,8 @@ def language_model(spark: SparkSession, data_dir: str) -> language_id.LanguageMo
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred (`und` without letters), score."""
-    scored = language_id.identify_language(table(spark, data_dir, "documents"), language_model(spark, data_dir))
-    return scored.select("doc_id", (samples.fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+    scored = language_id.with_language(table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    return scored.select("doc_id", (samples.fold(F.col("doc_id"), 4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +104,47 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as full token sequences; see `packed_pieces`."""
     return packed_pieces(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in every document.
+
+    doc_id, n_words, n_base, first_word and last_word (places of the fixed
+    phrases), base_labels, labels (those of all rules) and score.
+    """
+    found = license_scan.scan_licenses(table(spark, data_dir, "documents"))
+    starts = F.col("phrases.first")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", F.col("words").alias("n_words"), F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "matches.label")).alias("labels"), "score", "matches")
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances to the nearest language and the verdict of the quality rules for every document."""
+    documents = table(spark, data_dir, "documents")
+    return quality_divergence.judge_documents(documents, quality_divergence.language_references(documents))
+
+
+#: Target weights of the training mix, by level; sources weigh the same.
+MIX_WEIGHTS = {
+    "domain": {"note": 0.2, "article": 0.5, "long": 0.3},
+    "lang": {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2},
+}
+
+
+def mixed_documents(documents: DataFrame, share: float, epochs: int) -> DataFrame:
+    """Documents mixed by length class, language and source; a token is taken to have four bytes."""
+    size = F.octet_length("text") / 4
+    domain = F.when(size < 250, "note").when(size < 2500, "article").otherwise("long")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix_documents(documents, levels, MIX_WEIGHTS, tokens=size, share=share, epochs=epochs)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of half of the corpus's tokens, each document used up to twice: the chosen documents with their epoch."""
+    return mixed_documents(table(spark, data_dir, "documents"), share=0.5, epochs=2)

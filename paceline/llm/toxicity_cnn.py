@@ -10,12 +10,11 @@ subtracted: a score of 0.5 is the threshold in every language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from paceline.llm.words import ALNUM, hash_prefixes, hash_word, hash_words, text_bytes
 
@@ -233,19 +232,17 @@ def toxicity_of(net: ToxicityNet, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def score_toxicity(documents: DataFrame, net: ToxicityNet, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score every whole text: (id, score), one row per input row.
+def with_toxicity(documents: DataFrame, net: ToxicityNet, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """Add the toxicity, 0 to 1, of every whole text as `score_column`; rows and other columns stay as they are.
 
     A null or empty text is scored as one without words. Repeated rows are
-    scored alike; other columns are ignored.
+    scored alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(toxicity_of(shared.value, part.column(1)))], [id_column, "score"])
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = [toxicity_of(shared.value, texts.slice(at, 1000)) for at in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    rows = documents.select(id_column, text_column)
-    return rows.mapInArrow(score, f"`{id_column}` {rows.dtypes[0][1]}, score double")
+    return documents.withColumn(score_column, toxicity(text_column))
