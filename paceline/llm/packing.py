@@ -21,46 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+
+from paceline.llm.tokens import BatchTokenizer
 
 #: Tokens that wait in a task before windows are filled, and that remain for later ones.
 _WAITING = 1 << 20
 _REMAINING = 1 << 17
-#: Words whose ids a task remembers.
-_WORDS = 300_000
-_SPECIAL = "<|endoftext|>"
-
-
-class WordTokenizer:
-    """Token ids of texts by a tokenizer whose tokens never span a space.
-
-    Texts are split at spaces and each new word is tokenized once, many at a
-    time; a special token, which always stands alone, keeps them apart.
-    """
-
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._end = self._tokenizer.token_to_id(_SPECIAL)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as unsigned 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > _WORDS:
-            new, self._known = list(set().union(*split)), {}
-        plain = [w for w in new if "<|" not in w]
-        lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
-        for line, encoded in zip(lines, self._tokenizer.encode_batch_fast([_SPECIAL.join(x) for x in lines], add_special_tokens=False), strict=True):
-            ids = np.array(encoded.ids, np.uint32)
-            cuts = np.flatnonzero(ids == self._end)
-            data = ids.tobytes()
-            for word, a, b in zip(line, [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)], strict=True):
-                self._known[word] = data[a:b]
-        for word in new:
-            if "<|" in word:
-                self._known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32) for words in split]
 
 
 class Packer:
@@ -133,7 +99,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, longe
     names = [id_column, "start", "ids", "doc_tokens", "sequence_id", "offset", "context", "step"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = BatchTokenizer(tokenizer_file)
         packer = Packer(longest, step_tokens, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], np.uint32)
 
@@ -148,8 +114,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, longe
             id_type = batch.schema.field(0).type
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for document, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
+                for document, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1)), strict=True):
                     packer.add(document, np.concatenate([ids, end]))
                 if packer.rows:
                     yield done()

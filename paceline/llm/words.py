@@ -87,14 +87,12 @@ def word_ends(folded: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(stops) + 1
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's 64-bit hash and start, in order, and the rows' len+1 offsets into them.
+def hash_spans(folded: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next; zero bytes don't count.
 
-    The hash is a polynomial in the word's bytes, summed for all words of a
-    block at once; blocks end between words, so memory stays small.
+    It is a polynomial in the bytes, summed for all spans of a block at once;
+    blocks end between spans, so memory stays small.
     """
-    folded = table[data]
-    starts = word_starts(folded, offsets)
     hashes = np.empty(len(starts), np.uint64)
     lo = 0
     while lo < len(starts):
@@ -104,7 +102,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
         at = starts[lo:hi] - begin
         hashes[lo:hi] = np.add.reduceat(folded[begin:end] * up[: end - begin], at) * down[at]
         lo = hi
-    return mix(hashes), starts, np.searchsorted(starts, offsets)
+    return mix(hashes)
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's 64-bit hash and start, in order, and the rows' len+1 offsets into them."""
+    folded = table[data]
+    starts = word_starts(folded, offsets)
+    return hash_spans(folded, starts), starts, np.searchsorted(starts, offsets)
 
 
 def hash_prefixes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
