@@ -64,9 +64,10 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     input's own column `epoch` is replaced, if it has one.
     """
     names = [f"_level{k}" for k in range(len(levels))]
-    keyed = documents.select("*", *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)),
+    own = [c for c in documents.columns if c != "epoch"]
+    keyed = documents.select(F.struct(*own).alias("_row"), F.col(id_column).alias("_id"), *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)),
                              F.greatest(F.coalesce(tokens.cast("double"), F.lit(1.0)), F.lit(1.0)).alias("_tokens"))
-    narrow = stored(keyed.select(F.col(id_column).alias("_id"), *names, "_tokens"), "sizes")
+    narrow = stored(keyed.select("_id", *names, "_tokens"), "sizes")
     leaves = narrow.groupBy(*names).agg(F.sum("_tokens").alias("supply"), F.count("*").alias("documents"))
     total = narrow.agg(F.sum("_tokens")).first()[0] or 0.0
     leaves = leaves.withColumn("capacity", F.col("supply") * epochs)
@@ -87,8 +88,8 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     ends = last.withColumn("_sum", within).groupBy(*names).agg(F.max("cut").alias("cut"), F.max(F.when(F.col("_sum") <= F.col("rest"), F.col("_place"))).alias("end"))
     plan = stored(leaves.join(ends, names, "left"), "plan")
 
-    chosen = keyed.withColumn("_id", F.col(id_column)).join(F.broadcast(plan), names).withColumn("_place", place).withColumn("_bucket", bucket)
+    chosen = keyed.join(F.broadcast(plan), names).withColumn("_place", place).withColumn("_bucket", bucket)
     more = F.coalesce((F.col("_bucket") < F.col("cut")) | ((F.col("_bucket") == F.col("cut")) & (F.col("_place") <= F.col("end"))), F.lit(False))
     times = (F.col("whole") + more.cast("long")).cast("int")
     repeated = chosen.withColumn("_times", times).where("_times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(*(documents[c] for c in documents.columns if c != "epoch"), F.col("_epoch").alias("epoch"))
+    return repeated.select(*(F.col("_row")[c].alias(c) for c in own), F.col("_epoch").alias("epoch"))
