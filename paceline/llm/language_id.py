@@ -171,12 +171,13 @@ def count_words(documents: DataFrame, may_learn: Column, per_language: int, most
     known = documents.select("doc_id", "text", "lang").where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), per_language / F.col("count")))
     position = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    chosen = known.join(sizes.select("lang", "share"), "lang").where(position < F.col("share"))
+    # one row per language
+    chosen = known.join(F.broadcast(sizes.select("lang", "share")), "lang").where(position < F.col("share"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = chosen.select("lang", F.explode(F.split(F.translate("text", upper, lower), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
     counts = words.where("word != ''").groupBy("lang", "word").count().withColumnRenamed("count", "n")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "word").limit(most_words)
+    shares = counts.join(F.broadcast(totals), "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "word").limit(most_words)
     return shares.select("word", "lang", F.col("n").alias("count")).toArrow()
 
 
