@@ -37,7 +37,7 @@ def validate(activities: DataFrame, as_of: date, history_start: date = date(2020
         count_if(F.col("distance").isNull()).alias("null_distance"),
         count_if(F.col("distance") < 0).alias("negative_distance"),
         count_if(t.isNull()).alias("null_activity_type"),
-        count_if((t != F.lit(run_type)) & (F.lower(F.trim(t)) == F.lit(run_type.lower()))).alias("near_run_type"),
+        count_if((t != F.lit(run_type)) & (F.lower(F.btrim(t, F.lit(" \t\n\r\x0b\x0c"))) == F.lit(run_type.lower()))).alias("near_run_type"),
         count_if(F.col("start_date") >= utc_instant(as_of)).alias("future_start"),
         count_if(F.col("start_date") < utc_instant(history_start)).alias("before_2020"),
     )

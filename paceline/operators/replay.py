@@ -23,6 +23,8 @@ Every step is a join or aggregation over ids; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ PENDING = "pending"
 REPEATED_ID = "repeated_id_in_table"
 
 
-def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id", max_rounds: int = 1000) -> DataFrame:
+def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id") -> DataFrame:
     """run, ok, reason for every run present in `batches`.
 
     A run k that holds a non-null id x more than once fails when x is in the
@@ -45,12 +47,13 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
     run itself depends only on the table and is decided at once. Any other is
     decided in rounds: per id, the first successful and the first undecided
     run holding it are aggregated, and each open run becomes failed, ok, or
-    stays open. The earliest open run always settles, so the rounds end.
+    stays open. The earliest open run always settles, so the rounds end when
+    none is open; a round that settled nothing would be an error and raises.
     Every step is an aggregation per id or per run; no pairs of runs are
     formed.
     """
     spark = batches.sparkSession
-    work_root(spark)  # long chains of rounds are checkpointed to the shared folder
+    work_root(spark)  # rounds are checkpointed to the shared folder
     runs = batches.select(F.col(run_col).alias("run")).distinct()
     per = batches.where(F.col("id").isNotNull()).groupBy(F.col(run_col).alias("run"), "id").agg(
         F.count(F.lit(1)).alias("n")
@@ -88,12 +91,14 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
             .otherwise(F.lit(OK))
             .alias("s"),
         )
-        .persist()
+        .checkpoint()
     )
-    kept = [rep, occ, in_table, status]
-    for round_no in range(1, max_rounds + 1):
-        if status.where(F.col("s") == PENDING).isEmpty():
-            break
+    kept = [rep, occ, in_table]
+    open_before = None
+    while open_runs := status.where(F.col("s") == PENDING).count():
+        if open_runs == open_before:
+            raise RuntimeError(f"{open_runs} runs cannot be decided")
+        open_before = open_runs
         firsts = (
             occ.join(status.select(F.col("run").alias("j"), "s"), "j")
             .groupBy("x")
@@ -114,8 +119,8 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id",
             .otherwise(F.lit(OK))
         )
         status = status.join(signals, status["run"] == signals["k"], "left").select("run", nxt.alias("s"))
-        status = status.checkpoint() if round_no % 8 == 0 else status.persist()
-        kept.append(status)
+        # each round uses the one before twice, so its plan must not be carried on
+        status = status.checkpoint()
     verdicts = status.select(
         "run", (F.col("s") == OK).alias("ok"), F.when(F.col("s") == FAILED, F.lit(REPEATED_ID)).alias("reason")
     ).checkpoint()
@@ -159,7 +164,7 @@ def apply_runs(
 
 def merge_into_store(
     store, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True, meta: dict | None = None,
-    buckets: list[int] | None = None,
+    buckets: list[int] | None = None, before_publish: Callable[[DataFrame], None] | None = None,
 ) -> tuple[DataFrame, bool]:
     """Apply `batches` to the current version of a TableStore and publish the result.
 
@@ -168,18 +173,23 @@ def merge_into_store(
     rewritten (all copies of an id share a bucket, so the merge of those
     buckets is the merge of the table); an unbucketed version (a registered
     source) is merged whole once and published bucketed. `buckets` may pass
-    the batch's buckets when the caller has them already.
+    the batch's buckets when the caller has them already. `before_publish` is
+    called with the verdicts before anything is published, so what it records
+    isn't lost if the job stops in between.
     """
+    record = before_publish or (lambda verdicts: None)
     if store.is_bucketed():
         if buckets is None:
             buckets = store.buckets_of(batches)
         changed, verdicts = apply_runs(store.read(buckets), batches, run_col, insert_null_ids)
+        record(verdicts)
         if verdicts.where("ok").isEmpty():
             return verdicts, False
         store.publish_buckets(changed, buckets, meta)
         return verdicts, True
     current = store.read()
     final, verdicts = apply_runs(current, batches, run_col, insert_null_ids)
+    record(verdicts)
     if verdicts.where("ok").isEmpty():
         return verdicts, False
     store.publish_full(final, meta, stats_from=current.select(store.key))

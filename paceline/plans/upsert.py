@@ -145,14 +145,20 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
     ev = feed.RunEvaluation(pages, runs, persist=True)
     outcomes = ev.outcomes
     batches = ev.batches.drop("page_no", "position")
-    verdicts, published = merge_into_store(store, batches, "run_id", insert_null_ids=True, meta={"last_run": last})
-    recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
-        "run_id", "athlete_id",
-        F.when((F.col("status") == "ok") & (F.col("ok") == F.lit(False)), F.lit("repeated_id_in_table"))
-        .otherwise(F.col("status")).alias("status"),
-        "records", "in_window",
+
+    def record(verdicts: DataFrame) -> None:
+        recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
+            "run_id", "athlete_id",
+            F.when((F.col("status") == "ok") & (F.col("ok") == F.lit(False)), F.lit("repeated_id_in_table"))
+            .otherwise(F.col("status")).alias("status"),
+            "records", "in_window",
+        )
+        # a replay that stopped before publishing writes the same outcomes again
+        recorded.write.mode("overwrite").parquet(f"{store.root}/outcomes/after_{last}")
+
+    _, published = merge_into_store(
+        store, batches, "run_id", insert_null_ids=True, meta={"last_run": last}, before_publish=record
     )
-    recorded.write.mode("errorifexists").parquet(f"{store.root}/outcomes/after_{last}")
     if not published:
         store.mark({"last_run": last})
     ev.release()

@@ -4,9 +4,9 @@ A page body is the API's response text. Only a status-200 page whose whole
 body is a JSON array holds records; every JSON object element of the array
 is one record, and `position` is its 0-based index in the array.
 
-Field values are kept as text: a JSON string's content, or a number's text
-as the JSON parser writes it back (for the decimal notation the API uses,
-that is the text as written). Typing happens later, at staging, so that a bad
+Field values are kept as text: a JSON string's content, or a number's text as
+written. The JSON parser would write numbers back in its own notation, so the
+values of the number fields are put in quotes first. Typing happens later, at staging, so that a bad
 value can be reported instead of silently dropped.
 """
 
@@ -24,6 +24,9 @@ _RECORD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in RECORD_FIELDS] + [T.StructField("athlete", T.StringType())]
 )
 _ELEMENTS = T.ArrayType(T.StringType())
+# A number field with its bare value; inside a JSON string its quotes would be escaped.
+_BARE_NUMBER = r'("(?:id|distance|elapsed_time|moving_time|total_elevation_gain)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+_JSON_SPACE = " \t\n\r"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -53,9 +56,9 @@ def page_summary(pages: DataFrame) -> DataFrame:
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Pages plus `elements` (array of element texts, null unless a status-200 JSON array)."""
-    body = F.trim(F.col("body"))
+    body = F.btrim(F.col("body"), F.lit(_JSON_SPACE))
     whole_array = body.startswith("[") & body.endswith("]")
-    elements = F.when((F.col("http_status") == 200) & whole_array, F.from_json(F.col("body"), _ELEMENTS))
+    elements = F.when((F.col("http_status") == 200) & whole_array, F.from_json(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), _ELEMENTS))
     return pages.withColumn("elements", elements)
 
 

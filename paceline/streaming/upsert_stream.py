@@ -64,6 +64,7 @@ class StagedUpsert:
             current = store.current()
         meta = current["meta"]
         if meta.get("epoch", -1) >= epoch:
+            self.after_replay(spark, epoch, store)
             return
         self._write_epoch(batch.select(*STAGED_SCHEMA.fieldNames()), "staged_log", epoch)
         span = batch.agg(F.min("run_id"), F.max("run_id")).first()
@@ -72,42 +73,50 @@ class StagedUpsert:
         applied = meta.get("last_run")
         last = span[1] if applied is None else max(applied, span[1])
         new_meta = {"epoch": epoch, "last_run": last}
-        if applied is None or span[0] > applied:
-            runs = batch
+        late = applied is not None and span[0] <= applied
+        runs = self.staged_log(spark) if late else batch
+
+        def set_aside(verdicts: DataFrame) -> None:
+            nulls = runs.where(F.col("id").isNull()).select("run_id", F.lit("null_id").alias("reason"), *ACTIVITY_COLUMNS)
+            rejected = (
+                runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
+                .select("run_id", "reason", *ACTIVITY_COLUMNS)
+            )
+            self._write_epoch(nulls.unionByName(rejected), "quarantine", epoch)
+
+        if not late:
             keyed = runs.where(F.col("id").isNotNull())
             buckets = store.buckets_of(keyed) if store.is_bucketed() else None
             previous = None
             if self.needs_previous:
                 previous = store.read(buckets) if buckets is not None else store.read()
-            verdicts, published = merge_into_store(
-                store, keyed, "run_id", insert_null_ids=False, meta=new_meta, buckets=buckets
+            _, published = merge_into_store(
+                store, keyed, "run_id", insert_null_ids=False, meta=new_meta, buckets=buckets, before_publish=set_aside
             )
             if not published:
                 store.mark(new_meta)
         else:
             # A run older than one already applied: rebuild from the base table and every staged run.
             base = read_activities(spark, self.base_table)
-            runs = self.staged_log(spark)
-            previous = store.read()
+            previous = None
             final, verdicts = apply_runs(base, runs.where(F.col("id").isNotNull()), "run_id", insert_null_ids=False)
+            set_aside(verdicts)
             store.publish_full(final, new_meta, stats_from=base.select("id"))
-        nulls = runs.where(F.col("id").isNull()).select("run_id", F.lit("null_id").alias("reason"), *ACTIVITY_COLUMNS)
-        rejected = (
-            runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
-            .select("run_id", "reason", *ACTIVITY_COLUMNS)
-        )
-        self._write_epoch(nulls.unionByName(rejected), "quarantine", epoch)
         self.after_publish(spark, epoch, previous, runs, store)
 
     def after_publish(
-        self, spark: SparkSession, epoch: int, previous: DataFrame, runs: DataFrame, store: TableStore
+        self, spark: SparkSession, epoch: int, previous: DataFrame | None, runs: DataFrame, store: TableStore
     ) -> None:
         """Hook for jobs that keep results derived from the table current.
 
         `previous` holds (at least) the rows of the version before this batch
         that share buckets with the batch's ids; `runs` are the staged rows applied.
+        After a late run, which may change what any earlier run did, it is None.
         """
 
+    def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
+        """Hook called when an epoch whose version is already published comes again."""
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """run_id, reason and the rows that were not applied.
 

@@ -60,12 +60,12 @@ class WeeklyRefresh(StagedUpsert):
         return store.read()
 
     def after_publish(
-        self, spark: SparkSession, epoch: int, previous: DataFrame, runs: DataFrame, store: TableStore
+        self, spark: SparkSession, epoch: int, previous: DataFrame | None, runs: DataFrame, store: TableStore
     ) -> None:
         weekly_store = self.weekly_store(spark)
         table = store.read()
         athletes = self._athletes(spark)
-        if weekly_store.current() is None:
+        if weekly_store.current() is None or previous is None:
             result = weekly_by_athlete(table, athletes)
         else:
             ids = runs.where(F.col("id").isNotNull()).select("id").distinct()
@@ -78,3 +78,10 @@ class WeeklyRefresh(StagedUpsert):
             fresh = weekly_by_athlete(table.join(touched, "athlete_id", "left_semi"), athletes)
             result = old.join(touched, "athlete_id", "left_anti").unionByName(fresh)
         weekly_store.publish_full(result, {"epoch": epoch})
+
+    def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
+        """Catch up if the job stopped after publishing the table and before refreshing the weeks."""
+        weekly_store = self.weekly_store(spark)
+        done = (weekly_store.current() or {}).get("meta", {}).get("epoch", -1)
+        if done < epoch:
+            weekly_store.publish_full(weekly_by_athlete(store.read(), self._athletes(spark)), {"epoch": epoch})

@@ -95,6 +95,26 @@ def test_weekly_refresh_matches_recomputation(spark, odd_dir, tmp_path):
     assert_same_rows(handler.weekly(spark).collect(), want)
 
 
+class StopsBeforeRefresh(WeeklyRefresh):
+    def after_publish(self, *_):
+        raise RuntimeError("stopped")
+
+
+def test_weekly_refresh_catches_up_after_a_stop(spark, odd_dir, tmp_path):
+    """A job that stops between publishing the table and refreshing the weeks loses neither weeks nor quarantine."""
+    args = str(tmp_path / "job"), table_path(odd_dir, "activities"), table_path(odd_dir, "athletes")
+    staged = read_table(spark, odd_dir, "staged_activities")
+    middle = staged.agg({"run_id": "avg"}).first()[0]
+    handler = WeeklyRefresh(*args)
+    handler(staged.where(staged["run_id"] < middle), 0)
+    with pytest.raises(RuntimeError):
+        StopsBeforeRefresh(*args)(staged.where(staged["run_id"] >= middle), 1)
+    handler(staged.where(staged["run_id"] >= middle), 1)
+    want = weekly_by_athlete(handler.store(spark).read(), read_table(spark, odd_dir, "athletes")).collect()
+    assert_same_rows(handler.weekly(spark).collect(), want)
+    assert handler.quarantine(spark).where("reason = 'null_id'").count() == staged.where("id is null").count()
+
+
 def test_page_stream_equals_batch_sync(spark, odd_dir, tmp_path):
     pages = pq.read_table(table_path(odd_dir, "activity_pages"))
     order = list(range(pages.num_rows))
