@@ -31,16 +31,20 @@ def utc_on_or_after(df: DataFrame, lo: date) -> DataFrame:
     return df.where(F.col("start_date") >= utc_instant(lo))
 
 
+def near_dates(df: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Rows whose start may have a date in [lo, hi) in some zone."""
+    return df.where(
+        (F.col("start_date") >= utc_instant(lo - _ZONE_SLACK)) & (F.col("start_date") < utc_instant(hi + _ZONE_SLACK))
+    )
+
+
 def local_date_between(df: DataFrame, lo: date, hi: date, zone: Column | str) -> DataFrame:
     """Rows whose start, as wall-clock time in `zone`, has a date in [lo, hi).
 
     Null start dates are dropped. `zone` is a zone name or a per-row column.
     """
-    coarse = (F.col("start_date") >= utc_instant(lo - _ZONE_SLACK)) & (
-        F.col("start_date") < utc_instant(hi + _ZONE_SLACK)
-    )
     d = local_date("start_date", zone)
-    return df.where(coarse).where((d >= F.lit(lo)) & (d < F.lit(hi)))
+    return near_dates(df, lo, hi).where((d >= F.lit(lo)) & (d < F.lit(hi)))
 
 
 def year_start(as_of: date) -> date:

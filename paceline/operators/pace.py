@@ -16,13 +16,14 @@ Zero divisors give null for the affected figures only.
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.numbers import even_text, exact_ratio, goal_metres_left, up_text
-from paceline.operators.rollups import km
+from paceline.operators.rollups import calendar_day, km
 from paceline.settings import (
     DASHBOARD_YEAR_DAYS,
     DAYS_PER_MONTH,
@@ -70,6 +71,36 @@ def dashboard_pace(
     )
 
 
+def weekly_history(
+    runs: DataFrame, zone: Column | str, period: tuple[date, date], keys: Keys, year_days: int = DASHBOARD_YEAR_DAYS
+) -> DataFrame:
+    """keys, report_date, total_km, projection, daily_needed on every Monday of `period`.
+
+    A report counts the runs of its year up to the day before it. Years without
+    any run have no reports, weeks without runs do. `runs` carries goal_km.
+    """
+    day = calendar_day(zone)
+    owner = [*keys, "goal_km", "year"]
+    weeks = runs.groupBy(*keys, "goal_km", F.year(day).alias("year"), F.next_day(day, "Mon").alias("report_date")).agg(
+        F.sum("distance").alias("metres")
+    )
+    first = F.next_day(F.make_date(F.col("year") - 1, F.lit(12), F.lit(31)), "Mon")
+    last = F.make_date("year", F.lit(12), F.lit(31))
+    mondays = weeks.select(*owner).distinct().select(*owner, F.explode(F.sequence(first, last, F.expr("interval 7 days"))).alias("report_date"))
+    reports = mondays.join(weeks, [*owner, "report_date"], "left").where(
+        (F.col("report_date") >= F.lit(period[0])) & (F.col("report_date") < F.lit(period[1]))
+    )
+    total = km(F.sum("metres").over(Window.partitionBy(*owner).orderBy("report_date")))
+    elapsed = F.dayofyear("report_date")
+    return reports.withColumn("total_km", total).select(
+        *keys,
+        "report_date",
+        "total_km",
+        (F.col("total_km") * year_days / elapsed).alias("projection"),
+        F.try_divide(F.col("goal_km") - F.col("total_km"), (year_days - elapsed).cast("double")).alias("daily_needed"),
+    )
+
+
 def needed_per_run(
     totals: DataFrame,
     goal: Column | str | float = GOAL_KM,

@@ -7,8 +7,8 @@ own activities but have no profile row get both fallbacks.
 
 The profile table is one row per athlete. Attaching it to activities is a
 plain left join on athlete_id: Spark broadcasts it when its measured size is
-under the broadcast threshold and otherwise sort-merges, with adaptive skew
-splitting for the athlete that owns a large share of all rows.
+under the broadcast threshold and otherwise sort-merges. Callers reduce the activities of an
+athlete to sums first, so that one with a large share of all rows doesn't fill a task.
 """
 
 from __future__ import annotations

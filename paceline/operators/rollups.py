@@ -68,6 +68,12 @@ def weekly_distance(
     )
 
 
+def quarter_hours(runs: DataFrame, keys: Keys) -> DataFrame:
+    """keys, start_date, distance: exact sums per quarter hour of UTC, null if all are null."""
+    quarter = F.timestamp_seconds(F.unix_seconds("start_date") - F.pmod(F.unix_seconds("start_date"), F.lit(900)))
+    return runs.groupBy(*keys, quarter.alias("start_date")).agg(F.sum("distance").alias("distance"))
+
+
 def daily_metres(runs: DataFrame, zone: Column | str, keys: Keys = ()) -> DataFrame:
     """keys, year, day_of_year, metres: exact daily sums per calendar day."""
     day = calendar_day(zone)

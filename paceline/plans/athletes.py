@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.calendar import elapsed_days, remaining_days
 from paceline.operators import pace, rollups
-from paceline.operators.filters import local_date_between, utc_on_or_after, year_start
+from paceline.operators.filters import local_date_between, near_dates, utc_on_or_after, year_start
 from paceline.operators.profiles import athlete_goals, with_profile
 from paceline.plans.common import activities, athletes, runs
 from paceline.settings import AS_OF, HALF_YEAR, HISTORY, UTC_HISTORY_START
@@ -24,8 +24,14 @@ KEY = ["athlete_id"]
 
 
 def local_runs(spark: SparkSession, data_dir: str, period: tuple[date, date]) -> DataFrame:
-    """Runs with their owner's zone and goal, kept when the local date is in `period`."""
-    rows = with_profile(runs(spark, data_dir), athletes(spark, data_dir))
+    """Distance per athlete and quarter hour, with the owner's zone and goal, where the local date is in `period`.
+
+    Zones differ from UTC by whole quarter hours, so each one lies within a
+    local day. Summing first leaves an athlete with many runs no more rows to
+    join and group than the period has quarter hours.
+    """
+    quarters = rollups.quarter_hours(near_dates(runs(spark, data_dir), *period), KEY)
+    rows = with_profile(quarters, athletes(spark, data_dir))
     return local_date_between(rows, period[0], period[1], F.col("zone"))
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import forecast, trends
+from paceline.operators import forecast, pace, trends
 from paceline.session import work_root
 from paceline.operators.profiles import athlete_goals
 from paceline.plans.athletes import half_year_totals, local_runs
@@ -79,3 +79,9 @@ def year_end_forecast_error(spark: SparkSession, data_dir: str, prior_years: flo
     progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY).checkpoint()
     naive = 365.0 / day
     return forecast.forecast_error(progress, (HISTORY[0].year, year - 2), year - 1, KEY, naive, prior_years)
+
+
+def goal_pace_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's total, projection and daily need as the dashboard would have shown them every Monday."""
+    rows = local_runs(spark, data_dir, HISTORY)
+    return pace.weekly_history(rows, F.col("zone"), HISTORY, KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.calendar import utc_date, year_of
-from paceline.operators import quality
+from paceline.operators import outings, quality
 from paceline.operators.rollups import km
 from paceline.operators.trends import local_and_utc_years
 from paceline.plans.common import activities, athletes, runs
@@ -41,3 +41,8 @@ def distance_by_activity_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_local_vs_utc(spark: SparkSession, data_dir: str, zone: str = DASHBOARD_ZONE) -> DataFrame:
     """Per athlete and year, km by Pacific calendar against km by UTC calendar."""
     return local_and_utc_years(runs(spark, data_dir), zone, ["athlete_id"])
+
+
+def double_recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outings recorded more than once, with the distance they add beyond their longest recording."""
+    return outings.repeated_outings(runs(spark, data_dir))

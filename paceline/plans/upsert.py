@@ -10,15 +10,21 @@ the current version as it was.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.operators import feed
 from paceline.operators import merge as merge_ops
 from paceline.operators.replay import merge_into_store
-from paceline.schema import ACTIVITY_COLUMNS
+from paceline.functions.calendar import local_date
+from paceline.operators import repair
+from paceline.operators.rollups import km
+from paceline.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
 from paceline.session import job_dir
+from paceline.settings import DASHBOARD_YEAR_DAYS, DASHBOARD_ZONE, FROZEN_DAYS_ELAPSED, HALF_YEAR, RUN_TYPE
 from paceline.sources.table_store import TableStore
 from paceline.sources.tables import ensure_activity_table, read_table, table_path
 
@@ -83,6 +89,13 @@ def latest_staged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_ops.latest_versions(read_table(spark, data_dir, "staged_activities"))
 
 
+def _stage(batches: DataFrame, store: TableStore) -> DataFrame:
+    """Write typed batches beside the table's versions, in a new folder, and read them back."""
+    path = f"{store.root}/staged/{uuid.uuid4().hex}"
+    batches.write.parquet(path)
+    return batches.sparkSession.read.schema(batches.schema).parquet(path)
+
+
 def sync_once(
     spark: SparkSession, data_dir: str, run_id: int | None = None, store_root: str | None = None
 ) -> tuple[DataFrame, dict]:
@@ -91,13 +104,25 @@ def sync_once(
     The run is checked (arguments, feed completeness, every value typed)
     before anything is merged, and its in-window or null-start records are
     merged by id. A failed check or a repeated id that exists in the table
-    leaves the table unchanged.
+    leaves the table unchanged. The typed batch is staged before the merge, and
+    the outcome is recorded beside the table's versions, failures included.
     """
     runs = read_table(spark, data_dir, "sync_runs")
     if run_id is None:
         run_id = runs.agg(F.min("run_id")).first()[0]
     store = _store(spark, data_dir, store_root, "sync")
     this_run = F.col("run_id") == F.lit(run_id)
+
+    def record() -> None:
+        row = [(run_id, outcome["status"], outcome["records"], outcome["in_window"])]
+        rows = spark.createDataFrame(row, "run_id bigint, status string, records bigint, in_window bigint")
+        rows.write.mode("append").parquet(f"{store.root}/outcomes")
+
+    def record_verdict(verdicts: DataFrame) -> None:
+        if not verdicts.where(~F.col("ok")).isEmpty():
+            outcome["status"] = "repeated_id_in_table"
+        record()
+
     pages = read_table(spark, data_dir, "activity_pages").where(this_run)
     ev = feed.RunEvaluation(pages, runs.where(this_run), persist=True)
     report = ev.outcomes.first()
@@ -106,12 +131,12 @@ def sync_once(
     try:
         if outcome["status"] != "ok":
             log.warning("sync run %s failed: %s", run_id, outcome["status"])
+            record()
             return store.read(), outcome
-        batch = ev.batches.drop("page_no", "position")
+        batch = _stage(ev.batches.drop("page_no", "position"), store)
         meta = {"sync_run": run_id, "outcome": outcome}
-        verdicts, published = merge_into_store(store, batch, "run_id", insert_null_ids=True, meta=meta)
-        if not published and not batch.isEmpty():
-            outcome["status"] = "repeated_id_in_table"
+        merge_into_store(store, batch, "run_id", insert_null_ids=True, meta=meta, before_publish=record_verdict)
+        if outcome["status"] != "ok":
             log.warning("sync run %s failed: a repeated id already exists in the table", run_id)
         return store.read(), outcome
     finally:
@@ -129,8 +154,8 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
     """Apply every sync run in run order, skipping failed runs; return the final table.
 
     The published version records the last run applied, so calling again with
-    the same `store_root` resumes after it and applies no run twice. Each
-    run's outcome is written beside the table versions.
+    the same `store_root` resumes after it and applies no run twice. The typed
+    batches and each run's outcome are written beside the table versions.
     """
     store = _store(spark, data_dir, store_root, "replay")
     done = (store.current() or {}).get("meta", {}).get("last_run")
@@ -144,7 +169,7 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
         return store.read()
     ev = feed.RunEvaluation(pages, runs, persist=True)
     outcomes = ev.outcomes
-    batches = ev.batches.drop("page_no", "position")
+    batches = _stage(ev.batches.drop("page_no", "position"), store)
 
     def record(verdicts: DataFrame) -> None:
         recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
@@ -163,3 +188,28 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
         store.mark({"last_run": last})
     ev.release()
     return store.read()
+
+
+def sync_and_report(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Apply every sync run, then compare each athlete's half-year km before and after, with the projection."""
+    before = read_table(spark, data_dir, "activities").withColumn("_after", F.lit(False))
+    after = replay_sync_runs(spark, data_dir, store_root).withColumn("_after", F.lit(True))
+    day = local_date("start_date", DASHBOARD_ZONE)
+    counts = (F.col("activity_type") == RUN_TYPE) & (day >= F.lit(HALF_YEAR[0])) & (day < F.lit(HALF_YEAR[1]))
+    metres = F.when(counts, F.col("distance"))
+    sums = before.unionByName(after).groupBy("athlete_id").agg(
+        km(F.sum(F.when(~F.col("_after"), metres))).alias("km_before"),
+        km(F.sum(F.when(F.col("_after"), metres))).alias("km_after"),
+        F.max("_after").alias("_stays"),
+    )
+    projection = F.col("km_after") * DASHBOARD_YEAR_DAYS / FROZEN_DAYS_ELAPSED
+    return sums.where("_stays").select("athlete_id", "km_before", "km_after", projection.alias("projection"))
+
+
+def repair_activity_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publish the table without repeated rows and ids as a new version; return it with `unresolved` marks."""
+    schema = T.StructType([*ACTIVITY_SCHEMA.fields, T.StructField("unresolved", T.BooleanType())])
+    store = TableStore(spark, store_root or job_dir(spark, "repair"), schema=schema)
+    table = read_table(spark, data_dir, "activities")
+    store.publish_full(repair.repaired(table, read_table(spark, data_dir, "staged_activities")), stats_from=table.select("id"))
+    return store.read()

@@ -12,9 +12,10 @@ id share a bucket, so a keyed merge only has to read and rewrite the buckets
 its batch ids fall in; every other bucket's folder is carried over into the
 new version unchanged. Rows with a null id never match anything; they are
 appended as a new folder, and the null folders are compacted into one when
-they grow numerous. The width is chosen when the table is created so that a
-bucket holds about `rows_per_bucket` rows; ids that arrive later outside the
-original range simply form new buckets.
+they grow numerous. The width is chosen when the table is created, from the
+range of the middle nine tenths of the ids, so that a bucket there holds about
+`rows_per_bucket` rows and a few far-off ids don't matter; ids outside that
+range simply form further buckets.
 
 Layout under `root`:
     _versions/v000001/          one JSON row per published version
@@ -181,7 +182,9 @@ class TableStore:
         if self.key is None:
             rows.write.mode("errorifexists").parquet(folder)
             return [folder]
-        rows.withColumn(BUCKET, self.bucket(width)).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        # rows of a bucket meet in few tasks, so it gets few files; Spark splits large ones by size
+        rows = rows.withColumn(BUCKET, self.bucket(width)).hint("rebalance", BUCKET)
+        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
         # The bucket folders written, from partition discovery on the new folder (file metadata only).
         try:
             present = [r[BUCKET] for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()]
@@ -208,7 +211,7 @@ class TableStore:
     def publish_full(self, table: DataFrame, meta: dict | None = None, stats_from: DataFrame | None = None) -> int:
         """Write `table` whole as the next version, then make it current.
 
-        The bucket width comes from the key range and row count of
+        The bucket width comes from the key quantiles and row count of
         `stats_from` (default `table`); pass a cheaper frame of the same keys,
         such as the previous version, to avoid evaluating `table` twice.
         """
@@ -216,10 +219,9 @@ class TableStore:
         width = None
         if self.key is not None:
             source = table if stats_from is None else stats_from
-            stats = source.agg(F.count(F.lit(1)).alias("n"), F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
-            buckets = max(1, math.ceil(stats["n"] / self.rows_per_bucket))
-            span = 1 if stats["lo"] is None else stats["hi"] - stats["lo"] + 1
-            width = max(1, math.ceil(span / buckets))
+            stats = source.agg(F.count(self.key).alias("n"), F.percentile_approx(self.key, [0.05, 0.95]).alias("ends")).first()
+            low, high = stats["ends"] or (0, 0)
+            width = math.ceil((high - low + 1) / 0.9 / max(1, math.ceil(stats["n"] / self.rows_per_bucket)))
         paths = self._write(table, f"{self.root}/v{version:06d}", width)
         self._append_log(version, width, paths, meta or {})
         return version

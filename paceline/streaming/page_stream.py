@@ -5,11 +5,11 @@ micro-batch is appended to a page log (one folder per epoch, overwritten if
 the epoch is replayed); then only the runs it touched are re-evaluated over
 their whole logged feed with the batch rules (arguments, page walk, typing,
 window). A run is emitted once its feed is complete and every check passes;
-a run still missing a page is left pending, since the page may yet land.
-A run that fails for good is quarantined with its reason. If a late page
-turns an emitted run into a failure (a conflicting copy of one of its
-pages), the run is retracted. Emitted and retracted runs are remembered in
-the job root, so a restart from the checkpoint emits no run twice.
+any other is quarantined with its reason, and leaves the quarantine if a page
+that lands later completes it. If a late page turns an emitted run into a
+failure (a conflicting copy of one of its pages), its rows are no longer part
+of the result. Verdicts are remembered in the job root, so a restart from the
+checkpoint emits no run twice.
 
 The page log is partitioned by run bucket (`run_id div RUN_BUCKET_WIDTH`).
 Run ids are issued in sequence, so the runs a micro-batch touches fall in a
@@ -78,32 +78,25 @@ class PageIngest:
         outcomes, batches = feed.evaluate_runs(pages, runs)
         decided = self._read(spark, "decided", _RUNS_SCHEMA, before_epoch=epoch)
         emitted_before = decided.where(F.col("reason") == "ok").select("run_id")
-        retracted_before = decided.where(F.col("reason") == "retracted").select("run_id")
-        final_fail = ~F.col("status").isin("ok", feed.MISSING_PAGE)
         fresh_ok = outcomes.where(F.col("status") == "ok").join(emitted_before, "run_id", "left_anti")
-        retract = (
-            outcomes.where(final_fail).join(emitted_before, "run_id", "left_semi").join(retracted_before, "run_id", "left_anti")
-        )
-        failed = outcomes.where(final_fail).join(emitted_before, "run_id", "left_anti")
+        failed = outcomes.where(F.col("status") != "ok")
         not_in_runs = touched.join(runs, "run_id", "left_anti").select("run_id", F.lit("unknown_run").alias("reason"))
         self._write(batches.join(fresh_ok.select("run_id"), "run_id", "left_semi"), "emitted", epoch)
         verdicts = (
             fresh_ok.select("run_id", F.lit("ok").alias("reason"))
-            .unionByName(retract.select("run_id", F.lit("retracted").alias("reason")))
             .unionByName(failed.select("run_id", F.col("status").alias("reason")))
             .unionByName(not_in_runs)
         )
         self._write(verdicts, "decided", epoch)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """Rows of every emitted run that was not retracted."""
-        decided = self._read(spark, "decided", _RUNS_SCHEMA)
-        retracted = decided.where(F.col("reason") == "retracted").select("run_id")
+        """Rows of every emitted run that no later page has turned into a failure."""
+        failed = self.quarantine(spark).select("run_id")
         emitted = self._read(spark, "emitted", EMITTED_SCHEMA + ", epoch bigint")
-        return emitted.join(retracted, "run_id", "left_anti").select(*[c.split()[0] for c in EMITTED_SCHEMA.split(", ")])
+        return emitted.join(failed, "run_id", "left_anti").select(*[c.split()[0] for c in EMITTED_SCHEMA.split(", ")])
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """run_id, reason for runs that failed for good (latest verdict per run)."""
+        """run_id, reason for runs that fail or still miss a page (latest verdict per run)."""
         decided = self._read(spark, "decided", _RUNS_SCHEMA)
         latest = decided.groupBy("run_id").agg(F.max_by("reason", "epoch").alias("reason"))
         return latest.where(F.col("reason") != "ok")

@@ -82,7 +82,9 @@ class StagedUpsert:
                 runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
                 .select("run_id", "reason", *ACTIVITY_COLUMNS)
             )
-            self._write_epoch(nulls.unionByName(rejected), "quarantine", epoch)
+            # a row without a reason says that the run was looked at again
+            seen = runs.select("run_id").distinct()
+            self._write_epoch(nulls.unionByName(rejected).unionByName(seen, allowMissingColumns=True), "quarantine", epoch)
 
         if not late:
             keyed = runs.where(F.col("id").isNotNull())
@@ -133,7 +135,8 @@ class StagedUpsert:
         except AnalysisException:
             return spark.createDataFrame([], schema).drop("epoch")
         latest = F.max("epoch").over(Window.partitionBy("run_id"))
-        return rows.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest")).drop("epoch", "_latest")
+        current = rows.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest"))
+        return current.where(F.col("reason").isNotNull()).drop("epoch", "_latest")
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
