@@ -79,6 +79,11 @@ def elapsed_days(as_of: date) -> int:
     return (as_of - date(as_of.year, 1, 1)).days
 
 
+def day_number(as_of: date) -> int:
+    """Day of the year of `as_of`, 1 on 1 January."""
+    return elapsed_days(as_of) + 1
+
+
 def remaining_days(as_of: date) -> int:
     """Days from `as_of` to 31 December, plus one: today counts as remaining."""
     return (date(as_of.year, 12, 31) - as_of).days + 1

@@ -37,13 +37,18 @@ def batch_id_counts(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def target_ids(target: DataFrame) -> DataFrame:
-    return target.where(F.col("id").isNotNull()).select("id")
+def ids_in_table(target: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct non-null ids of `ids` that the table holds.
+
+    The table is the streamed side: where `ids` are few, they are sent to its
+    scan and no column of the table is shuffled.
+    """
+    return target.select("id").join(ids.select("id").distinct(), "id", "left_semi").distinct()
 
 
 def conflicting_ids(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch ids that repeat in the batch and exist in the target."""
-    return batch_id_counts(batch).where(F.col("copies") > 1).join(target_ids(target), "id", "left_semi")
+    return ids_in_table(target, batch_id_counts(batch).where(F.col("copies") > 1))
 
 
 def has_conflict(target: DataFrame, batch: DataFrame) -> bool:
@@ -67,7 +72,7 @@ def merge_actions(target: DataFrame, batch: DataFrame) -> DataFrame:
         *[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
     )
     keep_null = t.where(F.col("id").isNull()).select(F.lit("keep").alias("action"), *ACTIVITY_COLUMNS)
-    inserts = b.join(target_ids(t), "id", "left_anti").select(F.lit("insert").alias("action"), *ACTIVITY_COLUMNS)
+    inserts = b.join(ids_in_table(t, b), "id", "left_anti").select(F.lit("insert").alias("action"), *ACTIVITY_COLUMNS)
     return upd_keep.unionByName(keep_null).unionByName(inserts)
 
 

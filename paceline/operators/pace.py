@@ -2,7 +2,7 @@
 
 Two conventions exist side by side and both are kept:
 
-* dashboard: local half-year total T, a frozen elapsed-day count e (182) in a
+* dashboard: local year-to-date total T, the day of the year e (182 on 1 July) in a
   fixed 365-day year, r = 365 - e; figures rounded half to even with two
   decimals;
 * calendar: UTC year-to-date total, e = days since 1 January (0-based),
@@ -153,7 +153,11 @@ def progress_report(
     year_days: int = DASHBOARD_YEAR_DAYS,
     runs_per_week: Sequence[int] = RUNS_PER_WEEK,
 ) -> DataFrame:
-    """keys, report: the dashboard's nine-line text, half-even, null when T is null."""
+    """keys, report: the dashboard's nine-line text, half-even, null when T is null.
+
+    On the last day (`elapsed` equal to `year_days`) nothing is left to divide
+    by, so the lines on what is still needed are left out.
+    """
     m = F.col("metres")
     left = goal_metres_left(_goal(goal), m)
     r = year_days - elapsed

@@ -28,7 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.merge import VALUE_COLUMNS, target_ids
+from paceline.operators.merge import VALUE_COLUMNS, ids_in_table
 from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import work_root
 
@@ -67,8 +67,8 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id")
     ids_x = rep.select("x").distinct()
     occ = per.join(ids_x, per["id"] == ids_x["x"]).select(F.col("run").alias("j"), "x").persist()
     in_table = (
-        ids_x.join(target_ids(target).withColumnRenamed("id", "x"), "x", "left_semi")
-        .select("x", F.lit(True).alias("_in_table"))
+        ids_in_table(target, ids_x.withColumnRenamed("x", "id"))
+        .select(F.col("id").alias("x"), F.lit(True).alias("_in_table"))
         .persist()
     )
     first = occ.groupBy("x").agg(F.min("j").alias("_first"))
@@ -149,7 +149,7 @@ def apply_runs(
         .select("id", *[F.when(hit, F.col(f"_v.{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS])
     )
     kept_null = t.where(F.col("id").isNull())
-    new_ids = per_id.join(target_ids(t), "id", "left_anti")
+    new_ids = per_id.join(ids_in_table(t, per_id), "id", "left_anti")
     later = F.col("_last") != F.col("_first")
     inserted = (
         nn.join(new_ids, "id")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.calendar import elapsed_days, remaining_days
+from paceline.functions.calendar import day_number, elapsed_days, remaining_days
 from paceline.operators import pace, rollups
 from paceline.operators.filters import local_date_between, near_dates, utc_on_or_after, year_start
 from paceline.operators.profiles import athlete_goals, with_profile
@@ -63,9 +63,9 @@ def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
     return athlete_goals(activities(spark, data_dir), athletes(spark, data_dir))
 
 
-def half_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """athlete_id, goal_km, metres: local half-year run totals for every athlete."""
-    sums = rollups.total_metres(local_runs(spark, data_dir, HALF_YEAR), KEY)
+def local_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """athlete_id, goal_km, metres: every athlete's runs of the local year before `as_of`."""
+    sums = rollups.total_metres(local_runs(spark, data_dir, (year_start(as_of), as_of)), KEY)
     return _everyone(spark, data_dir).join(sums, "athlete_id", "left")
 
 
@@ -75,9 +75,9 @@ def ytd_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
     return _everyone(spark, data_dir).join(sums, "athlete_id", "left")
 
 
-def period_total_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's local half-year km, null without runs."""
-    return half_year_totals(spark, data_dir).select(
+def period_total_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each athlete's km of the local year before `as_of`, null without runs."""
+    return local_totals(spark, data_dir, as_of).select(
         "athlete_id", rollups.km(F.col("metres")).alias("current_year_distance")
     )
 
@@ -92,14 +92,14 @@ def year_to_date_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS
     )
 
 
-def goal_pace_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_pace_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Dashboard pace per athlete against their own goal."""
-    return pace.dashboard_pace(half_year_totals(spark, data_dir), "goal_km", KEY).drop("weeks_left", "months_left")
+    return pace.dashboard_pace(local_totals(spark, data_dir, as_of), "goal_km", KEY, day_number(as_of)).drop("weeks_left", "months_left")
 
 
-def needed_per_run_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+def needed_per_run_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Distance needed per run at 7, 6, 5, 4 runs a week, per athlete."""
-    return pace.needed_per_run(half_year_totals(spark, data_dir), "goal_km", KEY)
+    return pace.needed_per_run(local_totals(spark, data_dir, as_of), "goal_km", KEY, day_number(as_of))
 
 
 def calendar_pace_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -108,9 +108,9 @@ def calendar_pace_by_athlete(spark: SparkSession, data_dir: str, as_of: date = A
     return out.drop("day_of_year", "days_remaining", "weeks_remaining", "months_remaining")
 
 
-def progress_report_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_report_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The nine-line progress text per athlete, own zone and goal."""
-    return pace.progress_report(half_year_totals(spark, data_dir), "goal_km", KEY)
+    return pace.progress_report(local_totals(spark, data_dir, as_of), "goal_km", KEY, day_number(as_of))
 
 
 def status_text_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -118,9 +118,9 @@ def status_text_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_
     return pace.status_text(ytd_totals(spark, data_dir, as_of), elapsed_days(as_of), remaining_days(as_of), "goal_km", KEY)
 
 
-def goal_on_track_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_on_track_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """On/off track for the yearly goal from the dashboard projection."""
-    return pace.on_track(half_year_totals(spark, data_dir), "goal_km", KEY)
+    return pace.on_track(local_totals(spark, data_dir, as_of), "goal_km", KEY, day_number(as_of))
 
 
 def weekly_distance_utc_by_athlete(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paceline.operators import forecast, pace, trends
 from paceline.session import work_root
 from paceline.operators.profiles import athlete_goals
-from paceline.plans.athletes import half_year_totals, local_runs
+from paceline.plans.athletes import local_totals, local_runs
 from paceline.plans.common import activities, athletes, runs
 from paceline.operators.rollups import km
 from paceline.settings import HALF_YEAR, HISTORY
@@ -44,7 +44,7 @@ def weekly_active_athletes_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def ytd_distance_percentiles(spark: SparkSession, data_dir: str, percentiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of athletes' half-year km."""
-    totals = half_year_totals(spark, data_dir).select("athlete_id", km(F.col("metres")).alias("distance_km"))
+    totals = local_totals(spark, data_dir).select("athlete_id", km(F.col("metres")).alias("distance_km"))
     return trends.total_percentiles(totals, "distance_km", percentiles)
 
 
@@ -59,10 +59,10 @@ def year_end_forecast(spark: SparkSession, data_dir: str, prior_years: float | N
     progress = forecast.year_progress(local_runs(spark, data_dir, HISTORY), F.col("zone"), day, KEY)
     everyone = athlete_goals(activities(spark, data_dir), athletes(spark, data_dir))
     train = (HISTORY[0].year, year - 1)
+    work_root(spark)
+    # One row per athlete and year: small next to the activities, and used several times.
+    progress = progress.checkpoint()
     if prior_years is None:
-        work_root(spark)
-        # One row per athlete and year: small next to the activities, and used twice.
-        progress = progress.checkpoint()
         prior_years = forecast.choose_prior(progress, train[0], train[1], KEY)
     return forecast.forecast(progress, everyone, train, year, KEY, prior_years)
 

@@ -27,7 +27,7 @@ AS_OF = date(2025, 7, 1)
 # Yearly goal in km, used when an athlete has none.
 GOAL_KM = 2000
 
-# Dashboard pace constants: the frozen day count, its fixed year length,
+# Dashboard pace constants: the day of the year of AS_OF, its fixed year length,
 # days per month and the runs-per-week plans it reports.
 FROZEN_DAYS_ELAPSED = 182
 DASHBOARD_YEAR_DAYS = 365

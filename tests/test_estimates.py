@@ -52,7 +52,7 @@ def test_percentiles_hit_the_nearest_rank(spark, data_root, folder):
 def test_forecast_is_no_worse_than_a_fixed_ratio_on_a_held_out_year(spark, data_root, folder):
     row = history.year_end_forecast_error(spark, f"{data_root}/{folder}").first()
     assert row["athlete_years"] > 0
-    assert row["model_mae"] <= row["naive_mae"] * 1.05
+    assert row["model_mae"] <= row["naive_mae"]
 
 
 def test_forecast_covers_every_athlete(spark, data_root):

@@ -150,6 +150,18 @@ def test_goal_passed_gives_negative_needs(spark, golden):
     assert "-0.19 KM (183 days left)" in report
 
 
+def test_pace_on_other_dates(spark, golden):
+    """1 January, the last day of a year, and day 366, which is past the fixed 365-day year."""
+    assert dashboard.progress_report(spark, golden, as_of=date(2025, 1, 1)).collect() == [(None,)]
+    last = dashboard.goal_pace(spark, golden, as_of=date(2025, 12, 31)).first()
+    assert (last["total_km"], last["projection"], last["daily_needed"]) == (pytest.approx(51.105), pytest.approx(51.105), None)
+    report = dashboard.progress_report(spark, golden, as_of=date(2025, 12, 31)).first()["report"]
+    assert report.strip().split("\n") == ["Current year KMs: 51.10 KM", "Current end of year KM pace: 51.10 KM"]
+    leap = athletes.goal_pace_by_athlete(spark, golden, as_of=date(2024, 12, 31)).first()
+    assert (leap["total_km"], leap["daily_needed"]) == (10.0, -1990.0)
+    assert leap["projection"] == pytest.approx(10 * 365 / 366)
+
+
 def test_empty_table(spark, tmp_path):
     folder = str(tmp_path)
     write_activities(spark, folder, [])

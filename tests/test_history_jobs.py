@@ -78,7 +78,7 @@ def test_pace_history(spark):
 
 def test_pace_history_ends_at_the_yearly_total(spark, odd):
     last = history.goal_pace_history(spark, odd).where("report_date = '2025-06-30'").select("athlete_id", "total_km")
-    half_year = history.half_year_totals(spark, odd).where("metres is not null").select("athlete_id", (F.col("metres") / 1000).cast("double").alias("km"))
+    half_year = history.local_totals(spark, odd).where("metres is not null").select("athlete_id", (F.col("metres") / 1000).cast("double").alias("km"))
     # 30 June itself is a report day and counts from the next one on
     assert last.join(half_year, "athlete_id").where("total_km > km + 1e-9").isEmpty()
     assert last.count() >= half_year.count()

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from paceline.operators import merge
 from paceline.plans import adhoc, athletes, dashboard, history, quality, rows, sync, upsert
 
 
@@ -53,3 +54,12 @@ def test_no_python_evaluation(spark, sf001, job):
     plan = formatted(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in plan
+
+
+def test_a_small_batch_looks_its_ids_up_without_shuffling_the_table(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/activities.parquet")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merge.ids_in_table(table, spark.range(100)).explain()
+    join, scan = out.getvalue().index("BroadcastHashJoin"), out.getvalue().index("FileScan")
+    assert join < scan and "Exchange" not in out.getvalue()[join:scan]
