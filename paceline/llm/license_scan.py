@@ -9,10 +9,12 @@ over the mentions inside it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -54,6 +56,31 @@ def _keywords() -> frozenset[bytes]:
     return frozenset(rule.keyword for rule in rules())
 
 
+def _stretches(found: list[tuple[int, int, Rule]]) -> Iterator[list[tuple[int, int, Rule]]]:
+    """Matches in groups that overlap, directly or through others; so a long text with many takes no longer per match."""
+    stretch: list[tuple[int, int, Rule]] = []
+    reach = 0
+    for match in sorted(found, key=lambda f: f[:2]):
+        if stretch and match[0] >= reach:
+            yield stretch
+            stretch = []
+        stretch.append(match)
+        reach = max(reach, match[1])
+    if stretch:
+        yield stretch
+
+
+def _standing(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """The matches left after those inside a stronger or a longer one are taken away."""
+    stands: list[tuple[int, int, Rule]] = []
+    # full names and grants before mentions, then by the order of the rules
+    for start, end, rule in sorted(found, key=lambda f: (f[2].mention, f[2].order, f[0])):
+        if not any(a <= start and end <= b for a, b, _ in stands):
+            stands = [s for s in stands if not (start <= s[0] and s[1] <= end and s[2].label == rule.label)]
+            stands.append((start, end, rule))
+    return stands
+
+
 def scan(text: str | None) -> tuple[int, list[tuple[int, int, str]], list[tuple[int, int, str]], float]:
     """Number of words, places of the fixed phrases, matches of the rules that stand, and score.
 
@@ -63,27 +90,22 @@ def scan(text: str | None) -> tuple[int, list[tuple[int, int, str]], list[tuple[
     words = [w for w in words if w]
     line = b" " + b" ".join(words) + b" "
 
-    def place(start: int, end: int, label: str) -> tuple[int, int, str]:
-        first = line.count(b" ", 0, start) - 1
-        return first, first + line.count(b" ", start, end), label
-
     phrases = []
     for phrase, label in PHRASES.items():
         at = line.find(sought := f" {phrase} ".encode())
         while at >= 0:
-            phrases.append(place(at + 1, at + len(sought) - 1, label))
+            phrases.append((at + 1, at + len(sought) - 1, label))
             at = line.find(sought, at + 1)
 
     present = {k for k in _keywords() if k in line}
     found = [(m.start(), m.end(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(line)] if present else []
-    stands: list[tuple[int, int, Rule]] = []
-    # full names and grants before mentions, then by the order of the rules
-    for start, end, rule in sorted(found, key=lambda f: (f[2].mention, f[2].order, f[0])):
-        if not any(a <= start and end <= b for a, b, _ in stands):
-            stands = [s for s in stands if not (start <= s[0] and s[1] <= end and s[2].label == rule.label)]
-            stands.append((start, end, rule))
+    stands = [match for stretch in _stretches(found) for match in _standing(stretch)]
     sure = bool(phrases) or any(not rule.mention for _, _, rule in stands)
-    return len(words), sorted(phrases), sorted(place(a, b, r.label) for a, b, r in stands), 1.0 if sure else 0.5 if stands else 0.0
+
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32) if phrases or stands else []
+    word = lambda at: bisect_left(spaces, at) - 1
+    places = lambda spans: sorted((word(start), word(end), label) for start, end, label in spans)
+    return len(words), places(phrases), places((a, b, r.label) for a, b, r in stands), 1.0 if sure else 0.5 if stands else 0.0
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

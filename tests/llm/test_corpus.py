@@ -124,6 +124,12 @@ def test_license_rules(text, labels, phrases):
     assert (score > 0) == bool(labels)
 
 
+def test_a_long_text_with_many_licenses():
+    words, fixed, matches, _ = license_scan.scan("Released under the MIT license. " * 30_000)
+    assert words == 150_000 and len(fixed) == 30_000 and fixed[-1] == (149_996, 149_999, "mit")
+    assert len(matches) == 30_000 and {m[2] for m in matches} == {"mit"}
+
+
 def test_license_scan_keeps_every_row(documents):
     assert license_scan.scan_licenses(documents).count() == documents.count()
     assert len(license_scan.rules()) > 150
@@ -202,7 +208,9 @@ def test_empty_tables(spark, documents):
 
 
 def test_pipeline_stages_keep_the_columns(spark, sf001, documents):
-    for docs in (documents, documents.where("false")):
+    named = documents.withColumn("score", F.lit("own")).withColumn("language", F.lit("own"))
+    for docs in (named, named.where("false")):
         for _, stage in corpus_pipeline.STAGES[:-1]:
-            assert stage(spark, docs, sf001).columns == docs.columns
-            stage(spark, docs, sf001).count()
+            kept = stage(spark, docs, sf001)
+            assert kept.columns == docs.columns
+            assert kept.where("score != 'own' or language != 'own'").isEmpty()
