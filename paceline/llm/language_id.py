@@ -2,7 +2,9 @@
 
 A language is a probability for each piece of a fixed public vocabulary. The
 probability of a word is the sum over every way to write it as pieces, which a
-forward pass over its bytes computes; a text is the product of its words.
+forward pass over its bytes computes; a text is the product of its words. Any
+word may be a quotation from another language, so a passage in one doesn't outweigh
+the text around it.
 Piece probabilities are fitted by expectation-maximisation on word counts.
 """
 
@@ -21,6 +23,8 @@ from paceline.llm.words import LETTERS, hash_words, mix, power_tables, text_byte
 LONGEST_PIECE = 8
 LONGEST_WORD = 24
 _CHUNK = 40_000
+#: The chance that a word is quoted from any of the languages.
+_QUOTED = 0.05
 
 
 @dataclass(frozen=True)
@@ -153,6 +157,8 @@ def language_of(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
         c = slice(at, at + _CHUNK)
         lattice = _Lattice(model.pieces, folded, begin[c], length[c])
         np.add.at(logs, word[c], np.log(np.maximum(lattice.words(lattice.forward(model.chances)), 1e-300)))
+    chance = np.exp(logs - logs.max(axis=1, keepdims=True))
+    logs = np.log((1 - _QUOTED) * chance + _QUOTED * chance.mean(axis=1, keepdims=True))
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     total = np.column_stack([np.bincount(owner, column[which], minlength=len(first) - 1) for column in logs.T])
     chance = np.exp(total - total.max(axis=1, keepdims=True))

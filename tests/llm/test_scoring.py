@@ -80,6 +80,8 @@ def test_odd_texts_get_defined_languages(spark):
     names = [r["language"]["name"] for r in rows]
     assert names[:4] == ["und"] * 4 and names[5] == "und" and names[-2:] == ["en", "de"]
     assert all(0 <= r["language"]["score"] <= 1 for r in rows)
+    quoting = spark.createDataFrame([("the and " * 6 + "undderundder " * 8,)], "text string")
+    assert language_id.with_language(quoting, model).first()["language"]["name"] == "en"
     none = language_id.train(model.pieces, words.slice(0, 0))
     assert {r["language"]["name"] for r in language_id.with_language(documents, none).collect()} == {"und"}
 
