@@ -7,7 +7,9 @@ then gives its documents in a seeded order, over again for every epoch, up to
 its budget.
 
 Everything is built from DataFrame operations. The tables of nodes and leaves
-have a row per source at most; texts are never shuffled.
+have a row per source at most. They are written before documents are joined to
+them, so Spark knows their size: it sends small ones to all tasks, and only
+shuffles documents by leaf if there are too many sources for that.
 """
 
 from __future__ import annotations
@@ -40,14 +42,14 @@ def allocate(leaves: DataFrame, levels: list[str], weights: list[dict[str, float
     for depth, level in enumerate(levels):
         parents, path = levels[:depth], levels[: depth + 1]
         children = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", _weight(F.col(level), weights[depth]))
-        children = children.where("weight > 0").join(F.broadcast(nodes), parents) if parents else children.where("weight > 0").withColumn("budget", F.lit(float(budget)))
+        children = children.where("weight > 0").join(nodes, parents) if parents else children.where("weight > 0").withColumn("budget", F.lit(float(budget)))
         order = Window.partitionBy(*parents).orderBy(F.col("capacity") / F.col("weight"), level)
         dry = F.coalesce(F.sum("capacity").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         left = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
         rates = children.withColumn("rate", (F.col("budget") - dry) / left)
         rate = F.max("rate").over(Window.partitionBy(*parents))
         nodes = rates.withColumn("budget", F.least("capacity", F.col("weight") * rate)).select(*path, "budget")
-    return leaves.join(F.broadcast(nodes), levels, "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
+    return leaves.join(nodes, levels, "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
 
 
 def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], tokens: Column, share: float, epochs: int = 1, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
@@ -78,17 +80,17 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
 
     place = F.xxhash64(F.lit(seed), F.col("whole"), F.col("_id"))
     bucket = F.pmod(F.shiftright(place, 20), F.floor(F.col("documents") / _BUCKET) + 1)
-    placed = narrow.join(F.broadcast(leaves), names).withColumn("_place", place).withColumn("_bucket", bucket)
+    placed = narrow.join(leaves, names).withColumn("_place", place).withColumn("_bucket", bucket)
     sums = placed.groupBy(*names, "_bucket").agg(F.sum("_tokens").alias("size"), F.max("rest").alias("rest"))
     running = F.sum("size").over(Window.partitionBy(*names).orderBy("_bucket"))
     cuts = sums.withColumn("before", running - F.col("size")).where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest")))
     cuts = stored(cuts.select(*names, F.col("_bucket").alias("cut"), "before"), "cuts")
-    last = placed.join(F.broadcast(cuts), names).where("_bucket = cut")
+    last = placed.join(cuts, names).where("_bucket = cut")
     within = F.col("before") + F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_place"))
     ends = last.withColumn("_sum", within).groupBy(*names).agg(F.max("cut").alias("cut"), F.max(F.when(F.col("_sum") <= F.col("rest"), F.col("_place"))).alias("end"))
     plan = stored(leaves.join(ends, names, "left"), "plan")
 
-    chosen = keyed.join(F.broadcast(plan), names).withColumn("_place", place).withColumn("_bucket", bucket)
+    chosen = keyed.join(plan, names).withColumn("_place", place).withColumn("_bucket", bucket)
     more = F.coalesce((F.col("_bucket") < F.col("cut")) | ((F.col("_bucket") == F.col("cut")) & (F.col("_place") <= F.col("end"))), F.lit(False))
     times = (F.col("whole") + more.cast("long")).cast("int")
     repeated = chosen.withColumn("_times", times).where("_times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
