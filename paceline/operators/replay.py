@@ -130,10 +130,15 @@ def run_verdicts(target: DataFrame, batches: DataFrame, run_col: str = "run_id")
 
 
 def apply_runs(
-    target: DataFrame, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True
+    target: DataFrame, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True,
+    verdicts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(final table, verdicts) after applying every run of `batches` in run order."""
-    verdicts = run_verdicts(target, batches, run_col)
+    """(final table, verdicts) after applying every run of `batches` in run order.
+
+    Pass `verdicts` to apply a part of the ids of runs that were decided as a whole.
+    """
+    if verdicts is None:
+        verdicts = run_verdicts(target, batches, run_col)
     good = batches.join(verdicts.where("ok").select(F.col("run").alias(run_col)), run_col)
     nn = good.where(F.col("id").isNotNull())
     per_id = nn.groupBy("id").agg(

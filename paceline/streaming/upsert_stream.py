@@ -8,8 +8,9 @@ Staged rows arrive as a stream. Each micro-batch is applied with
 * rows with a null id are quarantined and never applied;
 * if every run in the micro-batch is newer than the last run applied, the
   runs are merged onto the current table version in run order; a run that
-  arrives late (older than one already applied) makes the table be rebuilt
-  from the base table and every staged run seen so far, so the result never
+  arrives late (older than one already applied) makes every run seen so far be
+  decided again, and the ids of late runs and of runs decided differently be
+  rebuilt from the base table and the staged log, so the result never
   depends on arrival order or on how runs group into micro-batches;
 * a run whose repeated id already exists in the table is rejected whole and
   quarantined with its reason;
@@ -27,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.operators.replay import apply_runs, merge_into_store
+from paceline.operators.replay import REPEATED_ID, apply_runs, merge_into_store, run_verdicts
 from paceline.schema import ACTIVITY_COLUMNS, STAGED_SCHEMA
 from paceline.sources.table_store import TableStore
 from paceline.sources.tables import read_activities
@@ -36,9 +37,6 @@ from paceline.sources.tables import read_activities
 class StagedUpsert:
     """foreachBatch handler applying staged runs to a TableStore."""
 
-    # Whether after_publish needs the previous version's rows of the touched buckets.
-    needs_previous = False
-
     def __init__(self, root: str, base_table: str):
         self.root = root.rstrip("/")
         self.base_table = base_table
@@ -86,41 +84,55 @@ class StagedUpsert:
             seen = runs.select("run_id").distinct()
             self._write_epoch(nulls.unionByName(rejected).unionByName(seen, allowMissingColumns=True), "quarantine", epoch)
 
+        keyed = runs.where(F.col("id").isNotNull())
+        if late:
+            base = read_activities(spark, self.base_table)
+            verdicts = run_verdicts(base, keyed)
+            ids = self._redone(keyed, verdicts, batch, epoch)
+        else:
+            ids = keyed.select("id").distinct()
+        buckets = store.buckets_of(ids) if store.is_bucketed() else None
+        previous = store.read(buckets)
         if not late:
-            keyed = runs.where(F.col("id").isNotNull())
-            buckets = store.buckets_of(keyed) if store.is_bucketed() else None
-            previous = None
-            if self.needs_previous:
-                previous = store.read(buckets) if buckets is not None else store.read()
             _, published = merge_into_store(
                 store, keyed, "run_id", insert_null_ids=False, meta=new_meta, buckets=buckets, before_publish=set_aside
             )
             if not published:
                 store.mark(new_meta)
         else:
-            # A run older than one already applied: rebuild from the base table and every staged run.
-            base = read_activities(spark, self.base_table)
-            previous = None
-            final, verdicts = apply_runs(base, runs.where(F.col("id").isNotNull()), "run_id", insert_null_ids=False)
             set_aside(verdicts)
-            store.publish_full(final, new_meta, stats_from=base.select("id"))
-        self.after_publish(spark, epoch, previous, runs, store)
+            if buckets is None:
+                final, _ = apply_runs(base, keyed, insert_null_ids=False, verdicts=verdicts)
+                store.publish_full(final, new_meta, stats_from=base.select("id"))
+            else:
+                touched = store.bucket(store.width()).isin(buckets)
+                final, _ = apply_runs(base.where(touched), keyed.where(touched), insert_null_ids=False, verdicts=verdicts)
+                store.publish_buckets(final, buckets, new_meta)
+        self.after_publish(spark, epoch, previous, store.read(buckets), ids)
+
+    def _redone(self, log: DataFrame, verdicts: DataFrame, batch: DataFrame, epoch: int) -> DataFrame:
+        """Ids that late runs can have changed: their own, and those of runs that are now decided differently."""
+        rejected = verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"))
+        before = self.quarantine(batch.sparkSession, epoch).where(F.col("reason") == REPEATED_ID).select("run_id").distinct()
+        turned = rejected.exceptAll(before).unionByName(before.exceptAll(rejected))
+        runs = turned.unionByName(batch.select("run_id")).distinct()
+        # kept, as the quarantine it depends on is about to be written
+        return log.join(runs, "run_id", "left_semi").select("id").distinct().checkpoint()
 
     def after_publish(
-        self, spark: SparkSession, epoch: int, previous: DataFrame | None, runs: DataFrame, store: TableStore
+        self, spark: SparkSession, epoch: int, previous: DataFrame, current: DataFrame, ids: DataFrame
     ) -> None:
         """Hook for jobs that keep results derived from the table current.
 
-        `previous` holds (at least) the rows of the version before this batch
-        that share buckets with the batch's ids; `runs` are the staged rows applied.
-        After a late run, which may change what any earlier run did, it is None.
+        Only rows with one of `ids` can have changed. `previous` and `current` hold
+        (at least) those rows, as they were before this batch and as they are now.
         """
 
     def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
         """Hook called when an epoch whose version is already published comes again."""
 
-    def quarantine(self, spark: SparkSession) -> DataFrame:
-        """run_id, reason and the rows that were not applied.
+    def quarantine(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """run_id, reason and the rows that were not applied, as of now or of the epoch `before` began.
 
         A rebuild re-evaluates earlier runs, so each run is reported as the
         latest epoch that evaluated it saw it (repeated rows stay repeated).
@@ -134,6 +146,8 @@ class StagedUpsert:
             )
         except AnalysisException:
             return spark.createDataFrame([], schema).drop("epoch")
+        if before is not None:
+            rows = rows.where(F.col("epoch") < before)
         latest = F.max("epoch").over(Window.partitionBy("run_id"))
         current = rows.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest"))
         return current.where(F.col("reason").isNotNull()).drop("epoch", "_latest")

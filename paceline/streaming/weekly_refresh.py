@@ -1,10 +1,9 @@
 """Per-athlete local weekly distance kept current while staged batches stream in.
 
 After each micro-batch is merged (see upsert_stream), only the athletes the
-batch can have changed are recomputed: the owners of the batch rows and the
-previous owners of the rows they update. Their weekly rows are replaced in a
-new version of the weekly result; other athletes' rows are carried over.
-A rebuild of the table (a late run) recomputes every athlete. Results are
+batch can have changed are recomputed: those who own a changed row now or did
+before. The weekly result is kept in ranges of athletes, of which only those
+with a recomputed athlete are written again. Results are
 recomputed from the table, never incremented, so a replayed batch cannot
 count anything twice.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.operators import rollups
-from paceline.operators.filters import local_date_between, of_type
+from paceline.operators.filters import local_date_between, near_dates, of_type
 from paceline.operators.profiles import with_profile
 from paceline.schema import ATHLETE_SCHEMA
 from paceline.settings import HALF_YEAR
@@ -36,19 +35,22 @@ _WEEKLY_STRUCT = T.StructType(
 
 
 def weekly_by_athlete(table: DataFrame, athletes: DataFrame, period: tuple[date, date] = HALF_YEAR) -> DataFrame:
-    rows = local_date_between(with_profile(of_type(table), athletes), period[0], period[1], F.col("zone"))
+    quarters = rollups.quarter_hours(near_dates(of_type(table), *period), ["athlete_id"])
+    rows = local_date_between(with_profile(quarters, athletes), period[0], period[1], F.col("zone"))
     return rollups.weekly_distance(rows, F.col("zone"), "monday", ["athlete_id"])
 
 
-class WeeklyRefresh(StagedUpsert):
-    needs_previous = True
+# Athletes of a range, with up to 27 weeks each.
+_ATHLETES_PER_RANGE = 1 << 17
+
 
+class WeeklyRefresh(StagedUpsert):
     def __init__(self, root: str, base_table: str, athletes_path: str):
         super().__init__(root, base_table)
         self.athletes_path = athletes_path
 
     def weekly_store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, f"{self.root}/weekly", schema=_WEEKLY_STRUCT, key=None)
+        return TableStore(spark, f"{self.root}/weekly", schema=_WEEKLY_STRUCT, key="athlete_id", rows_per_bucket=_ATHLETES_PER_RANGE)
 
     def _athletes(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ATHLETE_SCHEMA).parquet(self.athletes_path)
@@ -59,29 +61,27 @@ class WeeklyRefresh(StagedUpsert):
             return weekly_by_athlete(self.store(spark).read(), self._athletes(spark))
         return store.read()
 
+    def _rebuild(self, spark: SparkSession, epoch: int) -> None:
+        table = self.store(spark).read()
+        owners = table.select("athlete_id").distinct()
+        self.weekly_store(spark).publish_full(weekly_by_athlete(table, self._athletes(spark)), {"epoch": epoch}, stats_from=owners)
+
     def after_publish(
-        self, spark: SparkSession, epoch: int, previous: DataFrame | None, runs: DataFrame, store: TableStore
+        self, spark: SparkSession, epoch: int, previous: DataFrame, current: DataFrame, ids: DataFrame
     ) -> None:
-        weekly_store = self.weekly_store(spark)
-        table = store.read()
-        athletes = self._athletes(spark)
-        if weekly_store.current() is None or previous is None:
-            result = weekly_by_athlete(table, athletes)
-        else:
-            ids = runs.where(F.col("id").isNotNull()).select("id").distinct()
-            touched = (
-                runs.select("athlete_id")
-                .unionByName(previous.join(ids, "id", "left_semi").select("athlete_id"))
-                .distinct()
-            )
-            old = weekly_store.read()
-            fresh = weekly_by_athlete(table.join(touched, "athlete_id", "left_semi"), athletes)
-            result = old.join(touched, "athlete_id", "left_anti").unionByName(fresh)
-        weekly_store.publish_full(result, {"epoch": epoch})
+        weeks = self.weekly_store(spark)
+        if weeks.current() is None:
+            self._rebuild(spark, epoch)
+            return
+        changed = previous.select("id", "athlete_id").unionByName(current.select("id", "athlete_id"))
+        touched = changed.join(ids, "id", "left_semi").select("athlete_id").distinct()
+        ranges = weeks.buckets_of(touched)
+        fresh = weekly_by_athlete(self.store(spark).read().join(touched, "athlete_id", "left_semi"), self._athletes(spark))
+        others = weeks.read(ranges).join(touched, "athlete_id", "left_anti")
+        weeks.publish_buckets(others.unionByName(fresh), ranges, {"epoch": epoch})
 
     def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
         """Catch up if the job stopped after publishing the table and before refreshing the weeks."""
-        weekly_store = self.weekly_store(spark)
-        done = (weekly_store.current() or {}).get("meta", {}).get("epoch", -1)
+        done = (self.weekly_store(spark).current() or {}).get("meta", {}).get("epoch", -1)
         if done < epoch:
-            weekly_store.publish_full(weekly_by_athlete(store.read(), self._athletes(spark)), {"epoch": epoch})
+            self._rebuild(spark, epoch)

@@ -12,7 +12,11 @@ import pyarrow.parquet as pq
 import pyarrow.compute as pc
 import pytest
 
+from pyspark.sql import functions as F
+
 from paceline.plans import sync
+from paceline.schema import ACTIVITY_SCHEMA
+from paceline.sources.table_store import TableStore
 from paceline.sources.tables import read_table, table_path
 from paceline.streaming.page_stream import PageIngest
 from paceline.streaming.sources import stream_folder
@@ -20,6 +24,7 @@ from paceline.streaming.upsert_stream import StagedUpsert, run_stream
 from paceline.streaming.weekly_refresh import WeeklyRefresh, weekly_by_athlete
 from tests import bruteforce as bf
 from tests.compare import assert_same_rows
+from tests.tables import activity, instant, write_activities, write_athletes
 
 
 def land_by_run(src: str, dest: str, runs: list[int], start: int = 0) -> None:
@@ -115,6 +120,45 @@ def test_weekly_refresh_catches_up_after_a_stop(spark, odd_dir, tmp_path):
     assert handler.quarantine(spark).where("reason = 'null_id'").count() == staged.where("id is null").count()
 
 
+class SmallRanges(WeeklyRefresh):
+    def store(self, spark):
+        return TableStore(spark, f"{self.root}/table", rows_per_bucket=10)
+
+    def weekly_store(self, spark):
+        store = super().weekly_store(spark)
+        store.rows_per_bucket = 1
+        return store
+
+
+def test_a_late_run_overturns_a_newer_one_and_leaves_the_rest_alone(spark, tmp_path):
+    day = "2025-03-03T12:00:00Z"
+    base = [activity(i, day, 1000, athlete_id=i // 20) for i in range(2, 200, 2)]
+    write_activities(spark, str(tmp_path), base)
+    write_athletes(spark, str(tmp_path), [(i, "UTC", 100) for i in range(10)])
+    handler = SmallRanges(str(tmp_path / "job"), table_path(str(tmp_path), "activities"), table_path(str(tmp_path), "athletes"))
+
+    def staged(run, rows):
+        columns = {"run_id": F.lit(run).cast("bigint"), "staged_at": F.lit(instant(day))}
+        return spark.createDataFrame(rows, ACTIVITY_SCHEMA).withColumns(columns)
+
+    def paths(store):
+        return set(store.current()["paths"])
+
+    # run 5 inserts id 51 twice and gives id 150 to another athlete; run 3 comes late and inserts 51 first, so run 5 fails
+    newer = [activity(51, day, 7000, athlete_id=2), activity(51, day, 7000, athlete_id=2), activity(150, day, 9000, athlete_id=3)]
+    handler(staged(5, newer), 0)
+    table, weeks = paths(handler.store(spark)), paths(handler.weekly_store(spark))
+    late = [activity(51, day, 3000, athlete_id=2)]
+    handler(staged(3, late), 1)
+
+    assert_same_rows(handler.store(spark).read().collect(), base + late)
+    want = weekly_by_athlete(spark.createDataFrame(base + late, ACTIVITY_SCHEMA), read_table(spark, str(tmp_path), "athletes"))
+    assert_same_rows(handler.weekly(spark).collect(), want.collect())
+    assert handler.quarantine(spark).select("run_id").distinct().collect() == [(5,)]
+    assert len(table & paths(handler.store(spark))) == len(table) - 2  # ids 51 and 150
+    assert len(weeks) == 5 and len(weeks & paths(handler.weekly_store(spark))) == 3  # athletes 2, 3 and 7, in pairs
+
+
 def test_page_stream_equals_batch_sync(spark, odd_dir, tmp_path):
     pages = pq.read_table(table_path(odd_dir, "activity_pages"))
     order = list(range(pages.num_rows))
