@@ -11,8 +11,7 @@ Rows are laid out in id-range buckets, `id div width`: all copies of an
 id share a bucket, so a keyed merge only has to read and rewrite the buckets
 its batch ids fall in; every other bucket's folder is carried over into the
 new version unchanged. Rows with a null id never match anything; they are
-appended as a new folder, and the null folders are compacted into one when
-they grow numerous. The width is chosen when the table is created, from the
+appended as a new folder. The width is chosen when the table is created, from the
 range of the middle nine tenths of the ids, so that a bucket there holds about
 `rows_per_bucket` rows and a few far-off ids don't matter; ids outside that
 range simply form further buckets.
@@ -43,8 +42,6 @@ _LOG_SCHEMA = "version bigint, published_at string, meta string, width bigint, p
 
 # About 4M rows (a few hundred MB of Parquet) per bucket folder.
 DEFAULT_ROWS_PER_BUCKET = 1 << 22
-# Null-id folders kept before they are merged into one.
-COMPACT_NULL_FOLDERS = 32
 
 
 def bucket_of_path(path: str) -> int | None:
@@ -236,13 +233,7 @@ class TableStore:
         if entry is None or self.key is None:
             raise ValueError("publish_buckets needs an existing keyed version")
         replaced = set(buckets)
-        old = entry["paths"]
-        nulls = [p for p in old if p.rstrip("/").endswith(_NULL_FOLDER)]
-        keep = [p for p in old if bucket_of_path(p) not in replaced and p not in nulls]
-        if len(nulls) >= COMPACT_NULL_FOLDERS:
-            changed = changed.unionByName(self._read_paths(nulls))
-        else:
-            keep += nulls
+        keep = [p for p in entry["paths"] if bucket_of_path(p) not in replaced]
         paths = keep + self._write(changed, f"{self.root}/v{version:06d}", entry["width"])
         self._append_log(version, entry["width"], paths, meta or {})
         return version

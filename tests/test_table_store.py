@@ -3,15 +3,13 @@
 from pyspark.sql import functions as F
 
 from paceline.operators.replay import merge_into_store
-from paceline.sources import table_store
 from paceline.sources.table_store import TableStore, bucket_of_path
 from paceline.sources.tables import read_table, table_path
 from tests import bruteforce as bf
 from tests.compare import assert_same_rows
 
 
-def test_runs_one_by_one_through_buckets(spark, data_root, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "COMPACT_NULL_FOLDERS", 3)
+def test_runs_one_by_one_through_buckets(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     store = TableStore(spark, str(tmp_path / "t"), rows_per_bucket=2000)
     store.register(table_path(data_dir, "activities"))
