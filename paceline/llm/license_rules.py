@@ -3,7 +3,8 @@
 One rule per line: label, keyword, pattern. Patterns are regular expressions
 over a text's lower-case words joined by single spaces; `~` before a pattern
 marks a mere mention, which counts less than a name or a grant. A rule is tried
-only on texts that contain its keyword. Earlier rules take precedence.
+only on texts that contain its keyword, so every match of the pattern must
+contain it. Earlier rules take precedence.
 """
 
 RULES = r"""
@@ -111,11 +112,11 @@ wtfpl | want to public | do what the fuck you want to public license
 beerware | beer | (the )?beer ?ware license
 cc0-1 | cc0 | (creative commons )?cc0( v?1 0)?( universal)?
 cc0-1 | publicdomain | creativecommons org publicdomain zero 1 0
-cc-by-nc-nd | noderiv | creative commons attribution non ?commercial no ?deriv(ative)?s?( works)?
+cc-by-nc-nd | deriv | creative commons attribution non ?commercial no ?deriv(ative)?s?( works)?
 cc-by-nc-sa | sharealike | creative commons attribution non ?commercial sharealike
 cc-by-nc-sa | share alike | creative commons attribution non ?commercial share alike
 cc-by-nc | commercial | creative commons attribution non ?commercial
-cc-by-nd | noderiv | creative commons attribution no ?deriv(ative)?s?( works)?
+cc-by-nd | deriv | creative commons attribution no ?deriv(ative)?s?( works)?
 cc-by-sa | sharealike | creative commons attribution sharealike
 cc-by-sa | share alike | creative commons attribution share alike
 cc-by | creative commons | creative commons attribution( license)?( v?[1-4] 0)?( international| unported| generic)?
@@ -140,7 +141,7 @@ ogl-uk-3 | open government | open government licen[cs]e v(ersion)? ?3( 0)?
 ogl-uk-2 | open government | open government licen[cs]e v(ersion)? ?2( 0)?
 ogl-uk-1 | open government | open government licen[cs]e v(ersion)? ?1( 0)?
 ogl | open government | ~open government licen[cs]e
-etalab-2 | etalab | (etalab )?licence ouverte( open licence)?( etalab)?( version)? 2( 0)?
+etalab-2 | licence ouverte | (etalab )?licence ouverte( open licence)?( etalab)?( version)? 2( 0)?
 etalab | licence ouverte | ~licence ouverte
 dl-de-by-2 | datenlizenz | datenlizenz deutschland namensnennung (version )?2 0
 dl-de-zero-2 | datenlizenz | datenlizenz deutschland zero (version )?2 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from paceline.llm import components, license_scan, mixing, packing, quality_divergence, queries, sharding, simhash_dedup, topk_search
+from paceline.llm import components, license_rules, license_scan, mixing, packing, quality_divergence, queries, sharding, simhash_dedup, topk_search
 from paceline.llm.tokens import BatchTokenizer
 
 REPEAT = "one two three four five six seven eight nine ten "
@@ -116,6 +116,9 @@ def test_quality_rules_tell_labelled_documents_apart(spark, sf001):
     ("Licensed under CC BY-NC-SA 4.0", {"cc-by-nc-sa"}, 1),
     ("GNU Lesser General Public License version 2.1 or later", {"lgpl-2.1"}, 0),
     ("This program is under the GNU General Public License", {"gpl"}, 0),
+    ("Creative Commons Attribution-Noncommercial-No Derivative Works 3.0", {"cc-by-nc-nd"}, 0),
+    ("Creative Commons Attribution-No Derivatives 4.0", {"cc-by-nd"}, 0),
+    ("Licence Ouverte / Open Licence version 2.0", {"etalab-2"}, 0),
     ("an emitted license", set(), 0), ("", set(), 0), (None, set(), 0),
 ])
 def test_license_rules(text, labels, phrases):
@@ -124,6 +127,40 @@ def test_license_rules(text, labels, phrases):
     assert (score > 0) == bool(labels)
 
 
+def _written_out(pattern):
+    """Texts that a rule's pattern matches, with and without each optional part and for each alternative."""
+    def texts(parts):
+        out = [""]
+        for kind, value in parts:
+            name = str(kind)
+            if name == "LITERAL":
+                ends = [chr(value)]
+            elif name == "ANY":
+                ends = ["."]
+            elif name == "IN":
+                ends = [chr(x if str(k) == "LITERAL" else x[0]) for k, x in value]
+            elif name == "BRANCH":
+                ends = [t for branch in value[1] for t in texts(branch)]
+            elif name == "SUBPATTERN":
+                ends = texts(value[3])
+            else:
+                least, _, repeated = value
+                assert name in ("MAX_REPEAT", "MIN_REPEAT")
+                ends = [t * n for n in (least, least + 1) for t in texts(repeated)]
+            out = [a + b for a in out for b in dict.fromkeys(ends)]
+        return out
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_match_of_a_license_rule_contains_its_keyword():
+    for line in filter(None, license_rules.RULES.splitlines()):
+        _, keyword, pattern = line.split(" | ", 2)
+        pattern = pattern.lstrip("~")
+        for text in _written_out(pattern):
+            assert re.fullmatch(pattern, text) and keyword in text, line
+
+
 def test_a_long_text_with_many_licenses():
     words, fixed, matches, _ = license_scan.scan("Released under the MIT license. " * 30_000)
     assert words == 150_000 and len(fixed) == 30_000 and fixed[-1] == (149_996, 149_999, "mit")
