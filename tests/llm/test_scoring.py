@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paceline.llm import language_id, quality_crf, queries, toxicity_cnn
+from paceline.llm import language_id, quality_crf, queries, samples, toxicity_cnn
 
 #: Null, empty, blank, single-character, very long and non-Latin texts, some repeated.
 ODD = [None, "", "", "  \n\n ", "a", "1 2 3", "日本語のテキスト", "word " * 200_000, "a\n" * 5000, "x" * 300_000, "a"]
@@ -91,3 +91,15 @@ def test_training_without_both_labels():
         sample = pa.table({"text": pa.array(["some words"] * len(labels), pa.string()), "label": pa.array(labels, pa.int64())})
         assert 0 <= quality_crf.quality_of(quality_crf.train(sample), pa.array(["text"]))[0] <= 1
         assert (toxicity_cnn.toxicity_of(toxicity_cnn.train(sample), pa.array(["text"]))[0] > 0.5) == bool(labels)
+
+
+def test_long_texts_leave_no_gap_in_the_training_sample(spark):
+    # label 0: every second text is long; label 1: all are, by different lengths
+    rows = [(i, "a" * (5 if i % 4 else 50), 0) for i in range(0, 80, 2)] + [(i, "b" * (20 + i), 1) for i in range(1, 80, 2)]
+    frame = spark.createDataFrame([*rows, (90, None, 1), (91, "c", None)], "doc_id long, text string, label int")
+    sample = samples.labelled_sample(frame, frame, "label", per_class=15, max_chars=10).to_pylist()
+    assert [r["text"] for r in sample if r["label"] == 0] == ["a" * 5] * 15
+    # 21 + 23 + 25 + 27 + 29 characters fit into 150
+    assert sorted(r["text"] for r in sample if r["label"] == 1) == ["b" * n for n in (21, 23, 25, 27, 29)]
+    least = samples.labelled_sample(frame, frame, "label", per_class=1, max_chars=10).to_pylist()
+    assert sorted(r["text"] for r in least) == ["a" * 5, "b" * 21]
