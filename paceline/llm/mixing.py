@@ -3,8 +3,8 @@
 A token budget is passed down the tree by weight. Where a branch has too little
 text, its siblings take over what it lacks, by their own weights; only when all
 of them are used up does the shortage reach their parent's siblings. Each leaf
-then gives its documents in a seeded order, over again for every epoch, up to
-its budget.
+then gives its documents in a seeded order, over again for every epoch, and
+stops where it is nearest to its budget.
 
 Everything is built from DataFrame operations. The tables of nodes and leaves
 have a row per source at most. They are written before documents are joined to
@@ -52,6 +52,21 @@ def allocate(leaves: DataFrame, levels: list[str], weights: list[dict[str, float
     return leaves.join(nodes, levels, "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
 
 
+def _sized(documents: DataFrame, levels: dict[str, Column], tokens: Column, *more: Column) -> DataFrame:
+    """The columns `more`, each document's value on every level (_level0, ...) and its `_tokens`."""
+    values = [F.coalesce(c.cast("string"), F.lit("")).alias(f"_level{k}") for k, c in enumerate(levels.values())]
+    return documents.select(*more, *values, F.greatest(F.coalesce(tokens.cast("double"), F.lit(1.0)), F.lit(1.0)).alias("_tokens"))
+
+
+def _budgets(sized: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float, epochs: int) -> DataFrame:
+    """The leaves of sized documents, with their supply of tokens, number of documents and budget."""
+    names = [f"_level{k}" for k in range(len(levels))]
+    leaves = sized.groupBy(*names).agg(F.sum("_tokens").alias("supply"), F.count("*").alias("documents"))
+    total = sized.agg(F.sum("_tokens")).first()[0] or 0.0
+    leaves = leaves.withColumn("capacity", F.col("supply") * epochs)
+    return allocate(leaves, names, [weights.get(level, {}) for level in levels], share * total)
+
+
 def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], tokens: Column, share: float, epochs: int = 1, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
     """Select documents so that their tokens meet the weights: all columns, and `epoch` from 1.
 
@@ -59,7 +74,8 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     document's value; null values are a branch of their own, named "". `weights`
     give a level's values their weights, 1 by default; a weight of 0 leaves a
     branch out. The budget is `share` of all tokens, and no document is used
-    more than `epochs` times. A leaf never exceeds its budget.
+    more than `epochs` times. A leaf takes the document that crosses its budget
+    if that brings it nearer to the budget, so it is off by half a document at most.
 
     Repeated rows share a place in the order, so they are taken or left
     together. A document of null or no tokens counts as one token. Only the
@@ -67,13 +83,9 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     """
     names = [f"_level{k}" for k in range(len(levels))]
     own = [c for c in documents.columns if c != "epoch"]
-    keyed = documents.select(F.struct(*own).alias("_row"), F.col(id_column).alias("_id"), *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)),
-                             F.greatest(F.coalesce(tokens.cast("double"), F.lit(1.0)), F.lit(1.0)).alias("_tokens"))
+    keyed = _sized(documents, levels, tokens, F.struct(*own).alias("_row"), F.col(id_column).alias("_id"))
     narrow = stored(keyed.select("_id", *names, "_tokens"), "sizes")
-    leaves = narrow.groupBy(*names).agg(F.sum("_tokens").alias("supply"), F.count("*").alias("documents"))
-    total = narrow.agg(F.sum("_tokens")).first()[0] or 0.0
-    leaves = leaves.withColumn("capacity", F.col("supply") * epochs)
-    leaves = allocate(leaves, names, [weights.get(level, {}) for level in levels], share * total)
+    leaves = _budgets(narrow, levels, weights, share, epochs)
     # whole epochs, and what is left for a part of one more; a millionth guards against rounding
     whole = F.floor(F.col("budget") / F.col("supply") + 1e-6)
     leaves = stored(leaves.select(*names, "documents", whole.alias("whole"), (F.col("budget") - whole * F.col("supply")).alias("rest")), "budgets")
@@ -87,7 +99,10 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     cuts = stored(cuts.select(*names, F.col("_bucket").alias("cut"), "before"), "cuts")
     last = placed.join(cuts, names).where("_bucket = cut")
     within = F.col("before") + F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_place"))
-    ends = last.withColumn("_sum", within).groupBy(*names).agg(F.max("cut").alias("cut"), F.max(F.when(F.col("_sum") <= F.col("rest"), F.col("_place"))).alias("end"))
+    # the place after which the leaf is nearest to its budget; null if that is before the bucket's first document
+    off = F.abs(F.col("_sum") - F.col("rest"))
+    nearest = F.min_by(F.when(off < F.col("rest") - F.col("before"), F.col("_place")), F.struct(off, "_sum"))
+    ends = last.withColumn("_sum", within).groupBy(*names).agg(F.max("cut").alias("cut"), nearest.alias("end"))
     plan = stored(leaves.join(ends, names, "left"), "plan")
 
     chosen = keyed.join(plan, names).withColumn("_place", place).withColumn("_bucket", bucket)
@@ -95,3 +110,16 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: dict
     times = (F.col("whole") + more.cast("long")).cast("int")
     repeated = chosen.withColumn("_times", times).where("_times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*(F.col("_row")[c].alias(c) for c in own), F.col("_epoch").alias("epoch"))
+
+
+def mix_totals(documents: DataFrame, mixed: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], tokens: Column, share: float, epochs: int = 1) -> DataFrame:
+    """Tokens that a mix of `documents` was to have and has in every branch: the levels, `target` and `selected`.
+
+    `mixed` is what `mix_documents` returned for the same arguments. A branch
+    above the leaves has nulls for the levels below it, the whole mix only nulls.
+    """
+    names = [f"_level{k}" for k in range(len(levels))]
+    target = _budgets(_sized(documents, levels, tokens), levels, weights, share, epochs).select(*names, "budget", F.lit(0.0).alias("_tokens"))
+    both = target.unionByName(_sized(mixed, levels, tokens, F.lit(0.0).alias("budget")))
+    named = both.select(*(F.col(n).alias(level) for n, level in zip(names, levels, strict=True)), "budget", "_tokens")
+    return named.rollup(*levels).agg(F.sum("budget").alias("target"), F.sum("_tokens").alias("selected"))

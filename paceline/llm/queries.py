@@ -137,12 +137,21 @@ MIX_WEIGHTS = {
 }
 
 
-def mixed_documents(documents: DataFrame, share: float, epochs: int) -> DataFrame:
-    """Documents mixed by length class, language and source; a token is taken to have four bytes."""
+def _mix_settings() -> dict:
+    """Levels, weights and sizes of the training mix; a token is taken to have four bytes."""
     size = F.octet_length("text") / 4
     domain = F.when(size < 250, "note").when(size < 2500, "article").otherwise("long")
-    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix_documents(documents, levels, MIX_WEIGHTS, tokens=size, share=share, epochs=epochs)
+    return {"levels": {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, "weights": MIX_WEIGHTS, "tokens": size}
+
+
+def mixed_documents(documents: DataFrame, share: float, epochs: int) -> DataFrame:
+    """Documents mixed by length class, language and source."""
+    return mixing.mix_documents(documents, **_mix_settings(), share=share, epochs=epochs)
+
+
+def mixed_totals(documents: DataFrame, mixed: DataFrame, share: float, epochs: int) -> DataFrame:
+    """Target and selected tokens in every branch of what `mixed_documents` returned for the same arguments."""
+    return mixing.mix_totals(documents, mixed, **_mix_settings(), share=share, epochs=epochs)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,6 +233,22 @@ def test_mix_meets_its_budget(spark, documents):
     assert odd.count() == documents.count() and odd.columns == [*documents.columns, "epoch"]
 
 
+def test_a_mix_stops_nearest_to_its_budget(spark):
+    # the budgets are half of each leaf: 5 of 10 in one document, 10 of 20, 4.5 of 9 and 50 of 100
+    sizes = {"a": [10], "b": [7, 7, 6], "c": [3, 3, 3], "d": [1] * 100}
+    rows = spark.createDataFrame([(i, k, n) for i, (k, n) in enumerate((k, n) for k, all in sizes.items() for n in all)], "doc_id long, leaf string, n int")
+    settings = {"levels": {"leaf": F.col("leaf")}, "weights": {"leaf": {k: sum(v) for k, v in sizes.items()}}, "tokens": F.col("n"), "share": 0.5}
+    mixed = mixing.mix_documents(rows, **settings)
+    got = {r["leaf"]: (round(r["target"], 6), r["selected"]) for r in mixing.mix_totals(rows, mixed, **settings).collect()}
+    assert got["a"] == (5, 0) and got["d"] == (50, 50)
+    assert got["b"][0] == 10 and got["b"][1] in (6, 7, 13)
+    assert got["c"][0] == 4.5 and got["c"][1] in (3, 6)
+    assert got[None] == (69.5, sum(got[k][1] for k in sizes))
+    one = rows.where("leaf = 'a'")
+    assert mixing.mix_documents(one, **settings | {"share": 0.4}).count() == 0
+    assert mixing.mix_documents(one, **settings | {"share": 0.6}).count() == 1
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert simhash_dedup.near_duplicates(none, 3, 3).count() == 0
