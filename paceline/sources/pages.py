@@ -6,13 +6,14 @@ is one record, and `position` is its 0-based index in the array.
 
 Field values are kept as text: a JSON string's content, or a number's text as
 written. The JSON parser would write numbers back in its own notation, so the
-values of the number fields are put in quotes first. Typing happens later, at staging, so that a bad
-value can be reported instead of silently dropped.
+values of the number fields are put in quotes once the body is known to be
+valid. Typing happens later, at staging, so that a bad value can be reported
+instead of silently dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,9 @@ _ELEMENTS = T.ArrayType(T.StringType())
 # A number field with its bare value; inside a JSON string its quotes would be escaped.
 _BARE_NUMBER = r'("(?:id|distance|elapsed_time|moving_time|total_elevation_gain)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 _JSON_SPACE = " \t\n\r"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An array element or field value that is a text beginning with a brace.
+_OBJECT_LIKE_TEXT = r'[\[,]\s*"\{'
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -54,12 +58,28 @@ def page_summary(pages: DataFrame) -> DataFrame:
     )
 
 
+def array_elements(body: Column) -> Column:
+    """The element texts of a body that is one valid JSON array as a whole, else null.
+
+    Spark's parser stops after the first value it is asked for, so a body is
+    parsed inside brackets of its own. Inside an object, nothing but a further
+    field may follow its first value; inside an array, nothing but a further
+    element. A body that passes both holds one value and nothing else.
+    """
+    field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "_corrupt_record string", _STRICT)
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    around = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(_ELEMENTS), _STRICT)
+    elements = F.when(field["_corrupt_record"].isNull() & (F.size(around) == 1), around[0])
+    # a text that looks like an object must not be taken for one; only bodies that may hold such a text are parsed again
+    kinds = F.from_json(body, T.ArrayType(T.VariantType()), _STRICT)
+    objects = F.zip_with(elements, kinds, lambda text, kind: F.when(F.schema_of_variant(kind) != "STRING", text).otherwise(F.lit("")))
+    return F.when(body.rlike(_OBJECT_LIKE_TEXT), F.coalesce(objects, elements)).otherwise(elements)
+
+
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Pages plus `elements` (array of element texts, null unless a status-200 JSON array)."""
-    body = F.btrim(F.col("body"), F.lit(_JSON_SPACE))
-    whole_array = body.startswith("[") & body.endswith("]")
-    elements = F.when((F.col("http_status") == 200) & whole_array, F.from_json(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), _ELEMENTS))
-    return pages.withColumn("elements", elements)
+    looks_right = F.btrim(F.col("body"), F.lit(_JSON_SPACE)).startswith("[")
+    return pages.withColumn("elements", F.when((F.col("http_status") == 200) & looks_right, array_elements(F.col("body"))))
 
 
 def records(parsed: DataFrame, keep: tuple[str, ...] = ("run_id", "page_no")) -> DataFrame:

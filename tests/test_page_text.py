@@ -1,12 +1,15 @@
 """Page bodies and field texts in every valid JSON form, and long chains of runs."""
 
-from datetime import datetime
+import json
+from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from paceline.functions.parsing import to_instant
 from paceline.operators.replay import run_verdicts
-from paceline.schema import ACTIVITY_SCHEMA
+from paceline.plans import sync
+from paceline.schema import ACTIVITY_SCHEMA, PAGE_SCHEMA, SYNC_RUN_SCHEMA
 from paceline.sources.pages import parse_bodies, records
 
 
@@ -40,3 +43,47 @@ def test_every_run_of_a_long_chain_is_decided(spark):
         want[k] = not any(ids.count(i) > 1 and i in held for i in ids)
         held |= set(ids) if want[k] else set()
     assert got == want
+
+
+# Made-up page bodies: valid arrays, and texts that are none though some begin and end like one.
+BODIES = [
+    "[]", '[{"id": 1}]', ' [1, "a"] \n', "[[[]]]", "[null]", "[1e5, -0.5]", '["{\\"id\\": 1}", {"id": 2}]', '[{"id": 1, "id": 2}]',
+    '[{"id": 1}] [{"id": 2}]', "[] []", "[],[]", "[]] [[]", '[1], "b": [2]', '[1]}, {"a": [1]', "[1] x]", "[]\x00", "﻿[]",
+    '[{"id": 01}]', '[{"id": 5-3}]', '[{"id": --1}]', '[{"id": NaN}]', "[Infinity]", "[+1]", "[1.]", "[.5]", "[0x1]", "[-]",
+    "[{'id': 1}]", "[{id: 1}]", "[1,]", '[{"id": 1,}]', '[{"id" 1}]', '[{"id": 1}{"id": 2}]', "[tru]", '["a\tb"]', '["\\x"]', '["a',
+    "[/* 1 */]", "[[]", "[} ]", "[", "]", "", "null", '{"a": []}', '"[]"', "Bad Gateway",
+]
+
+
+def _whole_array(body):
+    def no_number(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(body, parse_constant=no_number)
+    except ValueError:
+        return None
+    return value if isinstance(value, list) else None
+
+
+def test_only_bodies_that_are_one_valid_array_count(spark):
+    pages = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate(BODIES)], "run_id long, page_no int, http_status int, body string")
+    parsed = parse_bodies(pages)
+    sizes = {r["run_id"]: r["n"] for r in parsed.select("run_id", F.size("elements").alias("n")).collect() if r["n"] is not None and r["n"] >= 0}
+    arrays = {i: a for i, b in enumerate(BODIES) if (a := _whole_array(b)) is not None}
+    assert sizes == {i: len(a) for i, a in arrays.items()} and len(arrays) == 8
+    ids = sorted((r["run_id"], r["position"], r["id"]) for r in records(parsed).collect())
+    assert ids == [(i, k, str(e["id"])) for i, a in arrays.items() for k, e in enumerate(a) if isinstance(e, dict)]
+
+
+@pytest.mark.parametrize("last", ["[] []", '[{"id": 9}] []', "[{'id': 9}]"])
+def test_an_invalid_page_fails_its_run_and_stages_nothing(spark, tmp_path, last):
+    day = datetime(2025, 1, 5, tzinfo=timezone.utc)
+    record = '[{"id": 1, "start_date": "2025-01-05T08:00:00Z", "distance": 5, "type": "Run"}]'
+    pages = [(1, 1, day, 200, record), (1, 2, day, 200, "[]"), (2, 1, day, 200, record), (2, 2, day, 200, last)]
+    spark.createDataFrame(pages, PAGE_SCHEMA).write.parquet(f"{tmp_path}/activity_pages.parquet")
+    spark.createDataFrame([(r, 7, None, None, day) for r in (1, 2)], SYNC_RUN_SCHEMA).write.parquet(f"{tmp_path}/sync_runs.parquet")
+    walk = {r["run_id"]: (r["reason"], r["pages_used"]) for r in sync.page_completeness(spark, str(tmp_path)).collect()}
+    assert walk == {1: (None, 2), 2: ("page_error", 2)}
+    assert [r["run_id"] for r in sync.stage_batch(spark, str(tmp_path), f"{tmp_path}/staged").collect()] == [1]
+    assert {r["run_id"]: r["status"] for r in sync.sync_run_report(spark, str(tmp_path)).collect()} == {1: "ok", 2: "page_error"}
