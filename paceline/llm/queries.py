@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paceline.llm import (
-    language_id, license_scan, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn,
+    language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn,
 )
 
 #: Most labelled documents of each class, and characters of each, that classifiers are trained on.
@@ -75,6 +75,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_dedup.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DISTANCE)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share four fifths of their word pairs: doc_id, n_shingles, component_id, kept (one per group)."""
+    return minhash_dedup.near_duplicates(table(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth: query_id, rank, vec_id, score.
 
