@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paceline.llm import (
-    language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn,
+    hard_negatives, language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn, vectors,
 )
 
 #: Most labelled documents of each class, and characters of each, that classifiers are trained on.
@@ -93,6 +93,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector: anchor_id, positive_id, rank, negative_id and both scores.
+
+    Ten for each of its five nearest neighbours of the same label, scoring 30 to
+    90 per cent of what that neighbour scores. Components are compared in steps
+    of 1/256, so scores are exact integers.
+    """
+    steps = embeddings.select("vec_id", "label", vectors.whole_steps(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(steps, F.col("vec_id") % 100 == 0, 5, 10, (30, 90), "vec_id", "vector", "label")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of near equal size: doc_id, size, text_crc32, law, shard, slot, grown_shard."""
     rows = sharding.shard_documents(table(spark, data_dir, "documents"), shards=16)
