@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paceline.llm import (
-    hard_negatives, language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, topk_search, toxicity_cnn, vectors,
+    hard_negatives, language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, token_alignment, topk_search, toxicity_cnn, vectors,
 )
+from paceline.llm.stored import stored
 
 #: Most labelled documents of each class, and characters of each, that classifiers are trained on.
 TRAINING_DOCUMENTS = 1500
@@ -110,6 +111,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies align in every document.
+
+    doc_id, n_a and n_b (tokens), n_groups, n_links, n_best and count_sum (see
+    `token_alignment.with_link_scores`), and a checksum of the groups.
+    """
+    files = vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), "aligned")
+    scored = token_alignment.with_link_scores(aligned, token_alignment.count_links(aligned, *files), *files)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Documents packed into sequences of up to 4096 tokens: one row per piece, with a checksum of its token ids."""
     pieces = packing.pack_documents(documents, vocabulary_file("word_bpe_49k.json"), end_id=2)

@@ -31,7 +31,7 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-def _byte_signs() -> list[str]:
+def byte_signs() -> list[str]:
     """The character that stands for each byte in the vocabulary: itself if printable, else one from U+0100 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = iter(range(256, 512))
@@ -46,7 +46,7 @@ class BatchTokenizer:
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
-        signs = _byte_signs()
+        signs = byte_signs()
         self._inner = np.array([vocabulary[s] for s in signs], np.int64)
         self._final = np.array([vocabulary[s + end] for s in signs], np.int64)
         self._size = len(vocabulary)
