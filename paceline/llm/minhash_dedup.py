@@ -9,9 +9,10 @@ Runs of bins form bands, and documents that agree in a whole band share a bucket
 In a bucket only the links to one centre are tried, so n documents make n - 1
 candidates. The centre is the document that shares the most buckets, which for
 edited copies is the text they were made from. Every candidate is confirmed on
-the full sets. Buckets whose documents then still belong to different
-components go on with more centres, until every pair that could join two
-components has been tried.
+the full sets. A bucket whose documents then still belong to different
+components is split by further bands into finer ones, each with a centre of its
+own, so that documents which aren't similar to the first centre meet others.
+The number of candidates stays in proportion to the number of documents.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ BANDS = 28
 BAND_BINS = 5
 #: Documents, and bytes of text, that a task hashes at once.
 _ROWS, _BYTES = 1000, 1 << 23
-#: How many times more centres a bucket gets in each further round.
-_MORE = 16
+#: How many ways a bucket is split if its documents aren't all linked.
+_SPLITS = 4
 
 # White space ends words and A-Z count as a-z; all other bytes, zero included, are told apart.
 _WORDS = np.arange(1, 257).astype(np.uint8)
@@ -178,32 +179,30 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int, percent
     members = stored(buckets.join(shared, "bucket"), "buckets")
     wanted = classes.join(members.select("set_key").distinct(), "set_key").select(F.col("first").alias("id"), "set_key")
     sets = stored(_full_sets(documents, wanted, shingle_words), "sets")
-    popular = members.groupBy("set_key").agg(F.sum("size").alias("shares"))
-    best = members.join(popular, "set_key").groupBy("bucket").agg(F.max(F.struct("shares", "n_shingles", "set_key")).alias("best"))
-    centres = best.select("bucket", F.col("best.set_key").alias("centre"), F.col("best.n_shingles").alias("of_centre"))
-
+    popular = members.groupBy("set_key").agg(F.sum("size").alias("rank"))
+    first = stored(_stars(members.join(popular, "set_key").withColumn("root", F.col("set_key")), percent), "candidates")
+    links = stored(_similar(first, sets, percent), "links")
+    roots = stored(connected_components(links), "roots")
+
+    # two documents that share a bucket have been compared, as one of them was the centre
+    labelled = members.where("size > 2").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    labelled = stored(labelled.withColumn("root", F.coalesce("root", "set_key")), "labelled")
+    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    open_ = labelled.join(apart.select("bucket"), "bucket", "left_semi").join(classes.select("set_key", "bands"), "set_key")
+    further = [F.get("bands", F.pmod(F.col("bucket") + k * BANDS // _SPLITS, F.lit(BANDS)).cast("int")) for k in range(_SPLITS)]
+    finer = open_.select("set_key", "n_shingles", "root", "bucket", F.explode(F.array(*further)).alias("band"))
+    finer = finer.select("set_key", "n_shingles", "root", F.xxhash64("bucket", "band").alias("bucket")).withColumn("rank", F.xxhash64("bucket", "set_key"))
+    second = stored(_stars(finer, percent).join(first, ["a", "b"], "left_anti"), "candidates")
+    return connected_components(links.unionByName(_similar(second, sets, percent)))
+
+
+def _stars(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's member of the highest rank and those of other components that may be similar by size."""
+    top = members.groupBy("bucket").agg(F.max(F.struct("rank", "n_shingles", "set_key", "root")).alias("top"))
+    centres = top.select("bucket", F.col("top.set_key").alias("centre"), F.col("top.n_shingles").alias("of_centre"), F.col("top.root").alias("centre_root"))
     near = 100 * F.least("n_shingles", "of_centre") >= percent * F.greatest("n_shingles", "of_centre")
-    open_ = members.withColumn("root", F.col("set_key"))
-    centres = centres.withColumn("centre_root", F.col("centre"))
-    links = tried = documents.sparkSession.createDataFrame([], "a long, b long")
-    count = 1
-    while True:
-        pairs = open_.join(centres, "bucket").where(near & (F.col("root") != F.col("centre_root")))
-        pairs = pairs.select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        links = links.unionByName(stored(_similar(pairs, sets, percent), "links"))
-        tried = tried.unionByName(pairs)
-        roots = stored(connected_components(links), "roots")
-        # a bucket is done when every member was a centre (of two, one is enough) or all are in one component
-        left = members.where(F.col("size") > max(count, 2)).join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-        left = stored(left.withColumn("root", F.coalesce("root", "set_key")), "left")
-        apart = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        open_ = stored(left.join(apart.select("bucket"), "bucket", "left_semi"), "open")
-        if open_.isEmpty():
-            return roots
-        count *= _MORE
-        chosen = open_.where(F.pmod(F.xxhash64("bucket", "set_key"), F.col("size")) < count)
-        centres = chosen.select("bucket", F.col("set_key").alias("centre"), F.col("n_shingles").alias("of_centre"), F.col("root").alias("centre_root"))
+    pairs = members.join(centres, "bucket").where(near & (F.col("root") != F.col("centre_root")))
+    return pairs.select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
