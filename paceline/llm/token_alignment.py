@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -32,17 +31,11 @@ from paceline.llm.tokens import byte_signs
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Distinct words that a task remembers, and characters of the longest one.
 _REMEMBERED, _LONGEST = 200_000, 40
-_ROWS = 500
+#: Characters of words that are tokenized at once, and of texts that are aligned at once.
+_SLICE, _TEXTS = 1 << 16, 1 << 20
 
-
-@dataclass(frozen=True, slots=True)
-class Aligned:
-    """Tokens of A and of B in a part of a text, its groups as text, and the linked pairs as bytes."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
+#: Tokens of A and of B in a part of a text, its groups as text, and the linked pairs as bytes.
+Aligned = tuple[int, int, str, bytes]
 
 
 class Aligner:
@@ -64,48 +57,83 @@ class Aligner:
         self.kind = np.min_scalar_type(len(named) * self.factor)
         self.known: dict[str, Aligned | None] = {}
 
-    def _part(self, part: str, a_ids: list[int], a_spans: list, b_ids: list[int], b_spans: list) -> Aligned | None:
-        whole = b" " + part.encode()
+    def _words(self, words: list[str]) -> list[Aligned | None]:
+        """Align words, given to the tokenizers as one text; None for a word that one of them changes."""
+        text = " ".join(words)
+        a, b = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="offset_mapping")
+        a_ids, b_ids = a.ids, b["ids"]
         a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+        whole = b" " + text.encode()
         if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        if part.isascii():
-            a_ends, b_ends = [end for _, end in a_spans], [end + 1 for _, end in b_spans]
+            return [None] if len(words) == 1 else [x for w in words for x in self._words([w])]
+        if text.isascii():
+            a_ends, b_ends = [end for _, end in a.offsets], [end + 1 for _, end in b["offsets"]]
+            sizes = map(len, words)
         else:
             a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, links = [], []
-        i = j = 0
-        both = set(a_ends).intersection(b_ends)
-        for end in sorted(both):
-            to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            groups.append(f"{','.join(map(str, a_ids[i:to_i]))}|{','.join(map(str, b_ids[j:to_j]))}")
-            links.append(a_ids[to_i - 1] * self.factor + b_ids[to_j - 1])
-            i, j = to_i, to_j
-        return Aligned(len(a_ids), len(b_ids), ";".join(groups), np.array(links, self.kind).tobytes())
-
-    def _learn(self, parts: list[str]) -> dict[str, Aligned | None]:
-        a = self.a.encode_batch([f" {p}" for p in parts], add_special_tokens=False)
-        b = self.b.encode(parts, return_type="offset_mapping", num_threads=1)
-        return {p: self._part(p, x.ids, x.offsets, y["ids"], y["offsets"]) for p, x, y in zip(parts, a, b, strict=True)}
+            sizes = (len(w.encode()) for w in words)
+        _, last_a, last_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        links = (np.array(a_ids)[last_a] * self.factor + np.array(b_ids)[last_b]).astype(self.kind)
+        # both tokenizers end a token with every word, so each word has whole groups
+        ends = np.cumsum([n + 1 for n in sizes])
+        groups_to = np.searchsorted(np.array(a_ends)[last_a], ends, "right").tolist()
+        a_to, b_to = (last_a + 1).tolist(), (last_b + 1).tolist()
+        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
+        groups = [f"{','.join(a_text[i:to_i])}|{','.join(b_text[j:to_j])}" for i, to_i, j, to_j in zip([0, *a_to], a_to, [0, *b_to], b_to)]
+        out, at, i, j = [], 0, 0, 0
+        for to in groups_to:
+            to_i, to_j = a_to[to - 1], b_to[to - 1]
+            out.append((to_i - i, to_j - j, ";".join(groups[at:to]), links[at:to].tobytes()))
+            at, i, j = to, to_i, to_j
+        return out
+
+    def _learn(self, words: list[str]) -> dict[str, Aligned | None]:
+        """Align distinct words, in slices of bounded size."""
+        found = {}
+        # white space at a word's end would run together with the space between words
+        alone = [w for w in words if w != w.strip()]
+        found |= {w: self._words([w])[0] for w in alone}
+        words = [w for w in words if w == w.strip()]
+        for group in ([w for w in words if w.isascii()], [w for w in words if not w.isascii()]):
+            slices = np.cumsum([len(w) + 1 for w in group]) // _SLICE
+            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(group)]
+            for at, to in zip(cuts, cuts[1:]):
+                if to > at:
+                    found |= zip(group[at:to], self._words(group[at:to]), strict=True)
+        return found
 
     def align(self, texts: list[str | None]) -> list[Aligned]:
         """Null and empty texts, and those that a tokenizer doesn't give back byte by byte, have no tokens."""
         split = [_BETWEEN.split(t) if t else [] for t in texts]
-        new = {p for parts in split for p in parts if p not in self.known}
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {}
-            new = {p for parts in split for p in parts}
-        found = self._learn(list(new))
-        self.known |= {p: x for p, x in found.items() if len(p) <= _LONGEST}
+        words = {p for parts in split for p in parts}
+        if len(self.known) + len(words) > _REMEMBERED:
+            # what occurs again is worth keeping
+            self.known = {p: self.known[p] for p in words if p in self.known}
+        found = self._learn(list(words.difference(self.known)))
+        self.known |= found
         out = []
         for parts in split:
-            aligned = [self.known[p] if p in self.known else found[p] for p in parts]
-            if None in aligned:
-                aligned = []
-            out.append(Aligned(sum(x.n_a for x in aligned), sum(x.n_b for x in aligned), ";".join([x.groups for x in aligned]), b"".join([x.links for x in aligned])))
+            aligned = [self.known[p] for p in parts]
+            if not aligned or None in aligned:
+                out.append((0, 0, "", b""))
+            else:
+                n_a, n_b, groups, links = zip(*aligned)
+                out.append((sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
+        for word in found:
+            if len(word) > _LONGEST:
+                del self.known[word]
         return out
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges of bounded size; a longer text is a range by itself."""
+    sizes, at = np.cumsum([len(t) if t else 0 for t in texts.to_pylist()]), 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _TEXTS, "right")))
+        yield at, to
+        at = to
+
+
 def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Both tokenizers' tokens of every text, aligned: (id, n_a, n_b, groups, links), one row per input row.
 
@@ -119,10 +147,11 @@ def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_colum
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_file, piece_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(at, _ROWS)
+            for at, to in _slices(batch.column(1)):
+                part = batch.slice(at, to - at)
                 found = aligner.align(part.column(1).to_pylist())
-                columns = [pa.array([getattr(x, n) for x in found], t) for n, t in (("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.binary()))]
+                kinds = pa.int64(), pa.int64(), pa.string(), pa.binary()
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*found), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], [id_column, "n_a", "n_b", "groups", "links"])
 
     return documents.select(id_column, text_column).mapInArrow(rows, f"`{id_column}` {kind}, n_a long, n_b long, groups string, links binary")
