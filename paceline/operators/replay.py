@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from paceline.operators.merge import VALUE_COLUMNS, ids_in_table
 from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import work_root
+from paceline.sources.current_table import CurrentTable
 
 OK = "ok"
 FAILED = "failed"
@@ -167,35 +168,21 @@ def apply_runs(
     return final.select(*ACTIVITY_COLUMNS), verdicts
 
 
-def merge_into_store(
-    store, batches: DataFrame, run_col: str = "run_id", insert_null_ids: bool = True, meta: dict | None = None,
-    buckets: list[int] | None = None, before_publish: Callable[[DataFrame], None] | None = None,
+def merge_runs(
+    table: CurrentTable, batches: DataFrame, step: int, run_col: str = "run_id", insert_null_ids: bool = True,
+    before_switch: Callable[[DataFrame], None] | None = None,
 ) -> tuple[DataFrame, bool]:
-    """Apply `batches` to the current version of a TableStore and publish the result.
-
-    Returns (verdicts, published). Nothing is published when no run applies.
-    On a bucketed version only the buckets holding batch ids are read and
-    rewritten (all copies of an id share a bucket, so the merge of those
-    buckets is the merge of the table); an unbucketed version (a registered
-    source) is merged whole once and published bucketed. `buckets` may pass
-    the batch's buckets when the caller has them already. `before_publish` is
-    called with the verdicts before anything is published, so what it records
-    isn't lost if the job stops in between.
+    """Apply `batches` to a table and make the result current; returns (verdicts, changed).
+
+    The rows stay as they are when no run applies. `before_switch` is called
+    with the verdicts before the result is current, so what it records isn't
+    lost if the job stops in between.
     """
-    record = before_publish or (lambda verdicts: None)
-    if store.is_bucketed():
-        if buckets is None:
-            buckets = store.buckets_of(batches)
-        changed, verdicts = apply_runs(store.read(buckets), batches, run_col, insert_null_ids)
-        record(verdicts)
-        if verdicts.where("ok").isEmpty():
-            return verdicts, False
-        store.publish_buckets(changed, buckets, meta)
-        return verdicts, True
-    current = store.read()
-    final, verdicts = apply_runs(current, batches, run_col, insert_null_ids)
-    record(verdicts)
+    final, verdicts = apply_runs(table.read(), batches, run_col, insert_null_ids)
+    if before_switch:
+        before_switch(verdicts)
     if verdicts.where("ok").isEmpty():
+        table.keep(step)
         return verdicts, False
-    store.publish_full(final, meta, stats_from=current.select(store.key))
+    table.replace(final, step)
     return verdicts, True

@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over the landed tables of a data folder.
 
 Each job reads its input table as a stream, processes whatever has landed
-(trigger availableNow) and returns its result. Its state (table versions,
-logs, stream checkpoint) lives in a new folder under the shared work folder,
+(trigger availableNow) and returns its result. Its state (tables, logs,
+stream checkpoint) lives in a new folder under the shared work folder,
 or under `root` to resume an earlier run.
 """
 
@@ -30,7 +30,7 @@ def streaming_upsert(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or job_dir(spark, "stream-upsert")
     handler = StagedUpsert(root, table_path(data_dir, "activities"))
     _run(spark, data_dir, "staged_activities", handler, root)
-    return handler.store(spark).read()
+    return handler.table(spark).read()
 
 
 def streaming_weekly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

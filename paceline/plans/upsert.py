@@ -1,10 +1,8 @@
 """Keyed upserts into the activity table: single batches, syncs and replays.
 
-Jobs that change the table publish a new table version through a TableStore
-under the shared work folder (or `store_root`): the id buckets the batch
-touches are rewritten, the others carried over. The input table is
-registered as the first version and never modified. A failed check leaves
-the current version as it was.
+Jobs that change the table write the changed table to a new folder under the
+shared work folder (or `store_root`) and then make it the current one. The
+input table is never modified. A failed check leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -14,18 +12,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paceline.operators import feed
 from paceline.operators import merge as merge_ops
-from paceline.operators.replay import merge_into_store
+from paceline.operators.replay import merge_runs
 from paceline.functions.calendar import local_date
 from paceline.operators import repair
 from paceline.operators.rollups import km
-from paceline.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import job_dir
 from paceline.settings import DASHBOARD_YEAR_DAYS, DASHBOARD_ZONE, FROZEN_DAYS_ELAPSED, HALF_YEAR, RUN_TYPE
-from paceline.sources.table_store import TableStore
+from paceline.sources.current_table import CurrentTable
 from paceline.sources.tables import ensure_activity_table, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -58,23 +55,22 @@ def merge_row_actions(spark: SparkSession, data_dir: str, run_id: int | None = N
     return actions
 
 
-def _store(spark: SparkSession, data_dir: str, store_root: str | None, name: str) -> TableStore:
-    store = TableStore(spark, store_root or job_dir(spark, name))
-    if store.current() is None:
-        store.register(table_path(data_dir, "activities"), {"source": "activities"})
-    return store
+def _table(spark: SparkSession, data_dir: str, store_root: str | None, name: str) -> CurrentTable:
+    return CurrentTable(spark, store_root or job_dir(spark, name), read_table(spark, data_dir, "activities"))
 
 
 def upsert_activities(
     spark: SparkSession, data_dir: str, run_id: int | None = None, store_root: str | None = None
 ) -> DataFrame:
     """Merge staged run `run_id` (default the smallest) into the table; return the current table."""
-    store = _store(spark, data_dir, store_root, "upsert")
+    table = _table(spark, data_dir, store_root, "upsert")
     run_id, batch = _staged_run(spark, data_dir, run_id)
-    _, published = merge_into_store(store, batch, "run_id", insert_null_ids=True, meta={"staged_run": run_id})
-    if not published:
+    if run_id is None:
+        return table.read()
+    _, changed = merge_runs(table, batch, run_id)
+    if not changed:
         log.warning("staged run %s not applied: a repeated id already exists in the table", run_id)
-    return store.read()
+    return table.read()
 
 
 def activity_change_log(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -89,9 +85,9 @@ def latest_staged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_ops.latest_versions(read_table(spark, data_dir, "staged_activities"))
 
 
-def _stage(batches: DataFrame, store: TableStore) -> DataFrame:
-    """Write typed batches beside the table's versions, in a new folder, and read them back."""
-    path = f"{store.root}/staged/{uuid.uuid4().hex}"
+def _stage(batches: DataFrame, table: CurrentTable) -> DataFrame:
+    """Write typed batches beside the table, in a new folder, and read them back."""
+    path = f"{table.root}/staged/{uuid.uuid4().hex}"
     batches.write.parquet(path)
     return batches.sparkSession.read.schema(batches.schema).parquet(path)
 
@@ -105,18 +101,18 @@ def sync_once(
     before anything is merged, and its in-window or null-start records are
     merged by id. A failed check or a repeated id that exists in the table
     leaves the table unchanged. The typed batch is staged before the merge, and
-    the outcome is recorded beside the table's versions, failures included.
+    the outcome is recorded beside the table, failures included.
     """
     runs = read_table(spark, data_dir, "sync_runs")
     if run_id is None:
         run_id = runs.agg(F.min("run_id")).first()[0]
-    store = _store(spark, data_dir, store_root, "sync")
+    table = _table(spark, data_dir, store_root, "sync")
     this_run = F.col("run_id") == F.lit(run_id)
 
     def record() -> None:
         row = [(run_id, outcome["status"], outcome["records"], outcome["in_window"])]
         rows = spark.createDataFrame(row, "run_id bigint, status string, records bigint, in_window bigint")
-        rows.write.mode("append").parquet(f"{store.root}/outcomes")
+        rows.write.mode("append").parquet(f"{table.root}/outcomes")
 
     def record_verdict(verdicts: DataFrame) -> None:
         if not verdicts.where(~F.col("ok")).isEmpty():
@@ -132,13 +128,12 @@ def sync_once(
         if outcome["status"] != "ok":
             log.warning("sync run %s failed: %s", run_id, outcome["status"])
             record()
-            return store.read(), outcome
-        batch = _stage(ev.batches.drop("page_no", "position"), store)
-        meta = {"sync_run": run_id, "outcome": outcome}
-        merge_into_store(store, batch, "run_id", insert_null_ids=True, meta=meta, before_publish=record_verdict)
+            return table.read(), outcome
+        batch = _stage(ev.batches.drop("page_no", "position"), table)
+        merge_runs(table, batch, run_id, before_switch=record_verdict)
         if outcome["status"] != "ok":
             log.warning("sync run %s failed: a repeated id already exists in the table", run_id)
-        return store.read(), outcome
+        return table.read(), outcome
     finally:
         ev.release()
 
@@ -153,12 +148,12 @@ def incremental_sync(spark: SparkSession, data_dir: str, run_id: int | None = No
 def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply every sync run in run order, skipping failed runs; return the final table.
 
-    The published version records the last run applied, so calling again with
-    the same `store_root` resumes after it and applies no run twice. The typed
-    batches and each run's outcome are written beside the table versions.
+    The table records the last run applied, so calling again with the same
+    `store_root` resumes after it and applies no run twice. The typed batches
+    and each run's outcome are written beside the table.
     """
-    store = _store(spark, data_dir, store_root, "replay")
-    done = (store.current() or {}).get("meta", {}).get("last_run")
+    table = _table(spark, data_dir, store_root, "replay")
+    done = table.step()
     pages = read_table(spark, data_dir, "activity_pages")
     runs = read_table(spark, data_dir, "sync_runs")
     if done is not None:
@@ -166,10 +161,10 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
         runs = runs.where(F.col("run_id") > F.lit(done))
     last = runs.agg(F.max("run_id")).first()[0]
     if last is None:
-        return store.read()
+        return table.read()
     ev = feed.RunEvaluation(pages, runs, persist=True)
     outcomes = ev.outcomes
-    batches = _stage(ev.batches.drop("page_no", "position"), store)
+    batches = _stage(ev.batches.drop("page_no", "position"), table)
 
     def record(verdicts: DataFrame) -> None:
         recorded = outcomes.join(verdicts.select(F.col("run").alias("run_id"), "ok"), "run_id", "left").select(
@@ -178,16 +173,12 @@ def replay_sync_runs(spark: SparkSession, data_dir: str, store_root: str | None
             .otherwise(F.col("status")).alias("status"),
             "records", "in_window",
         )
-        # a replay that stopped before publishing writes the same outcomes again
-        recorded.write.mode("overwrite").parquet(f"{store.root}/outcomes/after_{last}")
+        # a replay that stopped before its table was current writes the same outcomes again
+        recorded.write.mode("overwrite").parquet(f"{table.root}/outcomes/after_{last}")
 
-    _, published = merge_into_store(
-        store, batches, "run_id", insert_null_ids=True, meta={"last_run": last}, before_publish=record
-    )
-    if not published:
-        store.mark({"last_run": last})
+    merge_runs(table, batches, last, before_switch=record)
     ev.release()
-    return store.read()
+    return table.read()
 
 
 def sync_and_report(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -207,9 +198,8 @@ def sync_and_report(spark: SparkSession, data_dir: str, store_root: str | None =
 
 
 def repair_activity_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Publish the table without repeated rows and ids as a new version; return it with `unresolved` marks."""
-    schema = T.StructType([*ACTIVITY_SCHEMA.fields, T.StructField("unresolved", T.BooleanType())])
-    store = TableStore(spark, store_root or job_dir(spark, "repair"), schema=schema)
-    table = read_table(spark, data_dir, "activities")
-    store.publish_full(repair.repaired(table, read_table(spark, data_dir, "staged_activities")), stats_from=table.select("id"))
-    return store.read()
+    """Make a table without repeated rows and ids the current one; return it with `unresolved` marks."""
+    activities = read_table(spark, data_dir, "activities")
+    table = CurrentTable(spark, store_root or job_dir(spark, "repair"), activities)
+    table.replace(repair.repaired(activities, read_table(spark, data_dir, "staged_activities")), 0)
+    return table.read()

@@ -6,16 +6,19 @@ Staged rows arrive as a stream. Each micro-batch is applied with
 * its rows are first appended to a staged log under the job root (one folder
   per epoch, overwritten if the epoch is replayed);
 * rows with a null id are quarantined and never applied;
-* if every run in the micro-batch is newer than the last run applied, the
-  runs are merged onto the current table version in run order; a run that
-  arrives late (older than one already applied) makes every run seen so far be
-  decided again, and the ids of late runs and of runs decided differently be
-  rebuilt from the base table and the staged log, so the result never
-  depends on arrival order or on how runs group into micro-batches;
+* if every run in the micro-batch is newer than all runs before, the runs are
+  merged onto the current table in run order; a run that arrives late makes
+  every run seen so far be applied again, from the base table and the staged
+  log, so the result never depends on arrival order or on how runs group into
+  micro-batches;
 * a run whose repeated id already exists in the table is rejected whole and
   quarantined with its reason;
-* the new table version is published only after it is written, and records
-  the epoch, so a replayed epoch is recognised and not applied twice.
+* the new table becomes current only after it is written, together with its
+  epoch, so a replayed epoch is recognised and not applied twice.
+
+Which epochs and runs came before is known from the stream's checkpoint and the
+staged log. If the session's catalog has lost the current table, it is built
+again from the base table and the log.
 
 No watermark is used: late runs and edits of old activities are never
 dropped. The table and logs live under a root in the shared work folder;
@@ -27,88 +30,71 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paceline.operators.replay import REPEATED_ID, apply_runs, merge_into_store, run_verdicts
+from paceline.operators.replay import REPEATED_ID, apply_runs, run_verdicts
 from paceline.schema import ACTIVITY_COLUMNS, STAGED_SCHEMA
-from paceline.sources.table_store import TableStore
+from paceline.sources.current_table import CurrentTable
 from paceline.sources.tables import read_activities
 
 
 class StagedUpsert:
-    """foreachBatch handler applying staged runs to a TableStore."""
+    """foreachBatch handler applying staged runs to the activity table."""
 
     def __init__(self, root: str, base_table: str):
         self.root = root.rstrip("/")
         self.base_table = base_table
 
-    def store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, f"{self.root}/table")
+    def table(self, spark: SparkSession) -> CurrentTable:
+        return CurrentTable(spark, f"{self.root}/table", read_activities(spark, self.base_table))
 
-    def staged_log(self, spark: SparkSession) -> DataFrame:
+    def staged_log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of all logged micro-batches, or of those before an epoch."""
+        schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField("epoch", T.LongType())])
         try:
-            return spark.read.schema(STAGED_SCHEMA).parquet(f"{self.root}/staged_log/*")
+            rows = spark.read.schema(schema).option("basePath", f"{self.root}/staged_log").parquet(f"{self.root}/staged_log/epoch=*")
         except AnalysisException:
             return spark.createDataFrame([], STAGED_SCHEMA)
+        return (rows if before is None else rows.where(F.col("epoch") < before)).drop("epoch")
 
     def _write_epoch(self, df: DataFrame, kind: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{kind}/epoch={epoch:09d}")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        store = self.store(spark)
-        current = store.current()
-        if current is None:
-            store.register(self.base_table, {"source": "base"})
-            current = store.current()
-        meta = current["meta"]
-        if meta.get("epoch", -1) >= epoch:
-            self.after_replay(spark, epoch, store)
+        table = self.table(spark)
+        applied = table.step()
+        if applied is not None and applied >= epoch:
+            self.after_replay(spark, epoch)
             return
         self._write_epoch(batch.select(*STAGED_SCHEMA.fieldNames()), "staged_log", epoch)
-        span = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        if span[0] is None:
+        first = batch.agg(F.min("run_id")).first()[0]
+        if first is None:
             return
-        applied = meta.get("last_run")
-        last = span[1] if applied is None else max(applied, span[1])
-        new_meta = {"epoch": epoch, "last_run": last}
-        late = applied is not None and span[0] <= applied
+        newest = self.staged_log(spark, before=epoch).agg(F.max("run_id")).first()[0]
+        late = newest is not None and (first <= newest or applied is None)
         runs = self.staged_log(spark) if late else batch
-
-        def set_aside(verdicts: DataFrame) -> None:
-            nulls = runs.where(F.col("id").isNull()).select("run_id", F.lit("null_id").alias("reason"), *ACTIVITY_COLUMNS)
-            rejected = (
-                runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
-                .select("run_id", "reason", *ACTIVITY_COLUMNS)
-            )
-            # a row without a reason says that the run was looked at again
-            seen = runs.select("run_id").distinct()
-            self._write_epoch(nulls.unionByName(rejected).unionByName(seen, allowMissingColumns=True), "quarantine", epoch)
-
         keyed = runs.where(F.col("id").isNotNull())
-        if late:
-            base = read_activities(spark, self.base_table)
-            verdicts = run_verdicts(base, keyed)
-            ids = self._redone(keyed, verdicts, batch, epoch)
-        else:
-            ids = keyed.select("id").distinct()
-        buckets = store.buckets_of(ids) if store.is_bucketed() else None
-        previous = store.read(buckets)
-        if not late:
-            _, published = merge_into_store(
-                store, keyed, "run_id", insert_null_ids=False, meta=new_meta, buckets=buckets, before_publish=set_aside
-            )
-            if not published:
-                store.mark(new_meta)
+        previous = table.read()
+        start = table.base if late else previous
+        verdicts = run_verdicts(start, keyed)
+        ids = self._redone(keyed, verdicts, batch, epoch) if late else keyed.select("id").distinct()
+        self._set_aside(runs, verdicts, epoch)
+        if verdicts.where("ok").isEmpty() and not late:
+            table.keep(epoch)
         else:
-            set_aside(verdicts)
-            if buckets is None:
-                final, _ = apply_runs(base, keyed, insert_null_ids=False, verdicts=verdicts)
-                store.publish_full(final, new_meta, stats_from=base.select("id"))
-            else:
-                touched = store.bucket(store.width()).isin(buckets)
-                final, _ = apply_runs(base.where(touched), keyed.where(touched), insert_null_ids=False, verdicts=verdicts)
-                store.publish_buckets(final, buckets, new_meta)
-        self.after_publish(spark, epoch, previous, store.read(buckets), ids)
+            final, _ = apply_runs(start, keyed, insert_null_ids=False, verdicts=verdicts)
+            table.replace(final, epoch)
+        self.after_switch(spark, epoch, previous, table.read(), ids)
+
+    def _set_aside(self, runs: DataFrame, verdicts: DataFrame, epoch: int) -> None:
+        """Quarantine rows without an id and rejected runs."""
+        nulls = runs.where(F.col("id").isNull()).select("run_id", F.lit("null_id").alias("reason"), *ACTIVITY_COLUMNS)
+        rejected = runs.join(verdicts.where(~F.col("ok")).select(F.col("run").alias("run_id"), "reason"), "run_id")
+        # a row without a reason says that the run was looked at again
+        seen = runs.select("run_id").distinct()
+        rows = nulls.unionByName(rejected.select("run_id", "reason", *ACTIVITY_COLUMNS)).unionByName(seen, allowMissingColumns=True)
+        self._write_epoch(rows, "quarantine", epoch)
 
     def _redone(self, log: DataFrame, verdicts: DataFrame, batch: DataFrame, epoch: int) -> DataFrame:
         """Ids that late runs can have changed: their own, and those of runs that are now decided differently."""
@@ -119,17 +105,17 @@ class StagedUpsert:
         # kept, as the quarantine it depends on is about to be written
         return log.join(runs, "run_id", "left_semi").select("id").distinct().checkpoint()
 
-    def after_publish(
+    def after_switch(
         self, spark: SparkSession, epoch: int, previous: DataFrame, current: DataFrame, ids: DataFrame
     ) -> None:
         """Hook for jobs that keep results derived from the table current.
 
-        Only rows with one of `ids` can have changed. `previous` and `current` hold
-        (at least) those rows, as they were before this batch and as they are now.
+        `previous` and `current` are the table before this batch and now. Only rows
+        with one of `ids` can have changed.
         """
 
-    def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
-        """Hook called when an epoch whose version is already published comes again."""
+    def after_replay(self, spark: SparkSession, epoch: int) -> None:
+        """Hook called when an epoch that is already applied comes again."""
 
     def quarantine(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """run_id, reason and the rows that were not applied, as of now or of the epoch `before` began.

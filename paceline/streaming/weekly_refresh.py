@@ -2,10 +2,8 @@
 
 After each micro-batch is merged (see upsert_stream), only the athletes the
 batch can have changed are recomputed: those who own a changed row now or did
-before. The weekly result is kept in ranges of athletes, of which only those
-with a recomputed athlete are written again. Results are
-recomputed from the table, never incremented, so a replayed batch cannot
-count anything twice.
+before. The weeks of all others are carried over. Results are recomputed from the
+table, never incremented, so a replayed batch cannot count anything twice.
 """
 
 from __future__ import annotations
@@ -14,24 +12,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paceline.operators import rollups
 from paceline.operators.filters import local_date_between, near_dates, of_type
 from paceline.operators.profiles import with_profile
 from paceline.schema import ATHLETE_SCHEMA
 from paceline.settings import HALF_YEAR
-from paceline.sources.table_store import TableStore
+from paceline.sources.current_table import CurrentTable
 from paceline.streaming.upsert_stream import StagedUpsert
 
 WEEKLY_SCHEMA = "athlete_id bigint, week date, weekly_distance double"
-_WEEKLY_STRUCT = T.StructType(
-    [
-        T.StructField("athlete_id", T.LongType()),
-        T.StructField("week", T.DateType()),
-        T.StructField("weekly_distance", T.DoubleType()),
-    ]
-)
 
 
 def weekly_by_athlete(table: DataFrame, athletes: DataFrame, period: tuple[date, date] = HALF_YEAR) -> DataFrame:
@@ -40,48 +30,38 @@ def weekly_by_athlete(table: DataFrame, athletes: DataFrame, period: tuple[date,
     return rollups.weekly_distance(rows, F.col("zone"), "monday", ["athlete_id"])
 
 
-# Athletes of a range, with up to 27 weeks each.
-_ATHLETES_PER_RANGE = 1 << 17
-
-
 class WeeklyRefresh(StagedUpsert):
     def __init__(self, root: str, base_table: str, athletes_path: str):
         super().__init__(root, base_table)
         self.athletes_path = athletes_path
 
-    def weekly_store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, f"{self.root}/weekly", schema=_WEEKLY_STRUCT, key="athlete_id", rows_per_bucket=_ATHLETES_PER_RANGE)
+    def weeks(self, spark: SparkSession) -> CurrentTable:
+        return CurrentTable(spark, f"{self.root}/weekly", spark.createDataFrame([], WEEKLY_SCHEMA))
 
     def _athletes(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ATHLETE_SCHEMA).parquet(self.athletes_path)
 
     def weekly(self, spark: SparkSession) -> DataFrame:
-        store = self.weekly_store(spark)
-        if store.current() is None:
-            return weekly_by_athlete(self.store(spark).read(), self._athletes(spark))
-        return store.read()
+        weeks = self.weeks(spark)
+        return weeks.read() if weeks.exists() else weekly_by_athlete(self.table(spark).read(), self._athletes(spark))
 
     def _rebuild(self, spark: SparkSession, epoch: int) -> None:
-        table = self.store(spark).read()
-        owners = table.select("athlete_id").distinct()
-        self.weekly_store(spark).publish_full(weekly_by_athlete(table, self._athletes(spark)), {"epoch": epoch}, stats_from=owners)
+        self.weeks(spark).replace(weekly_by_athlete(self.table(spark).read(), self._athletes(spark)), epoch)
 
-    def after_publish(
+    def after_switch(
         self, spark: SparkSession, epoch: int, previous: DataFrame, current: DataFrame, ids: DataFrame
     ) -> None:
-        weeks = self.weekly_store(spark)
-        if weeks.current() is None:
+        weeks = self.weeks(spark)
+        if not weeks.exists():
             self._rebuild(spark, epoch)
             return
         changed = previous.select("id", "athlete_id").unionByName(current.select("id", "athlete_id"))
         touched = changed.join(ids, "id", "left_semi").select("athlete_id").distinct()
-        ranges = weeks.buckets_of(touched)
-        fresh = weekly_by_athlete(self.store(spark).read().join(touched, "athlete_id", "left_semi"), self._athletes(spark))
-        others = weeks.read(ranges).join(touched, "athlete_id", "left_anti")
-        weeks.publish_buckets(others.unionByName(fresh), ranges, {"epoch": epoch})
-
-    def after_replay(self, spark: SparkSession, epoch: int, store: TableStore) -> None:
-        """Catch up if the job stopped after publishing the table and before refreshing the weeks."""
-        done = (self.weekly_store(spark).current() or {}).get("meta", {}).get("epoch", -1)
-        if done < epoch:
+        fresh = weekly_by_athlete(current.join(touched, "athlete_id", "left_semi"), self._athletes(spark))
+        weeks.replace(weeks.read().join(touched, "athlete_id", "left_anti").unionByName(fresh), epoch)
+
+    def after_replay(self, spark: SparkSession, epoch: int) -> None:
+        """Catch up if the job stopped after the table was switched and before the weeks were refreshed."""
+        done = self.weeks(spark).step()
+        if done is None or done < epoch:
             self._rebuild(spark, epoch)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from paceline.plans import sync
 from paceline.schema import ACTIVITY_SCHEMA
-from paceline.sources.table_store import TableStore
 from paceline.sources.tables import read_table, table_path
 from paceline.streaming.page_stream import PageIngest
 from paceline.streaming.sources import stream_folder
@@ -68,9 +67,8 @@ def test_upsert_stream_out_of_order_and_restart(spark, odd_dir, tmp_path):
     run_stream(stream_folder(spark, landing, "staged_activities", 3), handler, f"{root}/checkpoint").awaitTermination()
     land_by_run(table_path(odd_dir, "staged_activities"), landing, runs[half:], start=half)
     run_stream(stream_folder(spark, landing, "staged_activities", 3), handler, f"{root}/checkpoint").awaitTermination()
-    assert_same_rows(handler.store(spark).read().collect(), expected_stream_table(odd_dir))
-    epochs = [e["meta"].get("epoch") for e in [handler.store(spark).current()]]
-    assert epochs[0] is not None and epochs[0] >= 2
+    assert_same_rows(handler.table(spark).read().collect(), expected_stream_table(odd_dir))
+    assert handler.table(spark).step() >= 2
     quarantined = handler.quarantine(spark)
     nulls = sum(1 for r in bf.load(odd_dir, "staged_activities") if r["id"] is None)
     assert quarantined.where("reason = 'null_id'").count() == nulls
@@ -81,10 +79,10 @@ def test_replayed_epoch_is_not_applied_twice(spark, odd_dir, tmp_path):
     handler = StagedUpsert(root, table_path(odd_dir, "activities"))
     staged = read_table(spark, odd_dir, "staged_activities")
     handler(staged, 0)
-    once = handler.store(spark).read().collect()
+    once = handler.table(spark).read().collect()
     handler(staged, 0)
-    assert handler.store(spark).current()["version"] == 2
-    assert_same_rows(handler.store(spark).read().collect(), once)
+    assert len(list((tmp_path / "job" / "table").glob("rows-*"))) == 1
+    assert_same_rows(handler.table(spark).read().collect(), once)
     assert_same_rows(once, expected_stream_table(odd_dir))
 
 
@@ -95,18 +93,29 @@ def test_weekly_refresh_matches_recomputation(spark, odd_dir, tmp_path):
     land_by_run(table_path(odd_dir, "staged_activities"), landing, runs)
     handler = WeeklyRefresh(root, table_path(odd_dir, "activities"), table_path(odd_dir, "athletes"))
     run_stream(stream_folder(spark, landing, "staged_activities", 5), handler, f"{root}/checkpoint").awaitTermination()
-    final = handler.store(spark).read()
+    final = handler.table(spark).read()
     want = weekly_by_athlete(final, read_table(spark, odd_dir, "athletes")).collect()
     assert_same_rows(handler.weekly(spark).collect(), want)
 
 
+def test_a_lost_catalog_loses_no_rows(spark, odd_dir, tmp_path):
+    """Without a metastore, a new application doesn't know the current table; the log still has every run."""
+    handler = StagedUpsert(str(tmp_path / "job"), table_path(odd_dir, "activities"))
+    staged = read_table(spark, odd_dir, "staged_activities")
+    middle = staged.agg({"run_id": "avg"}).first()[0]
+    handler(staged.where(staged["run_id"] < middle), 0)
+    spark.sql(f"DROP VIEW {handler.table(spark).name}")
+    handler(staged.where(staged["run_id"] >= middle), 1)
+    assert_same_rows(handler.table(spark).read().collect(), expected_stream_table(odd_dir))
+
+
 class StopsBeforeRefresh(WeeklyRefresh):
-    def after_publish(self, *_):
+    def after_switch(self, *_):
         raise RuntimeError("stopped")
 
 
 def test_weekly_refresh_catches_up_after_a_stop(spark, odd_dir, tmp_path):
-    """A job that stops between publishing the table and refreshing the weeks loses neither weeks nor quarantine."""
+    """A job that stops between switching the table and refreshing the weeks loses neither weeks nor quarantine."""
     args = str(tmp_path / "job"), table_path(odd_dir, "activities"), table_path(odd_dir, "athletes")
     staged = read_table(spark, odd_dir, "staged_activities")
     middle = staged.agg({"run_id": "avg"}).first()[0]
@@ -115,48 +124,32 @@ def test_weekly_refresh_catches_up_after_a_stop(spark, odd_dir, tmp_path):
     with pytest.raises(RuntimeError):
         StopsBeforeRefresh(*args)(staged.where(staged["run_id"] >= middle), 1)
     handler(staged.where(staged["run_id"] >= middle), 1)
-    want = weekly_by_athlete(handler.store(spark).read(), read_table(spark, odd_dir, "athletes")).collect()
+    want = weekly_by_athlete(handler.table(spark).read(), read_table(spark, odd_dir, "athletes")).collect()
     assert_same_rows(handler.weekly(spark).collect(), want)
     assert handler.quarantine(spark).where("reason = 'null_id'").count() == staged.where("id is null").count()
 
 
-class SmallRanges(WeeklyRefresh):
-    def store(self, spark):
-        return TableStore(spark, f"{self.root}/table", rows_per_bucket=10)
-
-    def weekly_store(self, spark):
-        store = super().weekly_store(spark)
-        store.rows_per_bucket = 1
-        return store
-
-
-def test_a_late_run_overturns_a_newer_one_and_leaves_the_rest_alone(spark, tmp_path):
+def test_a_late_run_overturns_a_newer_one(spark, tmp_path):
     day = "2025-03-03T12:00:00Z"
     base = [activity(i, day, 1000, athlete_id=i // 20) for i in range(2, 200, 2)]
     write_activities(spark, str(tmp_path), base)
     write_athletes(spark, str(tmp_path), [(i, "UTC", 100) for i in range(10)])
-    handler = SmallRanges(str(tmp_path / "job"), table_path(str(tmp_path), "activities"), table_path(str(tmp_path), "athletes"))
+    handler = WeeklyRefresh(str(tmp_path / "job"), table_path(str(tmp_path), "activities"), table_path(str(tmp_path), "athletes"))
 
     def staged(run, rows):
         columns = {"run_id": F.lit(run).cast("bigint"), "staged_at": F.lit(instant(day))}
         return spark.createDataFrame(rows, ACTIVITY_SCHEMA).withColumns(columns)
 
-    def paths(store):
-        return set(store.current()["paths"])
-
     # run 5 inserts id 51 twice and gives id 150 to another athlete; run 3 comes late and inserts 51 first, so run 5 fails
     newer = [activity(51, day, 7000, athlete_id=2), activity(51, day, 7000, athlete_id=2), activity(150, day, 9000, athlete_id=3)]
     handler(staged(5, newer), 0)
-    table, weeks = paths(handler.store(spark)), paths(handler.weekly_store(spark))
     late = [activity(51, day, 3000, athlete_id=2)]
     handler(staged(3, late), 1)
 
-    assert_same_rows(handler.store(spark).read().collect(), base + late)
+    assert_same_rows(handler.table(spark).read().collect(), base + late)
     want = weekly_by_athlete(spark.createDataFrame(base + late, ACTIVITY_SCHEMA), read_table(spark, str(tmp_path), "athletes"))
     assert_same_rows(handler.weekly(spark).collect(), want.collect())
     assert handler.quarantine(spark).select("run_id").distinct().collect() == [(5,)]
-    assert len(table & paths(handler.store(spark))) == len(table) - 2  # ids 51 and 150
-    assert len(weeks) == 5 and len(weeks & paths(handler.weekly_store(spark))) == 3  # athletes 2, 3 and 7, in pairs
 
 
 def test_page_stream_equals_batch_sync(spark, odd_dir, tmp_path):
