@@ -11,7 +11,9 @@ Piece probabilities are fitted by expectation-maximisation on word counts.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +21,60 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from paceline.llm.words import LETTERS, hash_words, mix, power_tables, text_bytes, word_ends
 
-#: Longest piece used, and the length at which longer words are cut, in bytes.
-LONGEST_PIECE = 8
-LONGEST_WORD = 24
-_CHUNK = 40_000
+#: Words are summed over together by length in bytes: up to so many, how many at a time, and with which numbers.
+_BATCHES = ((24, 40_000, np.float64), (96, 4_000, np.longdouble), (1500, 200, np.longdouble))
+#: Bytes of a still longer word that are looked at at once.
+_STRETCH = 1 << 16
 #: The chance that a word is quoted from any of the languages.
 _QUOTED = 0.05
 
 
+@dataclass(frozen=True)
+class Pieces:
+    """A vocabulary: the rising hashes of its pieces, and the length of the longest in bytes."""
+
+    hashes: np.ndarray
+    longest: int
+
+    def find(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashed spans are pieces, and which pieces they are."""
+        hit = np.flatnonzero(self._likely[spans >> np.uint64(44)])
+        piece = np.minimum(np.searchsorted(self.hashes, spans[hit]), len(self.hashes) - 1)
+        true = self.hashes[piece] == spans[hit]
+        return hit[true], piece[true]
+
+    @cached_property
+    def _likely(self) -> np.ndarray:
+        out = np.zeros(1 << 20, bool)
+        out[self.hashes >> np.uint64(44)] = True
+        return out
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and the probability of each piece (rows, by rising hash) in each of them (columns)."""
+    """Languages and the probability of each piece (rows, as in `pieces`) in each of them (columns)."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     chances: np.ndarray
 
 
-def vocabulary(rank_file: str) -> np.ndarray:
-    """Hashes, rising, of the pieces of a rank file (lines of a base64 piece and its rank).
+def vocabulary(rank_file: str) -> Pieces:
+    """The pieces of a rank file (lines of a base64 piece and its rank) that can occur in a word.
 
-    Pieces are matched in lower case; those with a separator inside a word or
-    over the longest length are left out. A leading space marks a word's start.
+    Pieces are matched in lower case. A leading space marks a word's start; those
+    with other characters that aren't in words are of no use.
     """
     with open(rank_file, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]).lower() for line in lines if line.strip()}
-    kept = [p for p in pieces if len(p) <= LONGEST_PIECE and p[1:].translate(None, b" \n\r\t") == p[1:]]
-    data = np.frombuffer(b"".join(kept), np.uint8)
-    starts = np.cumsum([0, *map(len, kept)])
-    return np.unique(_spans(_running_hash(data), starts[:-1], starts[1:]))
+    separators = bytes(np.flatnonzero(LETTERS == 0).tolist())
+    return _hashed(sorted(p for p in pieces if p and p.removeprefix(b" ").translate(None, separators) == p.removeprefix(b" ")))
+
+
+def _hashed(pieces: list[bytes]) -> Pieces:
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    starts = np.cumsum([0, *map(len, pieces)])
+    return Pieces(np.unique(_spans(_running_hash(data), starts[:-1], starts[1:])), max(map(len, pieces)))
 
 
 def _running_hash(data: np.ndarray) -> np.ndarray:
@@ -64,19 +91,59 @@ def _spans(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut words at LONGEST_WORD bytes; returns the parts' starts and lengths and the word of each."""
-    parts = np.maximum(1, -(-(ends - starts) // LONGEST_WORD))
-    word = np.repeat(np.arange(len(starts)), parts)
-    nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = starts[word] + nth * LONGEST_WORD
-    return begin, np.minimum(ends[word] - begin, LONGEST_WORD), word
+def _batches(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, type]]:
+    """Words of similar length, and the kind of number that their chances need; those over the last bound are left out."""
+    least = -1
+    for most, count, kind in _BATCHES:
+        words = np.flatnonzero((lengths > least) & (lengths <= most))
+        yield from ((words[at : at + count], kind) for at in range(0, len(words), count))
+        least = most
+
+
+def _long_word(pieces: Pieces, word: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The logarithm of a word's chance in each language, position by position."""
+    text = np.concatenate([[32], word]).astype(np.uint8)
+    # chances of the last prefixes, the newest at the end; what lies before the word has none
+    prefixes = np.full((pieces.longest, logs.shape[1]), -np.inf)
+    prefixes[-1] = 0
+    for at in range(0, len(text), _STRETCH):
+        first = max(0, at - pieces.longest)
+        part = text[first : at + _STRETCH]
+        total, ends, lengths, found = _running_hash(part), [], [], []
+        for length in range(1, min(pieces.longest, len(part)) + 1):
+            starts = np.arange(max(0, at - first - length + 1), len(part) - length + 1)
+            hit, piece = pieces.find(_spans(total, starts, starts + length))
+            ends.append(starts[hit] + length - (at - first))
+            lengths.append(np.full(len(hit), length))
+            found.append(piece)
+        end, length, piece = (np.concatenate(x) for x in (ends, lengths, found))
+        order = np.argsort(end, kind="stable")
+        # row longest - 1 + n holds the prefix that ends n bytes into this stretch
+        known = np.concatenate([prefixes, np.full((len(part) - (at - first), logs.shape[1]), -np.inf)])
+        start, steps = (pieces.longest - 1 + end - length)[order], logs[piece[order]]
+        bounds = np.searchsorted(end[order], np.arange(1, len(known) - pieces.longest + 2)).tolist()
+        for n, (lo, hi) in enumerate(zip(bounds, bounds[1:]), pieces.longest):
+            if hi > lo:
+                known[n] = np.logaddexp.reduce(known[start[lo:hi]] + steps[lo:hi], axis=0)
+        prefixes = known[-pieces.longest :]
+    return prefixes[-1]
+
+
+def word_logs(model: LanguageModel, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The logarithm of each whole word's chance (rows) in each language (columns), over all its segmentations."""
+    out = np.zeros((len(starts), len(model.languages)))
+    for words, kind in _batches(lengths):
+        lattice = _Lattice(model.pieces, data, starts[words], lengths[words])
+        out[words] = np.log(np.maximum(lattice.words(lattice.forward(model.chances.astype(kind))), np.finfo(kind).tiny))
+    for word in np.flatnonzero(lengths > _BATCHES[-1][0]):
+        out[word] = _long_word(model.pieces, data[starts[word] : starts[word] + lengths[word]], np.log(np.maximum(model.chances, 1e-300)))
+    return out
 
 
 class _Lattice:
     """Every piece that fits somewhere in the given words, grouped by its start and end in the word."""
 
-    def __init__(self, pieces: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+    def __init__(self, pieces: Pieces, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """A space is put before each word, so positions run from 0 to length + 1."""
         self.order = np.argsort(-lengths, kind="stable")
         self.lengths = lengths[self.order] + 1
@@ -85,21 +152,15 @@ class _Lattice:
         source = np.repeat(starts[self.order], self.lengths) + at - 1
         spaced = np.where(at == 0, 32, data[np.maximum(source, 0)]).astype(np.uint8)
         total = _running_hash(spaced)
-        likely = np.zeros(1 << 20, bool)
-        likely[pieces >> np.uint64(44)] = True
         self.edges = []
         for end in range(1, int(self.lengths.max(initial=0)) + 1):
             rows = begin[:-1][: np.searchsorted(-self.lengths, -end, "right")]
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                span = _spans(total, rows + start, rows + end)
-                hit = np.flatnonzero(likely[span >> np.uint64(44)])
-                piece = np.minimum(np.searchsorted(pieces, span[hit]), len(pieces) - 1)
-                true = pieces[piece] == span[hit]
-                self.edges.append((start, end, hit[true], piece[true]))
+            for start in range(max(0, end - pieces.longest), end):
+                self.edges.append((start, end, *pieces.find(_spans(total, rows + start, rows + end))))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """The chance of each prefix of each word: (positions, words, languages)."""
-        out = np.zeros((int(self.lengths.max(initial=0)) + 1, len(self.lengths), chances.shape[1]))
+        out = np.zeros((int(self.lengths.max(initial=0)) + 1, len(self.lengths), chances.shape[1]), chances.dtype)
         out[0] = 1
         for start, end, word, piece in self.edges:
             out[end, word] += out[start, word] * chances[piece]
@@ -107,7 +168,7 @@ class _Lattice:
 
     def words(self, forward: np.ndarray) -> np.ndarray:
         """The chance of each whole word, in the order given at first."""
-        out = np.empty(forward.shape[1:])
+        out = np.empty(forward.shape[1:], forward.dtype)
         out[self.order] = forward[self.lengths, np.arange(len(self.lengths))]
         return out
 
@@ -116,7 +177,7 @@ class _Lattice:
         forward = self.forward(chances)
         whole = forward[self.lengths, np.arange(len(self.lengths))]
         backward = np.zeros_like(forward)
-        backward[self.lengths, np.arange(len(self.lengths))] = counts[self.order] / np.maximum(whole, 1e-300)
+        backward[self.lengths, np.arange(len(self.lengths))] = counts[self.order] / np.maximum(whole, np.finfo(whole.dtype).tiny)
         used = np.zeros_like(chances)
         for start, end, word, piece in reversed(self.edges):
             step = backward[end, word] * chances[piece]
@@ -125,22 +186,29 @@ class _Lattice:
         return used
 
 
-def train(pieces: np.ndarray, words: pa.Table, rounds: int = 4, smoothing: float = 0.05) -> LanguageModel:
-    """Fit piece probabilities to word counts per language (columns word, lang, count)."""
+def train(pieces: Pieces, words: pa.Table, rounds: int = 4, smoothing: float = 0.05) -> LanguageModel:
+    """Fit piece probabilities to word counts per language (columns word, lang, count).
+
+    A run of over 1,500 bytes without a separator is learned from in parts.
+    """
     languages = sorted(set(words["lang"].to_pylist()))
+    count = len(pieces.hashes)
     if not languages:
-        return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
+        return LanguageModel([], pieces, np.zeros((count, 0)))
     distinct = words["word"].combine_chunks().dictionary_encode()
     data, offsets = text_bytes(distinct.dictionary)
     counts = np.zeros((len(offsets) - 1, len(languages)))
     column = np.searchsorted(languages, words["lang"].to_pylist())
     np.add.at(counts, (distinct.indices.to_numpy(), column), words["count"].to_numpy())
-    starts, lengths, word = _cut(data, offsets[:-1], offsets[1:])
-    chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    chunks = [slice(at, at + _CHUNK) for at in range(0, len(starts), _CHUNK)]
-    lattices = [_Lattice(pieces, data, starts[c], lengths[c]) for c in chunks]
+    longest = _BATCHES[-1][0]
+    parts = np.maximum(1, -(-np.diff(offsets) // longest))
+    word = np.repeat(np.arange(len(parts)), parts)
+    starts = offsets[word] + (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
+    lengths = np.minimum(offsets[word + 1] - starts, longest)
+    chances = np.full((count, len(languages)), 1 / count)
+    lattices = [(_Lattice(pieces, data, starts[c], lengths[c]), counts[word[c]], kind) for c, kind in _batches(lengths)]
     for _ in range(rounds):
-        used = sum(lattice.expected(chances, counts[word[c]]) for c, lattice in zip(chunks, lattices, strict=True)) + smoothing
+        used = sum(lattice.expected(chances.astype(kind), n).astype(float) for lattice, n, kind in lattices) + smoothing
         chances = used / used.sum(axis=0)
     return LanguageModel(languages, pieces, chances)
 
@@ -151,12 +219,8 @@ def language_of(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
     hashes, starts, first = hash_words(data, offsets, LETTERS)
     folded = LETTERS[data]
     _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-    begin, length, word = _cut(folded, starts[sample], word_ends(folded, offsets)[sample])
-    logs = np.zeros((len(sample), len(model.languages)))
-    for at in range(0, len(begin), _CHUNK):
-        c = slice(at, at + _CHUNK)
-        lattice = _Lattice(model.pieces, folded, begin[c], length[c])
-        np.add.at(logs, word[c], np.log(np.maximum(lattice.words(lattice.forward(model.chances)), 1e-300)))
+    begin = starts[sample]
+    logs = word_logs(model, folded, begin, word_ends(folded, offsets)[sample] - begin)
     chance = np.exp(logs - logs.max(axis=1, keepdims=True))
     logs = np.log((1 - _QUOTED) * chance + _QUOTED * chance.mean(axis=1, keepdims=True))
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -167,12 +231,11 @@ def language_of(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
     return best, chance[np.arange(len(best)), best]
 
 
-def count_words(documents: DataFrame, may_learn: Column, per_language: int, most_words: int) -> pa.Table:
+def count_words(documents: DataFrame, may_learn: Column, per_language: int) -> pa.Table:
     """Word counts per language of a bounded sample of documents: (word, lang, count).
 
     About `per_language` documents of each language are taken by the hash of
-    their id, whole; of their words, the `most_words` that make up the largest
-    shares of their language are returned.
+    their id, whole, with all their words.
     """
     known = documents.select("doc_id", "text", "lang").where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), per_language / F.col("count")))
@@ -182,9 +245,7 @@ def count_words(documents: DataFrame, may_learn: Column, per_language: int, most
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = chosen.select("lang", F.explode(F.split(F.translate("text", upper, lower), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
     counts = words.where("word != ''").groupBy("lang", "word").count().withColumnRenamed("count", "n")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(F.broadcast(totals), "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "word").limit(most_words)
-    return shares.select("word", "lang", F.col("n").alias("count")).toArrow()
+    return counts.select("word", "lang", F.col("n").alias("count")).orderBy("word", "lang").toArrow()
 
 
 def with_language(documents: DataFrame, model: LanguageModel, text_column: str = "text", column: str = "language") -> DataFrame:

@@ -15,6 +15,8 @@ from paceline.llm.stored import stored
 TRAINING_DOCUMENTS = 1500
 TRAINING_CHARS = 8000
 QUALITY_THRESHOLD = 0.3
+#: Documents of each language, on average, that language models are trained on.
+LANGUAGE_DOCUMENTS = 500
 
 #: Words of a shingle, and most differing bits of linked fingerprints.
 SHINGLE_WORDS = 3
@@ -61,7 +63,7 @@ def language_model(spark: SparkSession, data_dir: str) -> language_id.LanguageMo
     """Piece probabilities of each language of the data folder's documents, learned outside the held-out quarter."""
     pieces = language_id.vocabulary(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     learn = samples.fold(F.col("doc_id"), 4) != 2
-    words = language_id.count_words(table(spark, data_dir, "documents"), learn, per_language=2000, most_words=60_000)
+    words = language_id.count_words(table(spark, data_dir, "documents"), learn, LANGUAGE_DOCUMENTS)
     return language_id.train(pieces, words)
 
 

@@ -1,6 +1,9 @@
 """Trained scores on held-out documents, and on odd ones."""
 
+import base64
+import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -48,16 +51,59 @@ def test_chain_marginals_match_all_labelings():
         assert np.allclose(got[a:b], weights / weights.sum(axis=1, keepdims=True))
 
 
-def test_word_chance_sums_over_all_segmentations():
-    pieces = {b" a": 0.1, b" ab": 0.2, b"b": 0.3, b"c": 0.05, b"bc": 0.15, b" ": 0.2}
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    ends = np.cumsum([len(p) for p in pieces])
-    hashes = language_id._spans(language_id._running_hash(data), ends - [len(p) for p in pieces], ends)
-    order = np.argsort(hashes)
-    chances = np.array(list(pieces.values()))[order, None]
-    lattice = language_id._Lattice(hashes[order], np.frombuffer(b"abc", np.uint8), np.array([0]), np.array([3]))
-    # " a|b|c", " a|bc" and " ab|c"
-    assert np.isclose(lattice.words(lattice.forward(chances))[0, 0], 0.1 * 0.3 * 0.05 + 0.1 * 0.15 + 0.2 * 0.05)
+def _plain_chance(word, chances, longest):
+    """Logarithm of the sum over all segmentations of a space and the word, by the last piece of each prefix."""
+    text, out = b" " + word, [0.0]
+    for end in range(1, len(text) + 1):
+        ways = [out[start] + chances[text[start:end]] for start in range(max(0, end - longest), end) if text[start:end] in chances]
+        out.append(max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways)) if ways else -math.inf)
+    return out[-1]
+
+
+@pytest.fixture(scope="module")
+def two_languages():
+    """Random chances for every piece of the public vocabulary, as a model and by piece."""
+    with open(queries.vocabulary_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
+        pieces = sorted({base64.b64decode(x.split()[0]).lower() for x in lines if x.strip()})
+    pieces = [p for p in pieces if all(b >= 128 or chr(b).isalpha() for b in p.removeprefix(b" "))]
+    known = language_id.vocabulary(queries.vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    assert len(known.hashes) == len(pieces) and known.longest == max(map(len, pieces))
+    chances = np.random.default_rng(3).dirichlet(np.full(len(pieces), 0.5), 2).T + 1e-12
+    found = [int(np.searchsorted(known.hashes, language_id._hashed([p]).hashes[0])) for p in pieces]
+    ordered = np.empty_like(chances)
+    ordered[found] = chances
+    return language_id.LanguageModel(["x", "y"], known, ordered), [dict(zip(pieces, np.log(c).tolist())) for c in chances.T]
+
+
+def test_words_sum_over_all_segmentations(two_languages):
+    model, plain = two_languages
+    words = ["a", "the", "internationalisation", "государственного", "日本語" * 12, "ab" * 60, "donaudampfschifffahrt" * 20, "né" * 900, "государство" * 400]
+    data = [w.encode() for w in words]
+    starts = np.cumsum([0, *map(len, data)])
+    got = language_id.word_logs(model, np.frombuffer(b"".join(data), np.uint8), starts[:-1], np.diff(starts))
+    assert np.allclose(got, [[_plain_chance(w, chances, model.pieces.longest) for chances in plain] for w in data], rtol=1e-9)
+
+
+def test_stretches_of_a_long_word_join(two_languages, monkeypatch):
+    model, _ = two_languages
+    word, logs = np.frombuffer(("données" * 300).encode(), np.uint8), np.log(model.chances)
+    whole = language_id._long_word(model.pieces, word, logs)
+    monkeypatch.setattr(language_id, "_STRETCH", 100)
+    assert np.allclose(language_id._long_word(model.pieces, word, logs), whole, rtol=1e-12)
+
+
+def test_a_text_is_scored_by_the_product_of_its_words(two_languages):
+    model, plain = two_languages
+    texts = ["The state, государство and données!", "x" * 5000 + " ab", "one Two one"]
+    best, scores = language_id.language_of(model, pa.array(texts))
+    for k, text in enumerate(texts):
+        total = np.zeros(2)
+        for word in re.findall(r"[a-z\x80-\U0010FFFF]+", text.lower()):
+            logs = np.array([_plain_chance(word.encode(), chances, model.pieces.longest) for chances in plain])
+            chance = np.exp(logs - logs.max())
+            total += np.log((1 - language_id._QUOTED) * chance + language_id._QUOTED * chance.mean())
+        share = np.exp(total - total.max()) / np.exp(total - total.max()).sum()
+        assert best[k] == share.argmax() and scores[k] == pytest.approx(share.max())
 
 
 def test_odd_texts_get_defined_scores(spark):
