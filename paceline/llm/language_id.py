@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from paceline.llm.samples import even_sample
 from paceline.llm.words import LETTERS, hash_words, mix, power_tables, text_bytes, word_ends
 
 #: Words are summed over together by length in bytes: up to so many, how many at a time, and with which numbers.
@@ -238,10 +239,7 @@ def count_words(documents: DataFrame, may_learn: Column, per_language: int) -> p
     their id, whole, with all their words.
     """
     known = documents.select("doc_id", "text", "lang").where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), per_language / F.col("count")))
-    position = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    # one row per language
-    chosen = known.join(F.broadcast(sizes.select("lang", "share")), "lang").where(position < F.col("share"))
+    chosen = even_sample(known, "lang", per_language, "language")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = chosen.select("lang", F.explode(F.split(F.translate("text", upper, lower), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
     counts = words.where("word != ''").groupBy("lang", "word").count().withColumnRenamed("count", "n")

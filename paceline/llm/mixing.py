@@ -36,13 +36,17 @@ def allocate(leaves: DataFrame, levels: list[str], weights: list[dict[str, float
     Among siblings with budget B, each gets min(capacity, weight * rate). The
     rate that uses up B is the largest, over the siblings in the order in which
     they run dry, of the budget left by those before divided by the weights of
-    those that remain.
+    those that remain. A branch of weight 0 gets nothing, and what lies in it
+    doesn't count as its parent's capacity.
     """
+    used = leaves
+    for level, own in zip(levels, weights, strict=True):
+        used = used.where(_weight(F.col(level), own) > 0)
     nodes = leaves.sparkSession.range(1).select(F.lit(float(budget)).alias("budget"))
     for depth, level in enumerate(levels):
         parents, path = levels[:depth], levels[: depth + 1]
-        children = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", _weight(F.col(level), weights[depth]))
-        children = children.where("weight > 0").join(nodes, parents) if parents else children.where("weight > 0").withColumn("budget", F.lit(float(budget)))
+        children = used.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", _weight(F.col(level), weights[depth]))
+        children = children.join(nodes, parents) if parents else children.withColumn("budget", F.lit(float(budget)))
         order = Window.partitionBy(*parents).orderBy(F.col("capacity") / F.col("weight"), level)
         dry = F.coalesce(F.sum("capacity").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         left = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))

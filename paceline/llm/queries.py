@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from tokenizers import Tokenizer
 
 from paceline.llm import (
     hard_negatives, language_id, license_scan, minhash_dedup, mixing, packing, quality_crf, quality_divergence, samples, sharding, simhash_dedup, token_alignment, topk_search, toxicity_cnn, vectors,
@@ -170,21 +171,42 @@ MIX_WEIGHTS = {
 }
 
 
-def _mix_settings() -> dict:
-    """Levels, weights and sizes of the training mix; a token is taken to have four bytes."""
-    size = F.octet_length("text") / 4
+#: Documents of each language, on average, whose tokens are counted to size the others.
+SIZED_DOCUMENTS = 200
+
+
+def tokens_per_byte(documents: DataFrame) -> dict[str | None, float]:
+    """Tokens for each byte of text by language, from a sample of whole documents; the key None has the overall rate."""
+    library = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    known = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).where("text != ''")
+    sizes: dict[str | None, list[int]] = {None: [0, 0]}
+    for row in samples.even_sample(known, "lang", SIZED_DOCUMENTS, "tokens").toLocalIterator():
+        tokens, length = len(library.encode(row["text"], add_special_tokens=False)), len(row["text"].encode())
+        for key in (None, row["lang"]):
+            total = sizes.setdefault(key, [0, 0])
+            total[0], total[1] = total[0] + tokens, total[1] + length
+    return {key: tokens / length if length else 0.25 for key, (tokens, length) in sizes.items()}
+
+
+def _mix_settings(documents: DataFrame) -> dict:
+    """Levels, weights and sizes in tokens of the training mix."""
+    rates = tokens_per_byte(documents)
+    rate = F.lit(rates.pop(None))
+    for language, own in rates.items():
+        rate = F.when(F.coalesce("lang", F.lit("")) == language, F.lit(own)).otherwise(rate)
+    size = F.octet_length("text") * rate
     domain = F.when(size < 250, "note").when(size < 2500, "article").otherwise("long")
     return {"levels": {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, "weights": MIX_WEIGHTS, "tokens": size}
 
 
 def mixed_documents(documents: DataFrame, share: float, epochs: int) -> DataFrame:
     """Documents mixed by length class, language and source."""
-    return mixing.mix_documents(documents, **_mix_settings(), share=share, epochs=epochs)
+    return mixing.mix_documents(documents, **_mix_settings(documents), share=share, epochs=epochs)
 
 
 def mixed_totals(documents: DataFrame, mixed: DataFrame, share: float, epochs: int) -> DataFrame:
     """Target and selected tokens in every branch of what `mixed_documents` returned for the same arguments."""
-    return mixing.mix_totals(documents, mixed, **_mix_settings(), share=share, epochs=epochs)
+    return mixing.mix_totals(documents, mixed, **_mix_settings(documents), share=share, epochs=epochs)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,6 +216,13 @@ def test_a_group_of_copies_with_a_third_of_all_rows_is_split(spark):
     assert len(counts) == 8 and counts.max() < 1.1 * counts.min()
 
 
+@pytest.mark.parametrize("shards", [8, 64, 128])
+def test_a_common_text_leaves_any_number_of_shards_even(spark, shards):
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 40 == 0, "the same text").otherwise(F.format_string("text %08d", "id")).alias("text"))
+    counts = sharding.shard_documents(rows, shards).groupBy("shard").count().toPandas()["count"]
+    assert len(counts) == shards and counts.max() < 1.1 * counts.min()
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("x", "a", 10.0), ("x", "b", 500.0), ("y", "a", 500.0), ("y", "b", 500.0), ("z", "a", 20.0)], "d string, l string, capacity double")
     rows = mixing.allocate(leaves, ["d", "l"], [{"x": 1, "y": 1, "z": 1}, {"a": 1, "b": 3}], 300.0).collect()
@@ -224,6 +231,54 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == {("z", "a"): 20, ("x", "a"): 10, ("x", "b"): 130, ("y", "a"): 35, ("y", "b"): 105}
 
 
+def _shared_out(tree, weights, budget):
+    """Budgets of a tree's leaves: raise all children's levels together until the budget is used up."""
+    if not isinstance(tree, dict):
+        return budget
+    def capacity(node, depth):
+        return node if not isinstance(node, dict) else sum(capacity(n, depth + 1) for k, n in node.items() if weights[depth].get(k, 1))
+
+    depth = len(weights) - _depth(tree)
+    own = {k: 0.0 for k in tree}
+    open_ = {k for k in tree if weights[depth].get(k, 1)}
+    while open_ and budget > 1e-9:
+        rate = budget / sum(weights[depth].get(k, 1) for k in open_)
+        for k in list(open_):
+            more = min(rate * weights[depth].get(k, 1), capacity(tree[k], depth + 1) - own[k])
+            own[k], budget = own[k] + more, budget - more
+            if own[k] >= capacity(tree[k], depth + 1) - 1e-9:
+                open_.remove(k)
+    return {k: _shared_out(tree[k], weights, own[k]) for k in tree}
+
+
+def _depth(tree):
+    return 1 + _depth(next(iter(tree.values()))) if isinstance(tree, dict) else 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_of_random_trees(spark, seed):
+    rng = np.random.default_rng(seed)
+    tree = {a: {b: {c: float(rng.integers(1, 200)) for c in "xyz"} for b in "pqr"} for a in "abcd"}
+    weights = [{k: int(rng.integers(0, 4)) for k in names} for names in ("abcd", "pqr", "xyz")]
+    weights[0]["a"] = weights[1]["p"] = weights[2]["x"] = 1
+    rows = [(a, b, c, size) for a, x in tree.items() for b, y in x.items() for c, size in y.items()]
+    leaves = spark.createDataFrame(rows, "l0 string, l1 string, l2 string, capacity double")
+    for budget in (100.0, 700.0, 10_000.0):
+        want = _shared_out(tree, weights, budget)
+        for r in mixing.allocate(leaves, ["l0", "l1", "l2"], weights, budget).collect():
+            assert r["budget"] == pytest.approx(want[r["l0"]][r["l1"]][r["l2"]], abs=1e-4)
+
+
+def test_the_mix_has_the_wanted_tokens_of_each_language(spark, data_root):
+    documents = queries.table(spark, f"{data_root}/sf0.1", "documents")
+    mixed = queries.mixed_documents(documents, share=0.2, epochs=1).select("lang", "text").toPandas()
+    library = Tokenizer.from_file(queries.vocabulary_file("word_bpe_49k.json"))
+    mixed["tokens"] = [len(e.ids) for e in library.encode_batch(mixed["text"].fillna("").tolist(), add_special_tokens=False)]
+    # enough of these lengths is there in every language, so none stands in for another
+    articles = mixed[mixed["tokens"].between(250, 2500)].groupby("lang")["tokens"].sum()
+    assert (articles / articles.sum()).to_dict() == pytest.approx({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, rel=0.02)
+
+
 def test_mix_meets_its_budget(spark, documents):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("lang"), F.lit(5).alias("end"))
     mixed = mixing.mix_documents(rows, {"lang": F.col("lang")}, {"lang": {"a": 3, "b": 1}}, F.lit(2), share=0.5, epochs=2)
