@@ -40,7 +40,7 @@ def shard_documents(documents: DataFrame, shards: int, id_column: str = "doc_id"
 
     size is the text's UTF-8 length plus one, and slot counts from 0 in each
     shard without gaps. Equal texts share a shard, unless they make up over
-    half of a shard's bytes or rows: then they are cut by the hash of their ids.
+    a quarter of a shard's bytes or rows: then they are cut by the hash of their ids.
     Null and empty texts are alike. Repeated rows are kept, each with its own
     slot; other columns are ignored.
     """
@@ -56,8 +56,8 @@ def shard_documents(documents: DataFrame, shards: int, id_column: str = "doc_id"
 
     count = F.count("*")
     share = F.greatest(count / max(total["rows"], 1), count * F.col("bytes") / max(total["bytes"] or 0, 1))
-    # fewer than four groups for each shard can have so large a share
-    cut = rows.groupBy(*key).agg(F.ceil(share * 2 * shards).alias("parts")).where("parts > 1")
+    # fewer than eight groups for each shard can have so large a share
+    cut = rows.groupBy(*key).agg(F.ceil(share * 4 * shards).alias("parts")).where("parts > 1")
     part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0))
     rows = stored(rows.join(F.broadcast(cut), key, "left").withColumn("part", part).drop("parts"), "parts")
 
