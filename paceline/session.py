@@ -1,6 +1,6 @@
 """Spark session and shared work folder.
 
-Jobs that write table versions, checkpoints or stream state put them under
+Jobs that write tables, checkpoints or stream state put them under
 the folder the cluster names in `spark.checkpoint.dir`. Only a local session
 without that setting (tests, a laptop) gets a fresh folder of its own.
 """
