@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.calendar import utc_date
+from paceline.operators.profiles import all_athlete_ids
 
 
 def covered_dates(runs: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -43,6 +44,55 @@ def uncovered_ranges(applied: DataFrame, athletes: DataFrame, period: tuple[date
     return ranges.where("start_arg < end_arg")
 
 
+def fitting_windows(activities: DataFrame, athletes: DataFrame, period: tuple[date, date], capacity: int) -> DataFrame:
+    """athlete_id, start_arg, end_arg, records, fits: the fewest windows that each hold at most `capacity` records.
+
+    The windows of each athlete cover the UTC dates of `period` without a gap,
+    each as long as it can be; the end is exclusive. A date with more records
+    than that is a window by itself and doesn't fit. An activity stored in
+    several rows is one record, as the feed returns it once a date; rows with
+    a null id can't be told apart and count each. Athletes without records
+    get a single window.
+
+    Windows are cut from the counts of an athlete's dates, so their number of
+    activities doesn't matter to the one row that holds them.
+    """
+    in_period = activities.select("athlete_id", "id", utc_date("start_date").alias("day")).where(
+        (F.col("day") >= F.lit(period[0])) & (F.col("day") < F.lit(period[1]))
+    )
+    records = in_period.where("id is not null").distinct().unionByName(in_period.where("id is null"))
+    per_day = records.groupBy("athlete_id", "day").agg(F.count("*").alias("n"))
+    days = per_day.groupBy("athlete_id").agg(F.sort_array(F.collect_list(F.struct("day", "n"))).alias("days"))
+
+    def window(start: Column, end: Column, records: Column) -> Column:
+        return F.struct(start.alias("start_arg"), end.alias("end_arg"), records.alias("records"))
+
+    def state(start: Column, records: Column, done: Column) -> Column:
+        return F.struct(start.alias("start"), records.alias("records"), done.alias("done"))
+
+    def add(state_: Column, item: Column) -> Column:
+        start, records, done, day, n = state_["start"], state_["records"], state_["done"], item["day"], item["n"]
+        closed = F.when(start < day, F.concat(done, F.array(window(start, day, records)))).otherwise(done)
+        after = F.date_add(day, 1)
+        return (
+            F.when(n > capacity, state(after, none, F.concat(closed, F.array(window(day, after, n)))))
+            .when(records + n > capacity, state(day, n, closed))
+            .otherwise(state(start, records + n, done))
+        )
+
+    first, end, none = F.lit(period[0]), F.lit(period[1]), F.lit(0).cast("bigint")
+    empty = F.array().cast("array<struct<start_arg: date, end_arg: date, records: bigint>>")
+
+    def finish(state_: Column) -> Column:
+        last = F.array(window(state_["start"], end, state_["records"]))
+        return F.when(state_["start"] < end, F.concat(state_["done"], last)).otherwise(state_["done"])
+
+    everyone = all_athlete_ids(activities, athletes).join(days, "athlete_id", "left")
+    no_days = F.array().cast("array<struct<day: date, n: bigint>>")
+    windows = F.aggregate(F.coalesce("days", no_days), state(first, none, empty), add, finish)
+    return everyone.select("athlete_id", F.inline(windows)).withColumn("fits", F.col("records") <= capacity)
+
+
 def gone_upstream(activities: DataFrame, runs: DataFrame, records: DataFrame) -> DataFrame:
     """Activities that the newest run covering their start no longer returned, with that run's run_id.
 

@@ -68,10 +68,15 @@ def weekly_distance(
     )
 
 
+def quarter_start(ts: Column | str) -> Column:
+    """The start of the quarter hour of UTC that holds an instant."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(900)))
+
+
 def quarter_hours(runs: DataFrame, keys: Keys) -> DataFrame:
     """keys, start_date, distance: exact sums per quarter hour of UTC, null if all are null."""
-    quarter = F.timestamp_seconds(F.unix_seconds("start_date") - F.pmod(F.unix_seconds("start_date"), F.lit(900)))
-    return runs.groupBy(*keys, quarter.alias("start_date")).agg(F.sum("distance").alias("distance"))
+    return runs.groupBy(*keys, quarter_start("start_date").alias("start_date")).agg(F.sum("distance").alias("distance"))
 
 
 def daily_metres(runs: DataFrame, zone: Column | str, keys: Keys = ()) -> DataFrame:

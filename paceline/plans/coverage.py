@@ -11,7 +11,7 @@ from paceline.operators import coverage, feed
 from paceline.operators.replay import run_verdicts
 from paceline.plans.common import activities, athletes
 from paceline.session import work_root
-from paceline.settings import HISTORY
+from paceline.settings import HISTORY, MAX_PAGES, PAGE_SIZE
 from paceline.sources.tables import read_table
 
 
@@ -42,6 +42,15 @@ def backfill_plan(spark: SparkSession, data_dir: str, period: tuple[date, date]
     return coverage.uncovered_ranges(applied, athletes(spark, data_dir), period)
 
 
+def full_resync_plan(spark: SparkSession, data_dir: str, period: tuple[date, date] = HISTORY) -> DataFrame:
+    """Start and end arguments of the fewest syncs that fetch every athlete's whole history again.
+
+    A feed ends with an empty page within its page limit, so one page fewer can hold records.
+    """
+    capacity = (MAX_PAGES - 1) * PAGE_SIZE
+    return coverage.fitting_windows(activities(spark, data_dir), athletes(spark, data_dir), period, capacity)
+
+
 def activities_gone_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activities that the newest sound run covering their start didn't return, with that run."""
     runs = _evaluated(spark, data_dir)

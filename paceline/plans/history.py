@@ -7,13 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import forecast, pace, trends
+from paceline.operators import chance, forecast, pace, review, trends
+from paceline.operators.filters import local_date_between, near_dates
 from paceline.session import work_root
-from paceline.operators.profiles import athlete_goals
+from paceline.operators.profiles import athlete_goals, with_profile
 from paceline.plans.athletes import local_totals, local_runs
 from paceline.plans.common import activities, athletes, runs
 from paceline.operators.rollups import km
-from paceline.settings import HALF_YEAR, HISTORY
+from paceline.settings import AS_OF, DASHBOARD_YEAR_DAYS, FROZEN_DAYS_ELAPSED, HALF_YEAR, HISTORY
 
 KEY = ["athlete_id"]
 
@@ -85,3 +86,25 @@ def goal_pace_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's total, projection and daily need as the dashboard would have shown them every Monday."""
     rows = local_runs(spark, data_dir, HISTORY)
     return pace.weekly_history(rows, F.col("zone"), HISTORY, KEY)
+
+
+def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's local years: runs, km, hours, climb, longest run, best week and longest daily streak."""
+    quarters = review.quarter_hour_totals(near_dates(runs(spark, data_dir), *HISTORY), KEY)
+    rows = local_date_between(with_profile(quarters, athletes(spark, data_dir)), *HISTORY, F.col("zone"))
+    return review.year_in_review(rows, F.col("zone"), KEY)
+
+
+def goal_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's chance of reaching their goal, and the likely range of their year's km.
+
+    The days left run like days drawn at random from the athlete's past year.
+    low_km and high_km are exceeded with 90 % and 10 % probability.
+    """
+    past_year = (AS_OF.replace(year=AS_OF.year - 1), AS_OF)
+    days = (past_year[1] - past_year[0]).days
+    daily = chance.daily_distances(local_runs(spark, data_dir, past_year), F.col("zone"), KEY, days)
+    totals = local_totals(spark, data_dir).select("athlete_id", "goal_km", F.coalesce(km(F.col("metres")), F.lit(0.0)).alias("total_km"))
+    rest = F.coalesce("daily", F.array_repeat(F.lit(0.0), days)).alias("daily")
+    rows = totals.join(daily, "athlete_id", "left").select("athlete_id", "goal_km", "total_km", rest)
+    return chance.with_goal_odds(rows, DASHBOARD_YEAR_DAYS - FROZEN_DAYS_ELAPSED).select("athlete_id", "goal_km", "total_km", "odds.*")

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from paceline.operators import feed
 from paceline.operators import merge as merge_ops
-from paceline.operators.replay import merge_runs
+from paceline.operators.replay import merge_runs, run_verdicts
 from paceline.functions.calendar import local_date
-from paceline.operators import repair
+from paceline.operators import ledger, repair
 from paceline.operators.rollups import km
 from paceline.schema import ACTIVITY_COLUMNS
 from paceline.session import job_dir
-from paceline.settings import DASHBOARD_YEAR_DAYS, DASHBOARD_ZONE, FROZEN_DAYS_ELAPSED, HALF_YEAR, RUN_TYPE
+from paceline.settings import DASHBOARD_YEAR_DAYS, DASHBOARD_ZONE, FROZEN_DAYS_ELAPSED, HALF_YEAR, HISTORY, RUN_TYPE
 from paceline.sources.current_table import CurrentTable
 from paceline.sources.tables import ensure_activity_table, read_table, table_path
 
@@ -80,6 +80,19 @@ def activity_change_log(spark: SparkSession, data_dir: str, run_id: int | None =
     return merge_ops.change_log(target, batch.drop("run_id"))
 
 
+def distance_change_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metres that each staged run adds to and changes in every athlete's Pacific-time years.
+
+    Runs are applied in ascending number. Rows with a null id are skipped, and a
+    run that repeats an id already in the table changes nothing. A year's total
+    before all runs plus its changes is its final total.
+    """
+    table, staged = read_table(spark, data_dir, "activities"), read_table(spark, data_dir, "staged_activities")
+    applied = run_verdicts(table, staged).where("ok").select(F.col("run").alias("run_id"))
+    batches = staged.join(applied, "run_id", "left_semi")
+    return ledger.distance_changes(table, batches, RUN_TYPE, DASHBOARD_ZONE, HISTORY)
+
+
 def latest_staged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest staged version of every id across staged runs."""
     return merge_ops.latest_versions(read_table(spark, data_dir, "staged_activities"))
