@@ -4,38 +4,40 @@ One rule per line: label, keyword, pattern. Patterns are regular expressions
 over a text's lower-case words joined by single spaces; `~` before a pattern
 marks a mere mention, which counts less than a name or a grant. A rule is tried
 only on texts that contain its keyword, so every match of the pattern must
-contain it. Earlier rules take precedence.
+contain it. Earlier rules take precedence. A text under several licenses at once
+has their labels joined by `+`.
 """
 
 RULES = r"""
 agpl-3 | affero | gnu affero general public license (as published by the free software foundation )?(either )?v(ersion)? ?3( or( at your option)? any later version)?
 agpl-3 | affero | gnu affero general public license v3
-agpl-3 | agpl | gnu agpl ?v?3
-agpl-3 | agpl | agpl ?v?3 0?( only| or later)?
+agpl-3 | agpl | (gnu )?agpl( version)? ?v?3( 0)?( only| or later)?
 agpl-1 | affero | affero general public license version 1
 agpl-3 | affero | ~gnu affero general public license
 lgpl-2.1 | lesser | gnu lesser general public license (as published by the free software foundation )?(either )?v(ersion)? ?2 1( of the license)?( or( at your option)? any later version)?
 lgpl-3 | lesser | gnu lesser general public license (as published by the free software foundation )?(either )?v(ersion)? ?3( of the license)?( or( at your option)? any later version)?
 lgpl-2 | library general | gnu library general public license (as published by the free software foundation )?(either )?v(ersion)? ?2( of the license)?( or( at your option)? any later version)?
-lgpl-2.1 | lgpl | lgpl ?v?2 1( only| or later)?
-lgpl-3 | lgpl | lgpl ?v?3( 0)?( only| or later)?
-lgpl-2 | lgpl | lgpl ?v?2( 0)?( only| or later)?
+lgpl-2.1 | lgpl | (gnu )?lgpl( version)? ?v?2 1( only| or later)?
+lgpl-3 | lgpl | (gnu )?lgpl( version)? ?v?3( 0)?( only| or later)?
+lgpl-2 | lgpl | (gnu )?lgpl( version)? ?v?2( 0)?( only| or later)?
 lgpl | lesser | ~gnu lesser general public license
 lgpl | lgpl | ~(licensed|released|distributed) under (the )?(gnu )?lgpl
+gpl-2-classpath | classpath | gnu general public license v(ersion)? ?2( 0)?( only)? with (the )?classpath exception
+gpl-2-classpath | classpath | (gnu )?gpl( version)? ?v?2( 0)?( only)? with (the )?classpath exception
 gpl-3 | general public | gnu general public license (as published by the free software foundation )?(either )?v(ersion)? ?3( of the license)?( or( at your option)? any later version)?
 gpl-2 | general public | gnu general public license (as published by the free software foundation )?(either )?v(ersion)? ?2( of the license)?( or( at your option)? any later version)?
 gpl-1 | general public | gnu general public license (as published by the free software foundation )?(either )?v(ersion)? ?1( of the license)?( or( at your option)? any later version)?
-gpl-2-classpath | classpath | gpl ?v?2( 0)? with classpath exception
-gpl-2-classpath | classpath | general public license version 2 with the classpath exception
-gpl-3 | gpl | (gnu )?gpl ?v?3( 0)?( only| or later)?
-gpl-2 | gpl | (gnu )?gpl ?v?2( 0)?( only| or later)?
+gpl-3 | gpl | (gnu )?gpl( version)? ?v?3( 0)?( only| or later)?
+gpl-2 | gpl | (gnu )?gpl( version)? ?v?2( 0)?( only| or later)?
 gpl | general public | ~gnu general public license
 gpl | gpl | ~(licensed|released|distributed) under (the )?(gnu )?gpl
 gfdl-1.3 | free documentation | gnu free documentation license v(ersion)? ?1 3
 gfdl-1.2 | free documentation | gnu free documentation license v(ersion)? ?1 2
 gfdl-1.1 | free documentation | gnu free documentation license v(ersion)? ?1 1
 gfdl | free documentation | ~gnu free documentation license
-apache-2 | apache | licensed under the apache license version 2 0( the license)?
+mit+apache-2 | apache | mit( license)? (and|or) (the )?apache( license)?( version)? ?v?2( 0)?( license)?
+mit+apache-2 | apache | apache( license)?( version)? ?v?2( 0)?( license)? (and|or) (the )?mit( license)?
+apache-2 | apache | licensed under (the )?apache( license)?( version)? ?v?2 0( the license)?
 apache-2 | apache | apache license version 2( 0)?( january 2004)?
 apache-2 | apache | apache (software )?license v?2( 0)?
 apache-2 | apache | apache 2( 0)? license

@@ -2,8 +2,8 @@
 
 A text is reduced to its lower-case words. Rules whose keyword occurs are run
 as regular expressions. Where matches overlap, the rule that comes first in the
-order wins over those whose match lies inside its own, and a longer match wins
-over the mentions inside it.
+order wins over those whose match lies inside its own or shares a part of it, and
+a longer match wins over those of the same license inside it.
 """
 
 from __future__ import annotations
@@ -71,11 +71,12 @@ def _stretches(found: list[tuple[int, int, Rule]]) -> Iterator[list[tuple[int, i
 
 
 def _standing(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
-    """The matches left after those inside a stronger or a longer one are taken away."""
+    """The matches left after those that a stronger one holds or cuts into are taken away."""
     stands: list[tuple[int, int, Rule]] = []
     # full names and grants before mentions, then by the order of the rules
     for start, end, rule in sorted(found, key=lambda f: (f[2].mention, f[2].order, f[0])):
-        if not any(a <= start and end <= b for a, b, _ in stands):
+        overlapping = [(a, b) for a, b, _ in stands if a < end and start < b]
+        if all(start <= a and b <= end and (start, end) != (a, b) for a, b in overlapping):
             stands = [s for s in stands if not (start <= s[0] and s[1] <= end and s[2].label == rule.label)]
             stands.append((start, end, rule))
     return stands
@@ -105,7 +106,7 @@ def scan(text: str | None) -> tuple[int, list[tuple[int, int, str]], list[tuple[
     spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32) if phrases or stands else []
     word = lambda at: bisect_left(spaces, at) - 1
     places = lambda spans: sorted((word(start), word(end), label) for start, end, label in spans)
-    return len(words), places(phrases), places((a, b, r.label) for a, b, r in stands), 1.0 if sure else 0.5 if stands else 0.0
+    return len(words), places(phrases), places((a, b, label) for a, b, r in stands for label in r.label.split("+")), 1.0 if sure else 0.5 if stands else 0.0
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

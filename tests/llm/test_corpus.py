@@ -119,6 +119,11 @@ def test_quality_rules_tell_labelled_documents_apart(spark, sf001):
     ("Creative Commons Attribution-Noncommercial-No Derivative Works 3.0", {"cc-by-nc-nd"}, 0),
     ("Creative Commons Attribution-No Derivatives 4.0", {"cc-by-nd"}, 0),
     ("Licence Ouverte / Open Licence version 2.0", {"etalab-2"}, 0),
+    ("GNU General Public License version 2 with the Classpath Exception", {"gpl-2-classpath"}, 0),
+    ("GNU GPL v2 with Classpath exception", {"gpl-2-classpath"}, 0),
+    ("GNU GPL version 2", {"gpl-2"}, 0), ("GPL version 3", {"gpl-3"}, 0), ("LGPL version 2.1", {"lgpl-2.1"}, 0),
+    ("dual licensed under MIT and Apache-2.0", {"mit", "apache-2"}, 0),
+    ("Apache License, Version 2.0 or the MIT license", {"mit", "apache-2"}, 1),
     ("an emitted license", set(), 0), ("", set(), 0), (None, set(), 0),
 ])
 def test_license_rules(text, labels, phrases):
@@ -127,6 +132,21 @@ def test_license_rules(text, labels, phrases):
     assert (score > 0) == bool(labels)
 
 
+def test_fixed_phrases_are_found_wherever_their_words_stand(spark, data_root):
+    folder = f"{data_root}/odd"
+    phrases = [(phrase.split(), label) for phrase, label in license_scan.PHRASES.items()]
+    expected = {}
+    for doc_id, text in queries.table(spark, folder, "documents").select("doc_id", "text").collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        found = [(i, label) for i in range(len(words)) for phrase, label in phrases if words[i : i + len(phrase)] == phrase]
+        starts = [i for i, _ in found] or [None]
+        expected[doc_id] = (len(words), len(found), min(starts), max(starts), ",".join(sorted({label for _, label in found})))
+    rows = queries.document_licenses(spark, folder).collect()
+    assert {r["doc_id"]: tuple(r)[1:6] for r in rows} == expected
+    assert all(set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(",")) for r in rows)
+
+
 def _written_out(pattern):
     """Texts that a rule's pattern matches, with and without each optional part and for each alternative."""
     def texts(parts):
