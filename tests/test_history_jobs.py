@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from paceline.operators import coverage, outings, pace, repair
 from paceline.plans import coverage as coverage_jobs
 from paceline.plans import history, quality, streams, upsert
-from paceline.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+from paceline.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, PAGE_SCHEMA, SYNC_RUN_SCHEMA
 from tests import bruteforce as bf
 from tests.compare import assert_same_rows, duck
-from tests.tables import activity, instant
+from tests.tables import activity, instant, write_activities, write_athletes
 
 COLUMNS = ", ".join(ACTIVITY_COLUMNS)
 
@@ -121,6 +121,25 @@ def test_run_outcomes_and_vanished_activities(spark, odd):
     assert sorted(map(tuple, gone)) == sorted(expected)
 
 
+def test_a_run_that_repeats_a_known_id_covers_nothing(spark, tmp_path):
+    folder = str(tmp_path)
+    write_activities(spark, folder, [activity(1, "2024-01-09T12:00:00Z", 5_000, athlete_id=7)])
+    write_athletes(spark, folder, [(7, None, None)])
+    started = {1: instant("2024-01-10T09:00:00Z"), 2: instant("2024-05-05T09:00:00Z")}
+    # feeds made up for this test: the first returns the known activity twice
+    record = '{"id": %d, "start_date": "%s", "distance": 5000, "type": "Run"}'
+    bodies = {1: [record % (1, "2024-01-09T12:00:00Z")] * 2, 2: [record % (2, "2024-05-04T12:00:00Z")]}
+    pages = [(run, page, at, 200, body) for run, at in started.items() for page, body in ((1, f"[{', '.join(bodies[run])}]"), (2, "[]"))]
+    spark.createDataFrame(pages, PAGE_SCHEMA).write.parquet(f"{folder}/activity_pages.parquet")
+    spark.createDataFrame([(run, 7, None, None, at) for run, at in started.items()], SYNC_RUN_SCHEMA).write.parquet(f"{folder}/sync_runs.parquet")
+
+    outcomes = {r["run_id"]: r for r in coverage_jobs.sync_run_outcomes(spark, folder).collect()}
+    assert {run: (r["status"], r["result"]) for run, r in outcomes.items()} == {1: ("ok", "repeated_id"), 2: ("ok", "applied")}
+    covered = [outcomes[2][edge].date() for edge in ("window_start", "window_end")]
+    plan = sorted(map(tuple, coverage_jobs.backfill_plan(spark, folder).collect()))
+    assert plan == [(7, dt.date(2020, 1, 1), covered[0]), (7, covered[1], dt.date(2025, 7, 1))]
+
+
 def test_quarantine_report_restarts_without_repeats(spark, odd, tmp_path):
     first = streams.streaming_quarantine_report(spark, odd, str(tmp_path / "job")).collect()
     again = streams.streaming_quarantine_report(spark, odd, str(tmp_path / "job")).collect()
