@@ -75,19 +75,24 @@ class PageIngest:
             .join(touched, "run_id", "left_semi")
         )
         runs = spark.read.schema(SYNC_RUN_SCHEMA).parquet(self.sync_runs_path).join(touched, "run_id", "left_semi")
-        outcomes, batches = feed.evaluate_runs(pages, runs)
-        decided = self._read(spark, "decided", _RUNS_SCHEMA, before_epoch=epoch)
-        emitted_before = decided.where(F.col("reason") == "ok").select("run_id")
-        fresh_ok = outcomes.where(F.col("status") == "ok").join(emitted_before, "run_id", "left_anti")
-        failed = outcomes.where(F.col("status") != "ok")
-        not_in_runs = touched.join(runs, "run_id", "left_anti").select("run_id", F.lit("unknown_run").alias("reason"))
-        self._write(batches.join(fresh_ok.select("run_id"), "run_id", "left_semi"), "emitted", epoch)
-        verdicts = (
-            fresh_ok.select("run_id", F.lit("ok").alias("reason"))
-            .unionByName(failed.select("run_id", F.col("status").alias("reason")))
-            .unionByName(not_in_runs)
-        )
-        self._write(verdicts, "decided", epoch)
+        # both writes below need them, and parsing page bodies is most of the work
+        evaluation = feed.RunEvaluation(pages, runs, persist=True)
+        try:
+            outcomes, batches = evaluation.outcomes, evaluation.batches
+            decided = self._read(spark, "decided", _RUNS_SCHEMA, before_epoch=epoch)
+            emitted_before = decided.where(F.col("reason") == "ok").select("run_id")
+            fresh_ok = outcomes.where(F.col("status") == "ok").join(emitted_before, "run_id", "left_anti")
+            failed = outcomes.where(F.col("status") != "ok")
+            not_in_runs = touched.join(runs, "run_id", "left_anti").select("run_id", F.lit("unknown_run").alias("reason"))
+            self._write(batches.join(fresh_ok.select("run_id"), "run_id", "left_semi"), "emitted", epoch)
+            verdicts = (
+                fresh_ok.select("run_id", F.lit("ok").alias("reason"))
+                .unionByName(failed.select("run_id", F.col("status").alias("reason")))
+                .unionByName(not_in_runs)
+            )
+            self._write(verdicts, "decided", epoch)
+        finally:
+            evaluation.release()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Rows of every emitted run that no later page has turned into a failure."""

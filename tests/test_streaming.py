@@ -14,7 +14,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from paceline.plans import sync
+from paceline.plans import streams, sync
 from paceline.schema import ACTIVITY_SCHEMA
 from paceline.sources.tables import read_table, table_path
 from paceline.streaming.page_stream import PageIngest
@@ -171,3 +171,17 @@ def test_page_stream_equals_batch_sync(spark, odd_dir, tmp_path):
     for run, reason in failed.items():
         if run in status:
             assert status[run] == reason
+
+
+def test_page_bodies_are_parsed_once_for_all_results(spark, odd, tmp_path, monkeypatch):
+    plans, write = [], PageIngest._write
+
+    def planned(self, df, kind, epoch):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, df, kind, epoch)
+
+    monkeypatch.setattr(PageIngest, "_write", planned)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    streams.streaming_page_ingest(spark, odd, str(tmp_path / "job"))
+    assert len(plans) == 2 and all("InMemoryRelation" in p for p in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
