@@ -28,3 +28,10 @@ def test_totals_equal_the_tokenizers(spark):
     got = {r["group"]: r["tokens"] for r in token_totals.count_tokens(rows, F.col("doc_id"), file).collect()}
     want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
     assert got == {i: n for i, n in want.items() if n}
+
+
+def test_the_merge_list_is_not_planned_again_with_later_steps(spark, capsys):
+    rows = spark.createDataFrame([(1, "one and two")], "doc_id long, text string")
+    token_totals.count_tokens(rows, F.col("doc_id"), queries.vocabulary_file("word_bpe_49k.json")).explain()
+    # the list alone has 49,000 pairs
+    assert 0 < len(capsys.readouterr().out) < 10_000
