@@ -35,3 +35,9 @@ def test_the_merge_list_is_not_planned_again_with_later_steps(spark, capsys):
     token_totals.count_tokens(rows, F.col("doc_id"), queries.vocabulary_file("word_bpe_49k.json")).explain()
     # the list alone has 49,000 pairs
     assert 0 < len(capsys.readouterr().out) < 10_000
+
+
+def test_the_merge_list_is_not_written_out_in_any_plan(spark, capsys):
+    runs = spark.createDataFrame([("one", 1)], "run string, count long")
+    token_totals._run_tokens(runs, queries.vocabulary_file("word_bpe_49k.json")).explain(extended=True)
+    assert 0 < len(capsys.readouterr().out) < 50_000
